@@ -197,10 +197,15 @@ def chunk_rows(
         *by,
         "chunk_no",
         F.size("_items").alias("size"),
-        *[F.transform("_items", lambda x, k=name: x[k]).alias(name) for name in values],
+        *[F.transform("_items", _field(name)).alias(name) for name in values],
     )
 
 
+def _field(name: str):
+    """A one-argument lambda taking field ``name`` of a struct."""
+    return lambda x: x[name]
+
+
 def collect_bounded(
     df: DataFrame,
     group: Sequence,

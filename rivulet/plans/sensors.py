@@ -466,8 +466,7 @@ def validate_readings_strict(spark: SparkSession, folder: str) -> DataFrame:
     message = F.concat(
         F.lit("error-status reading: sensor_key="), F.col("sensor_key"), F.lit(" seq="), F.col("seq").cast("string")
     )
-    checked = errors.stop_on(r, F.col("status") == "error", message)
-    return checked.where(F.lit(False)).select("sensor_key", "seq")
+    return errors.stop_and_keep_none(r, F.col("status") == "error", message).select("sensor_key", "seq")
 
 
 # ---------------------------------------------------------------- windows
