@@ -21,6 +21,12 @@ def small():
     return str(data_root() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium():
+    """The middle generated scale."""
+    return str(data_root() / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd():
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
