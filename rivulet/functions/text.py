@@ -18,9 +18,9 @@ def space_tokens(body) -> Column:
     newlines are part of tokens.
     """
     body = _col(body)
-    # ' +$' removes the trailing spaces that would make trailing empty tokens;
+    # ' +\z' removes the trailing spaces that would make trailing empty tokens;
     # a body of spaces only becomes '' and gives [''].
-    trimmed = F.regexp_replace(body, " +$", "")
+    trimmed = F.regexp_replace(body, " +\\z", "")
     return F.split(trimmed, " ", -1)
 
 
