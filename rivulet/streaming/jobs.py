@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import hashtags
 from rivulet.plans.chat import greeting
+from rivulet.streaming.frames import decode_frame_stream
 from rivulet.sources.tables import IDENTITY, SCHEMAS, not_nan
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -188,3 +189,13 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows of a table written one folder per batch id, without the batch id."""
     names = [f.split()[0] for f in schema.split(",")]
     return spark.read.parquet(table).select(*names)
+
+
+def stream_frame_decode(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, *, max_files_per_trigger: int = 1,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Decode frames from the chunk stream as chunks arrive; a stream idle for an hour is closed."""
+    use_disk_state(spark)
+    chunks = read_landing(spark, "frame_chunks", landing, max_files_per_trigger)
+    return _append_files(decode_frame_stream(chunks), table, checkpoint, trigger, "frame_decode")
