@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions import http
-from rivulet.operators import rate
+from rivulet.operators import fetch, rate
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records
 
@@ -431,3 +431,13 @@ def client_request_quota(spark: SparkSession, folder: str, c: int = 5) -> DataFr
         F.col("r").cast("int").alias("rank"),
         (F.col("r") <= c).alias("admitted"),
     )
+
+
+def fetch_requests(spark: SparkSession, folder: str, fetcher=fetch.http_get, **options) -> DataFrame:
+    """Fetch every logged URL again over HTTP, with per-host pools and retries.
+
+    One row per request: attempts, status and body length, or the error.
+    Bare paths have no host and are reported without a call.
+    """
+    r = requests(spark, folder).select("request_id", "url")
+    return fetch.fetch_urls(r, fetcher=fetcher, **options)

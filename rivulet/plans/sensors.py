@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rivulet.operators import errors, order, rate
+from rivulet.operators import custom, errors, order, rate
 from rivulet.operators.sinks import materialize
 from rivulet.session import new_folder
 from rivulet.sources.tables import not_nan, read_records, read_table
@@ -606,3 +607,51 @@ def quota_violations(spark: SparkSession, folder: str, c: int = 3, strict: bool
     """Sensor-minutes holding more than ``c`` readings; in strict mode the run fails instead."""
     r = readings(spark, folder).withColumn("window_start", rate.window_start("ts"))
     return rate.quota_violations(r, c, by=BY_SENSOR, window_col="window_start", strict=strict)
+
+
+# ---------------------------------------------------------------- user logic with keyed state
+
+STATUS_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("sensor_key", T.StringType()),
+        T.StructField("run_no", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+    ]
+)
+
+
+class StatusRuns:
+    """Collapses each sensor's readings into runs of one status; the open run is flushed at the end.
+
+    The state is the run being built; a reading with another status (null
+    counts as a status of its own) closes it and starts the next.
+    """
+
+    def start(self, key: tuple) -> dict:
+        return {"key": key[0], "run_no": -1, "n": 0}
+
+    def _row(self, s: dict) -> tuple:
+        return (s["key"], s["run_no"], s["status"], s["first"], s["last"], s["n"], s["t0"], s["t1"])
+
+    def step(self, s: dict, row: dict) -> tuple[dict, list[tuple]]:
+        if s["n"] and row["status"] == s["status"]:
+            s.update(last=row["seq"], n=s["n"] + 1, t1=row["ts"])
+            return s, []
+        out = [self._row(s)] if s["n"] else []
+        s.update(run_no=s["run_no"] + 1, status=row["status"], first=row["seq"], last=row["seq"], n=1,
+                 t0=row["ts"], t1=row["ts"])
+        return s, out
+
+    def finish(self, s: dict) -> list[tuple]:
+        return [self._row(s)] if s["n"] else []
+
+
+def status_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's readings, in (ts, seq) order, collapsed into runs of equal status."""
+    r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
+    return custom.process_by_key(r, StatusRuns(), STATUS_RUNS_SCHEMA, by=BY_SENSOR, order_by=READING_ORDER)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import hashtags
+from rivulet.operators.errors import stop_on
 from rivulet.plans.chat import greeting
 from rivulet.streaming.frames import decode_frame_stream
 from rivulet.sources.tables import IDENTITY, SCHEMAS, not_nan
@@ -199,3 +200,17 @@ def stream_frame_decode(
     use_disk_state(spark)
     chunks = read_landing(spark, "frame_chunks", landing, max_files_per_trigger)
     return _append_files(decode_frame_stream(chunks), table, checkpoint, trigger, "frame_decode")
+
+
+def validate_readings_stream(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, *, max_files_per_trigger: int = 1,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Land readings, stopping the run at the first reading with status ``error``."""
+    readings = read_landing(spark, "sensor_readings", landing, max_files_per_trigger)
+    checked = stop_on(
+        readings,
+        F.col("status") == "error",
+        F.concat(F.lit("error reading "), F.col("sensor_key"), F.lit(" #"), F.col("seq").cast("string")),
+    )
+    return _append_files(checked, table, checkpoint, trigger, "validate_readings")

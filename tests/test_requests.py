@@ -273,3 +273,43 @@ def test_exported_items_parse_back(spark, small):
         assert list(doc) == ["name", "id"]
         item = items[(r["request_id"], r["pos"])]
         assert (doc["name"], doc["id"]) == (item["name"], item["id"])
+
+
+def flaky_fetcher(url, timeout):
+    """A stand-in server, made up for the test: '/ping' fails twice, '/order' always fails, others answer."""
+    from rivulet.operators.fetch import Transient
+
+    if url.endswith("/order"):
+        raise Transient("HTTP 503")
+    if url.endswith("/ping"):
+        import fcntl
+        import hashlib
+        import os
+        import tempfile
+
+        marker = os.path.join(tempfile.gettempdir(), "flaky-" + hashlib.md5(url.encode()).hexdigest())
+        with open(marker, "a+") as fh:
+            fcntl.flock(fh, fcntl.LOCK_EX)
+            fh.seek(0)
+            count = len(fh.read())
+            fh.write("x")
+        if count % 2 == 0:
+            raise Transient("connection reset")
+    return 200, len(url)
+
+
+def test_fetch_requests_retries_and_reports(spark, small):
+    out = rq.fetch_requests(spark, small, fetcher=flaky_fetcher, backoff_seconds=0.0, retries=5)
+    rows = out.collect()
+    ids = [r["request_id"] for r in rows]
+    assert len(ids) == len(set(ids)) == len({r["request_id"] for r in distinct_requests(small)})
+    ping_attempts = [r["attempts"] for r in rows if r["url"].endswith("/ping")]
+    assert ping_attempts and max(ping_attempts) > 1
+    for r in rows:
+        if r["host"] == "":
+            assert r["attempts"] == 0 and r["error"] == "no host in URL"
+        elif r["url"].endswith("/order"):
+            assert r["attempts"] == 6 and r["error"].startswith("gave up")
+        else:
+            assert r["error"] is None and r["status"] == 200 and r["length"] == len(r["url"])
+            assert 1 <= r["attempts"] <= 6

@@ -35,3 +35,30 @@ ORACLE_JOBS = [
 def test_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(sensors, name)(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_status_runs_by_hand(spark, request, which):
+    import duckdb
+
+    from rivulet.plans.sensors import status_runs
+    from tests.compare import rows_of
+
+    folder = request.getfixturevalue(which)
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT sensor_key, seq, ts, status FROM read_parquet('{folder}/sensor_readings.parquet') "
+        "ORDER BY sensor_key, ts, seq"
+    ).fetchall()
+    want, run = [], None
+    for key, seq, ts, status in rows:
+        if run and run[0] == key and run[2] == status:
+            run[4], run[5], run[7] = seq, run[5] + 1, ts
+            continue
+        if run:
+            want.append(tuple(run))
+        run_no = run[1] + 1 if run and run[0] == key else 0
+        run = [key, run_no, status, seq, seq, 1, ts, ts]
+    if run:
+        want.append(tuple(run))
+    want = [tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v for v in r) for r in want]
+    assert sorted(rows_of(status_runs(spark, folder)), key=repr) == sorted(want, key=repr)
