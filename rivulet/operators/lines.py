@@ -26,26 +26,39 @@ def binary_text(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def line_items(
-    content: Column, *, delimiter: str = "\n", max_bytes: int = 256, allow_truncation: bool = True
-) -> Column:
-    """An array of ``struct<line_no, line, error>``, one per line or error, in order.
+def _split_pattern(sep: str) -> str:
+    """A regex matching ``sep`` literally; a plain character stays plain, which Java splits fastest."""
+    if len(sep) == 1 and sep not in ".$|()[]{}^?*+\\":
+        return sep
+    return "\\Q" + sep + "\\E"
+
+
+def cut_lines(
+    df: DataFrame,
+    content: str,
+    keys: list[str],
+    *,
+    delimiter: str = "\n",
+    max_bytes: int = 256,
+    allow_truncation: bool = True,
+) -> DataFrame:
+    """One row per line or error of each payload: ``keys``, ``line_no``, ``line``, ``error``.
 
     Bytes are cut at each delimiter, which is not part of the line.  A line
     longer than ``max_bytes`` gives an error row ``too_long`` and ends the
     payload.  A non-empty tail with no delimiter after it is a line when
     ``allow_truncation`` holds, else an error row ``truncated``.  ``line`` is
-    null on error rows.
+    null on error rows.  Each array is built in its own projection, so every
+    step is linear in the payload.
     """
     sep = delimiter.encode("utf-8").decode(_LATIN1)
-    pieces = F.split(F.decode(content, _LATIN1), "\\Q" + sep + "\\E", -1)
-    last = F.size(pieces) - 1
+    pieces = df.select(*keys, F.split(F.decode(F.col(content), _LATIN1), _split_pattern(sep), -1).alias("_p"))
+    last = F.size("_p") - 1
 
     def judge(piece, i):
         is_tail = i == last
-        error = (
-            F.when(F.length(piece) > max_bytes, F.lit("too_long"))
-            .when(is_tail & F.lit(not allow_truncation), F.lit("truncated"))
+        error = F.when(F.length(piece) > max_bytes, F.lit("too_long")).when(
+            is_tail & F.lit(not allow_truncation), F.lit("truncated")
         )
         return F.struct(
             i.cast("long").alias("line_no"),
@@ -54,10 +67,16 @@ def line_items(
             (is_tail & (F.length(piece) == 0)).alias("_empty_tail"),
         )
 
-    judged = F.filter(F.transform(pieces, judge), lambda x: ~x["_empty_tail"])
-    stop = F.array_min(F.transform(F.filter(judged, lambda x: x["error"].isNotNull()), lambda x: x["line_no"]))
-    kept = F.filter(judged, lambda x: stop.isNull() | (x["line_no"] <= stop))
-    return F.transform(
+    judged = pieces.select(*keys, F.filter(F.transform("_p", judge), lambda x: ~x["_empty_tail"]).alias("_j"))
+    stops = judged.select(
+        *keys,
+        "_j",
+        F.array_min(F.transform(F.filter("_j", lambda x: x["error"].isNotNull()), lambda x: x["line_no"])).alias(
+            "_stop"
+        ),
+    )
+    kept = F.filter("_j", lambda x: F.col("_stop").isNull() | (x["line_no"] <= F.col("_stop")))
+    items = F.transform(
         kept,
         lambda x: F.struct(
             x["line_no"].alias("line_no"),
@@ -65,22 +84,7 @@ def line_items(
             x["error"].alias("error"),
         ),
     )
-
-
-def cut_lines(
-    df: DataFrame,
-    content: str,
-    keys: list[str],
-    *,
-    delimiter: str = "\n",
-    max_bytes: int = 256,
-    allow_truncation: bool = True,
-) -> DataFrame:
-    """One row per line or error of each payload: ``keys``, ``line_no``, ``line``, ``error``."""
-    items = line_items(
-        F.col(content), delimiter=delimiter, max_bytes=max_bytes, allow_truncation=allow_truncation
-    )
-    return df.select(*keys, F.inline(items))
+    return stops.select(*keys, F.inline(items))
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:
@@ -89,7 +93,7 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     ``'a,b,,'`` gives ``[a, b]``, ``',,'`` gives ``[]`` and an empty line
     gives ``['']``; a carriage return stays in the last field.
     """
-    quoted = "\\Q" + sep + "\\E"
+    quoted = _split_pattern(sep)
     trimmed = F.regexp_replace(line, "(" + quoted + ")+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
