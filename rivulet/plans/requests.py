@@ -320,7 +320,9 @@ def decoded_bodies(df: DataFrame, with_body_only: bool = True) -> DataFrame:
     if with_body_only:
         df = df.where(F.col("body").isNotNull())
     with_enc = df.withColumn("encoding", encoding)
-    inflated = F.when(F.col("encoding") == "gzip", gunzip(F.col("body")))
+    # The UDF sees only gzip bodies; every other row passes it a null, so only
+    # compressed bytes cross to Python.
+    inflated = gunzip(F.when(F.col("encoding") == "gzip", F.col("body")))
     body = F.when(F.col("encoding").isNull(), F.col("body")).otherwise(inflated)
     out = with_enc.withColumn("_decoded", body)
     error = (

@@ -31,9 +31,15 @@ def posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (post, distinct tag)."""
-    p = posts(spark, folder).select("tweet_id", "author_id", "created_at", "body")
-    return p.select("tweet_id", "author_id", "created_at", F.explode(hashtags("body")).alias("tag"))
+    """One row per (post, distinct tag).
+
+    Tags are taken from every received row before repeats are dropped: copies
+    of a post are exact, so they give the same rows, and the shuffle that
+    drops them moves small ``(post, tag)`` rows instead of post bodies.
+    """
+    raw = read_table(spark, folder, "tweets")
+    tags = raw.select("tweet_id", "author_id", "created_at", F.explode(hashtags("body")).alias("tag"))
+    return tags.distinct()
 
 
 # ---------------------------------------------------------------- tags
@@ -69,7 +75,8 @@ FROM p
 
 def extract_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted set of hashtags of every post, including posts without any."""
-    p = posts(spark, folder).select("tweet_id", "author_id", hashtags("body").alias("tags"))
+    raw = read_table(spark, folder, "tweets")
+    p = raw.select("tweet_id", "author_id", hashtags("body").alias("tags")).distinct()
     return p.withColumn("tag_count", F.size("tags"))
 
 
@@ -87,8 +94,8 @@ WHERE list_contains(string_split(body, ' '), '#akka')
 
 def tag_authors(spark: SparkSession, folder: str, tag: str = "#akka") -> DataFrame:
     """The author of each post carrying ``tag`` exactly; repeat authors stay."""
-    p = posts(spark, folder)
-    return p.where(F.array_contains(hashtags("body"), tag)).select("tweet_id", "author_id", "author_handle")
+    raw = read_table(spark, folder, "tweets").where(F.array_contains(hashtags("body"), tag))
+    return raw.select("tweet_id", "author_id", "author_handle").distinct()
 
 
 HASHTAG_DAILY_TREND_SQL = """
