@@ -65,11 +65,18 @@ def running(
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``,
     ``max`` or ``min``.  ``bucket`` must not decrease along ``order_by`` within a
     key; its granularity bounds the rows one task holds.  A ``sum`` of no
-    non-null values is 0; ``max`` and ``min`` of none are null.
+    non-null values is 0; ``max`` and ``min`` of none are null.  Rows whose
+    key or bucket is null are left out.
     """
     by = _cols(by)
     order = _order_cols(order_by)
-    rows = df.withColumn(_BUCKET, bucket)
+    # Rows with a null key or bucket have no place in an order.  Saying so up
+    # front gives both uses of the rows the same filter, so their scans and
+    # shuffles are one and the same exchange.
+    placed = F.col(_BUCKET).isNotNull()
+    for c in by:
+        placed = placed & F.col(c).isNotNull()
+    rows = df.withColumn(_BUCKET, bucket).where(placed)
     for name, (_, expr) in aggs.items():
         rows = rows.withColumn(f"_in_{name}", expr)
 

@@ -49,13 +49,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Tables whose columns are all narrow.  Their repeats are dropped with a
+# distinct over every column: a hash aggregate whose plan no later projection
+# changes, so when a job uses the records twice (rows and their per-key
+# totals, say) both uses read the same exchange and the table is read and
+# shuffled once.
+NARROW = {"sensor_readings", "job_queue"}
+
+
 def distinct_records(df: DataFrame, name: str) -> DataFrame:
     """One row per record of a raw table.
 
     Rows equal in the identity columns are exact copies, so keeping any one is
-    exact.  ``dropDuplicates`` plans as a hash aggregate with a map-side partial
-    step, so a hot key is combined before the shuffle.
+    exact.  Both forms plan as an aggregate with a map-side partial step, so a
+    hot key is combined before the shuffle; wide tables keep
+    ``dropDuplicates`` on the identity, which lets unused wide columns be
+    pruned from the scan.
     """
+    if name in NARROW:
+        return df.distinct()
     return df.dropDuplicates(IDENTITY[name])
 
 
