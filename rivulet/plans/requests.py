@@ -43,10 +43,17 @@ FALSE_WORDS = ["false", "off", "no", "0"]
 COLOR_CODES = {"red": 1, "green": 2, "blue": 3}
 
 
-def requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct request, with its path."""
-    df = read_records(spark, folder, "request_log")
-    return df.withColumn("path", http.url_path(F.col("url")))
+def requests(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """One row per distinct request, with its path.
+
+    ``where`` may use ``path``; it is applied before repeats are dropped.
+    """
+    path = http.url_path(F.col("url"))
+    cond = None
+    if where is not None:
+        cond = where(path) if callable(where) else where
+    df = read_records(spark, folder, "request_log", cond)
+    return df.withColumn("path", path)
 
 
 def route_of(method: Column, path: Column) -> Column:
@@ -111,7 +118,7 @@ def is_color_path(path: Column) -> Column:
 
 def color_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A color record per ``/color/<name>`` request; the first failed rule gives the message."""
-    r = requests(spark, folder).where(is_color_path(F.col("path")))
+    r = requests(spark, folder, where=is_color_path)
     rec = color_record(F.col("url"), F.col("path"))
     return r.select(
         "request_id",
@@ -249,7 +256,7 @@ def path_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_param_results(spark: SparkSession, folder: str) -> DataFrame:
     """Typed parameters of ``/`` requests (text, a, b), values derived from them, and rejection of a <= 0."""
-    r = requests(spark, folder).where(F.col("path") == "/")
+    r = requests(spark, folder, where=lambda path: path == "/")
     url = F.col("url")
     text, a_raw, b_raw = (http.query_param(url, k) for k in ("text", "a", "b"))
     a, b = http.parse_int(a_raw), http.parse_int(b_raw)
@@ -339,7 +346,8 @@ def decode_request_bodies(spark: SparkSession, folder: str, quarantine_path: str
     One write, partitioned by ``quarantined``.  Returns every row read back.
     """
     target = quarantine_path or new_folder(spark, "request-bodies")
-    out = decoded_bodies(requests(spark, folder)).select("request_id", "encoding", "body", "error")
+    with_body = requests(spark, folder, where=F.col("body").isNotNull())
+    out = decoded_bodies(with_body).select("request_id", "encoding", "body", "error")
     out.withColumn("quarantined", F.col("error").isNotNull()).write.mode("error").partitionBy("quarantined").parquet(
         target
     )
@@ -354,7 +362,7 @@ def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
     to inflate or is not UTF-8 is ``bad_encoding``; a missing or unparsable
     one is ``malformed_json``; a wrong shape is ``missing_field``.
     """
-    r = requests(spark, folder).where((F.col("method") == "POST") & (F.col("path") == "/order"))
+    r = requests(spark, folder, where=lambda path: (F.col("method") == "POST") & (path == "/order"))
     d = decoded_bodies(r.withColumn("_no_body", F.col("body").isNull()), with_body_only=False)
     text = F.col("body").cast("string")
     v = F.try_parse_json(text)
@@ -423,7 +431,7 @@ FROM (SELECT DISTINCT request_id, client_ip, ts FROM request_log WHERE client_ip
 
 def client_request_quota(spark: SparkSession, folder: str, c: int = 5) -> DataFrame:
     """Admit at most ``c`` requests per client per UTC minute, dropping arrivals once full."""
-    r = requests(spark, folder).where(F.col("client_ip").isNotNull()).select("request_id", "client_ip", "ts")
+    r = requests(spark, folder, where=F.col("client_ip").isNotNull()).select("request_id", "client_ip", "ts")
     r = r.withColumn("window_start", rate.window_start("ts"))
     ranked = rate.rank_in_window(r, ["client_ip"], "window_start", ["ts", "request_id"])
     return ranked.select(

@@ -23,14 +23,19 @@ INTEGER_FIELD = "^-?[0-9]{1,18}\\z"
 FILE_FIELD = "file"
 
 
-def parts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct part."""
-    return read_records(spark, folder, "upload_parts")
+def parts(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """One row per distinct part; ``where`` is applied before repeats are dropped."""
+    return read_records(spark, folder, "upload_parts", where)
+
+
+def is_csv_file():
+    """Parts whose file name ends with '.csv', exactly in that case."""
+    return F.col("filename").endswith(".csv")
 
 
 def csv_parts(df: DataFrame) -> DataFrame:
     """Parts whose file name ends with '.csv', exactly in that case."""
-    return df.where(F.col("filename").endswith(".csv"))
+    return df.where(is_csv_file())
 
 
 def csv_lines(df: DataFrame, keys: list[str], content: str = "content") -> DataFrame:
@@ -58,7 +63,7 @@ def csv_upload_entries(spark: SparkSession, folder: str, failures_path: str | No
     reason.
     """
     keys = ["upload_id", "part_no"]
-    cut = csv_lines(csv_parts(parts(spark, folder)), keys)
+    cut = csv_lines(parts(spark, folder, where=is_csv_file()), keys)
     csv_failures(cut, keys).write.mode("error").parquet(failures_path or new_folder(spark, "csv-failed-parts"))
     return csv_entries(cut, keys)
 
@@ -71,7 +76,7 @@ def upload_lines(
     allow_truncation: bool = True,
 ) -> DataFrame:
     """File parts cut into delimited lines, with a length cap and a choice about an unterminated tail."""
-    files = parts(spark, folder).where(F.col("filename").isNotNull())
+    files = parts(spark, folder, where=F.col("filename").isNotNull())
     return lines.cut_lines(
         files,
         "content",

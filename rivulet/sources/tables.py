@@ -71,9 +71,17 @@ def distinct_records(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(IDENTITY[name])
 
 
-def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table and drop exact repeats."""
-    return distinct_records(read_table(spark, folder, name), name)
+def read_records(spark: SparkSession, folder: str, name: str, where: F.Column | None = None) -> DataFrame:
+    """Read a raw table and drop exact repeats.
+
+    ``where`` is a row-local condition applied before repeats are dropped:
+    copies are exact, so they pass or fail together, and the shuffle that
+    drops them moves only the rows a job needs.
+    """
+    df = read_table(spark, folder, name)
+    if where is not None:
+        df = df.where(where)
+    return distinct_records(df, name)
 
 
 def not_nan(c) -> F.Column:
