@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import frames
+from rivulet.operators import frames, segmented
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records, read_table
 
@@ -20,9 +20,12 @@ def chunks(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, folder, "frame_chunks")
 
 
-def decoded(spark: SparkSession, folder: str) -> DataFrame:
-    """Frames and stopping errors of every stream."""
-    return frames.decode_frames(chunks(spark, folder))
+def decoded(spark: SparkSession, folder: str, segment_bytes: int = segmented.SEGMENT_BYTES) -> DataFrame:
+    """Frames and stopping errors of every stream.
+
+    Streams longer than ``segment_bytes`` are decoded in parallel segments.
+    """
+    return segmented.decode_frames_adaptive(spark, chunks(spark, folder), segment_bytes=segment_bytes)
 
 
 def _le32_sql(h: str, i: str) -> str:

@@ -99,3 +99,46 @@ def test_shuffled_chunks_decode_the_same(spark, small):
     a = rows_of(decode_frames(base).orderBy("stream_id", "frame_no"))
     b = rows_of(decode_frames(shuffled).orderBy("stream_id", "frame_no"))
     assert a == b
+
+
+def crafted_streams():
+    """Made-up streams for the test: long frames across segments, stops, tails and exact ends."""
+
+    def ping(v):
+        return struct.pack("<iBi", 5, 1, v)
+
+    def pong(v):
+        return struct.pack("<iBi", 5, 2, v)
+
+    long_frame = struct.pack("<i", 300) + bytes(range(256)) + bytes(44)
+    return {
+        1: b"".join(ping(i) for i in range(40)),
+        2: ping(1) + long_frame + pong(2) + long_frame + ping(3),
+        3: ping(1) + pong(2) + struct.pack("<i", -5) + ping(3),
+        4: b"".join(pong(i) for i in range(20)) + struct.pack("<i", 500) + bytes(20),
+        5: ping(7) + b"\x01\x02",
+        6: struct.pack("<iBi", 9, 3, 4) + bytes(4) + struct.pack("<i", 2) + b"\x01\x00" + ping(9),
+        7: struct.pack("<i", 70) + bytes(70) + struct.pack("<i", 200) + bytes(200) + ping(5),
+    }
+
+
+def test_segmented_decode_matches_whole_streams(spark):
+    from rivulet.operators.segmented import decode_frames_segmented
+
+    rows = []
+    for sid, data in crafted_streams().items():
+        cuts = list(range(0, len(data), 7)) + [len(data)]
+        rows += [(sid, i, data[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    chunks = spark.createDataFrame(rows, "stream_id long, seq long, chunk binary")
+    want = sorted((sid, *r) for sid, data in crafted_streams().items() for r in whole_decode(data))
+    for size, window in [(64, 8), (64, 64), (1 << 20, 64)]:
+        got = decode_frames_segmented(spark, chunks, segment_bytes=size, window=window)
+        assert sorted(rows_of(got)) == want, (size, window)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_adaptive_decode_with_small_segments(spark, request, which):
+    folder = request.getfixturevalue(which)
+    whole = rows_of(decode_frames(frames.chunks(spark, folder)))
+    mixed = rows_of(frames.decoded(spark, folder, segment_bytes=512))
+    assert sorted(mixed, key=repr) == sorted(whole, key=repr)
