@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import frames, segmented
+from rivulet.operators import frames, order, segmented
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records, read_table
 
@@ -209,3 +209,51 @@ def frame_stream_integrity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_first.error").alias("first_error"),
         (errors == 0).alias("clean"),
     )
+
+
+FRAME_STREAM_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT stream_id, seq FROM frame_chunks),
+n AS (SELECT stream_id, seq, lag(seq) OVER (PARTITION BY stream_id ORDER BY seq) AS prev FROM c)
+SELECT stream_id, coalesce(prev + 1, 0) AS gap_start, seq - 1 AS gap_end, seq - coalesce(prev + 1, 0) AS missing
+FROM n WHERE seq > coalesce(prev + 1, 0)
+"""
+
+
+def frame_stream_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of chunk numbers missing from each stream, between 0 and its highest ``seq``."""
+    return stream_gaps(chunks(spark, folder))
+
+
+def stream_gaps(chunk_rows: DataFrame) -> DataFrame:
+    """Gaps in the ``seq`` numbers of each ``stream_id``: start, end and count of missing numbers.
+
+    A gap ends just before a present chunk whose predecessor is absent, and
+    starts just after a present chunk whose successor is absent (or at 0).
+    Starts and ends are found with anti-joins on ``seq +/- 1`` and paired by
+    their order, so no stream is gathered into one task.
+    """
+    c = chunk_rows.select("stream_id", "seq").distinct()
+    prev = c.select("stream_id", (F.col("seq") + 1).alias("seq"))
+    after = c.select("stream_id", (F.col("seq") - 1).alias("seq"))
+    ends = c.where(F.col("seq") > 0).join(prev, ["stream_id", "seq"], "left_anti").select(
+        "stream_id", (F.col("seq") - 1).alias("gap_end")
+    )
+    top = c.groupBy("stream_id").agg(F.max("seq").alias("_top"), F.min("seq").alias("_low"))
+    starts_after = (
+        c.join(after, ["stream_id", "seq"], "left_anti")
+        .join(top, "stream_id")
+        .where(F.col("seq") < F.col("_top"))
+        .select("stream_id", (F.col("seq") + 1).alias("gap_start"))
+    )
+    starts_zero = top.where(F.col("_low") > 0).select("stream_id", F.lit(0).cast("long").alias("gap_start"))
+    starts = starts_after.unionByName(starts_zero)
+    ranked_starts = order.with_index(
+        starts, by=["stream_id"], order_by=["gap_start"], bucket=F.floor(F.col("gap_start") / 65536), name="k"
+    )
+    ranked_ends = order.with_index(
+        ends, by=["stream_id"], order_by=["gap_end"], bucket=F.floor(F.col("gap_end") / 65536), name="k"
+    )
+    gaps = ranked_starts.join(ranked_ends, ["stream_id", "k"])
+    return gaps.select(
+        "stream_id", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")
+    )

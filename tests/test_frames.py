@@ -14,6 +14,7 @@ ORACLE = [
     ("ping_pong_replies", frames.PING_PONG_REPLIES_SQL),
     ("encode_message_frames", frames.ENCODE_MESSAGE_FRAMES_SQL),
     ("frame_stream_integrity", frames.FRAME_STREAM_INTEGRITY_SQL),
+    ("frame_stream_gaps", frames.FRAME_STREAM_GAPS_SQL),
 ]
 
 
@@ -142,3 +143,22 @@ def test_adaptive_decode_with_small_segments(spark, request, which):
     whole = rows_of(decode_frames(frames.chunks(spark, folder)))
     mixed = rows_of(frames.decoded(spark, folder, segment_bytes=512))
     assert sorted(mixed, key=repr) == sorted(whole, key=repr)
+
+
+def test_stream_gaps_by_hand(spark):
+    # Made-up chunk numbers for the test: gaps at the start, inside and between repeats.
+    present = {1: [0, 1, 2, 5, 6, 9], 2: [3, 4, 4, 8], 3: [0, 1, 2], 4: [7]}
+    rows = [(sid, seq) for sid, seqs in present.items() for seq in seqs]
+    df = spark.createDataFrame(rows, "stream_id long, seq long")
+    want = []
+    for sid, seqs in present.items():
+        have = set(seqs)
+        missing = [q for q in range(max(have) + 1) if q not in have]
+        run = []
+        for q in missing + [None]:
+            if run and (q is None or q != run[-1] + 1):
+                want.append((sid, run[0], run[-1], len(run)))
+                run = []
+            if q is not None:
+                run.append(q)
+    assert sorted(rows_of(frames.stream_gaps(df))) == sorted(want)
