@@ -11,11 +11,12 @@ should be written as built-in aggregates instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -57,3 +58,68 @@ def process_by_key(
                 yield pd.DataFrame.from_records(tail, columns=names)
 
     return ordered.mapInPandas(run, schema)
+
+
+class _RunningProduct:
+    """Exact running product of an integer column, the seed first; a null value leaves it unchanged."""
+
+    def __init__(self, value: str, by: list[str], keep: list[str], seed: int):
+        self.value, self.by, self.keep, self.seed = value, by, keep, seed
+
+    def start(self, key: tuple) -> dict:
+        return {"key": key, "product": self.seed, "step": 0}
+
+    def step(self, state: dict, row: dict) -> tuple[dict, list[tuple]]:
+        out = []
+        if state["step"] == 0:
+            out.append((*state["key"], 0, *[None] * len(self.keep), str(self.seed)))
+        v = row["_digits"]
+        if v is not None:
+            state["product"] *= int(v)
+        state["step"] += 1
+        out.append((*state["key"], state["step"], *[row[c] for c in self.keep], str(state["product"])))
+        return state, out
+
+    def finish(self, state: dict) -> list[tuple]:
+        return []
+
+
+def running_product(
+    df: DataFrame,
+    value: str,
+    *,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    keep: Sequence[str] = (),
+    seed: int = 1,
+    name: str = "product",
+) -> DataFrame:
+    """Exact running product per key as a decimal string, emitting the seed first (step 0).
+
+    Products of integers outgrow every fixed-width type, so they are carried
+    as Python integers; ``F.product`` is a double and would round.  Values
+    reach Python as decimal text, which no pandas conversion can round.
+    """
+    by, keep = list(by), list(keep)
+    df = df.withColumn("_digits", F.col(value).cast("string"))
+    fields = [df.schema[c] for c in by] + [T.StructField("step", T.LongType())]
+    fields += [df.schema[c] for c in keep] + [T.StructField(name, T.StringType())]
+    logic = _RunningProduct(value, by, keep, seed)
+    return process_by_key(df, logic, T.StructType(fields), by=by, order_by=order_by)
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: T.StructType) -> DataFrame:
+    """A one-to-many step: ``fn`` turns each row (a dict) into zero or more output tuples.
+
+    Runs in ``mapInPandas``, one Arrow batch at a time, with no shuffle; use
+    built-in expressions such as ``explode`` when they can say the same.
+    """
+    names = schema.names
+
+    def run(batches):
+        for pdf in batches:
+            out = [t for row in pdf.to_dict("records") for t in fn(row)]
+            if out:
+                yield pd.DataFrame.from_records(out, columns=names)
+
+    return df.mapInPandas(run, schema)
