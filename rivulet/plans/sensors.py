@@ -293,6 +293,9 @@ def sensor_scan_restart(spark: SparkSession, folder: str, seed: float = 0.0) ->
         order_by=READING_ORDER,
         bucket=reading_bucket(),
     )
+    # The second pass reads the first twice (rows and bucket totals); a written
+    # copy is read instead of recomputing the first pass for each.
+    first = materialize(first, spark, "scan-restart-sums")
     mark = F.when(F.col("_bad"), F.struct("ts", "seq", F.col("_s").alias("s")))
     second = order.running(
         first, {"_reset": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket()

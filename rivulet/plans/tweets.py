@@ -268,6 +268,8 @@ def post_release_schedule(spark: SparkSession, folder: str, period_seconds: floa
     period_us = int(round(period_seconds * 1_000_000))
     p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
     indexed = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket(), name="pos")
+    # The running maximum reads the positions twice; a written copy saves recomputing them.
+    indexed = materialize(indexed, spark, "post-positions")
     slack = F.unix_micros("created_at") - F.col("pos") * F.lit(period_us)
     paced = order.running(
         indexed, {"_base": ("max", slack)}, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket()
