@@ -33,7 +33,11 @@ class KeyedLogic(Protocol):
 def process_by_key(
     df: DataFrame, logic: KeyedLogic, schema: T.StructType, *, by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Run ``logic`` over each key's rows in ``order_by`` order; ``finish`` flushes each key at its end."""
+    """Run ``logic`` over each key's rows in ``order_by`` order; ``finish`` flushes each key at its end.
+
+    Rows reach the logic through pandas, where a null number becomes NaN and
+    an output NaN becomes null; pass numbers as text where the two differ.
+    """
     by, order_by = list(by), list(order_by)
     ordered = df.repartition(*by).sortWithinPartitions(*by, *order_by)
     names = schema.names

@@ -5,7 +5,8 @@ tables (``start``, ``step``, ``finish``).  Rows of a key may arrive out of
 order and across batches, so each key's state holds the logic's own state and
 the rows not yet released.  When the watermark passes a row's event time,
 the rows up to it are stepped through in order; a row that arrives behind
-what was already released is dropped, as it can no longer be placed.  A key
+what was already released is dropped, as it can no longer be placed, and
+so is a repeat of a held row (``order_by`` is unique within a key).  A key
 idle for ``idle_ms`` of event time is flushed: its remaining rows are stepped
 through, ``finish`` runs and the state is removed.
 """
@@ -71,11 +72,13 @@ def process_by_key_stream(
             state.remove()
             yield from frame(out)
             return
+        held_keys = {k for k, _, _ in s["held"]}
         for pdf in batches:
             for row in pdf.to_dict("records"):
                 order_key = tuple(row[c] for c in order_by)
-                if s["released"] is not None and order_key <= s["released"]:
+                if (s["released"] is not None and order_key <= s["released"]) or order_key in held_keys:
                     continue
+                held_keys.add(order_key)
                 s["held"].append((order_key, int(row["_event_ms"]), row))
                 s["last_ms"] = max(s["last_ms"], int(row["_event_ms"]))
         release(state.getCurrentWatermarkMs())

@@ -38,3 +38,58 @@ def test_keyed_logic_stream_equals_table(spark):
     table = spark.createDataFrame(rows, SCHEMA)
     want = rows_of(process_by_key(table, StatusRuns(), STATUS_RUNS_SCHEMA, by=["sensor_key"], order_by=["ts", "seq"]))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _land_readings(spark, folder, slices=3):
+    """The reading table in arrival-time slices, then a closing reading far in the future."""
+    from pyspark.sql import functions as F
+
+    from rivulet.sources.tables import SCHEMAS, read_table
+
+    landing = tempfile.mkdtemp(prefix="reading-landing-")
+    df = read_table(spark, folder, "sensor_readings")
+    cuts = df.select(F.unix_micros("received_at").alias("m")).approxQuantile("m", [i / slices for i in range(1, slices)], 0.0)
+    bounds = [None, *cuts, None]
+    m = F.unix_micros("received_at")
+    for i in range(slices):
+        part = df
+        if bounds[i] is not None:
+            part = part.where(m >= int(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(m < int(bounds[i + 1]))
+        part.coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
+    closing = [("~closing", 0, dt.datetime(2100, 1, 1), dt.datetime(2100, 1, 1), None, None)]
+    spark.createDataFrame(closing, SCHEMAS["sensor_readings"]).write.parquet(os.path.join(landing, f"s{slices}"))
+    return landing, SCHEMAS["sensor_readings"]
+
+
+def _run_stream(spark, frame):
+    out_dir, ckpt = tempfile.mkdtemp(prefix="ordered-out-"), tempfile.mkdtemp(prefix="ordered-ckpt-")
+    for _ in range(2):
+        q = (frame.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    return [r for r in rows_of(spark.read.parquet(out_dir)) if r[0] != "~closing"]
+
+
+def test_stream_running_sum_equals_batch(spark, small):
+    from rivulet.plans.sensors import sensor_running_sum
+    from rivulet.streaming.ordered import stream_running_sum
+
+    landing, schema = _land_readings(spark, small)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing + "/*")
+    got = _run_stream(spark, stream_running_sum(stream, lateness="30 days"))
+    want = rows_of(sensor_running_sum(spark, small))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_stream_quotas_equal_batch(spark, small):
+    from rivulet.plans import sensors
+    from rivulet.streaming.ordered import stream_quota
+
+    landing, schema = _land_readings(spark, small)
+    for policy in ("drop_new", "drop_head", "drop_tail", "drop_buffer"):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing + "/*")
+        got = _run_stream(spark, stream_quota(stream, policy, 3, lateness="30 days"))
+        want = rows_of(getattr(sensors, f"quota_{policy}")(spark, small))
+        assert sorted(got, key=repr) == sorted(want, key=repr), policy
