@@ -658,3 +658,34 @@ def status_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's readings, in (ts, seq) order, collapsed into runs of equal status."""
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
     return custom.process_by_key(r, StatusRuns(), STATUS_RUNS_SCHEMA, by=BY_SENSOR, order_by=READING_ORDER)
+
+
+def sensor_status_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of equal status per sensor, as :func:`status_runs` gives, computed without a per-sensor task.
+
+    Positions come from the two-pass ordered plan; each reading meets its
+    predecessor through a join on ``(sensor, position - 1)``; a run starts where
+    the status changes (null counts as a status), and the running count of
+    starts numbers the runs.  A run's summary is an aggregate with a partial
+    step, so a sensor, or a run, holding a third of all readings is spread
+    over many tasks.
+    """
+    r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
+    indexed = order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket(), name="pos")
+    indexed = materialize(indexed, spark, "status-positions")
+    prev = indexed.select("sensor_key", (F.col("pos") + 1).alias("pos"), F.col("status").alias("_prev"))
+    marked = indexed.join(prev, ["sensor_key", "pos"], "left").withColumn(
+        "_starts", ((F.col("pos") == 0) | ~F.col("status").eqNullSafe(F.col("_prev"))).cast("long")
+    )
+    numbered = order.running(
+        marked, {"_run": ("sum", F.col("_starts"))}, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket()
+    )
+    runs = numbered.groupBy("sensor_key", (F.col("_run") - 1).alias("run_no")).agg(
+        F.any_value("status").alias("status"),
+        F.min_by("seq", "pos").alias("first_seq"),
+        F.max_by("seq", "pos").alias("last_seq"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+    )
+    return runs.select(*STATUS_RUNS_SCHEMA.names)

@@ -62,3 +62,14 @@ def test_status_runs_by_hand(spark, request, which):
         want.append(tuple(run))
     want = [tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v for v in r) for r in want]
     assert sorted(rows_of(status_runs(spark, folder)), key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_status_runs_native_equals_keyed_logic(spark, request, which):
+    from rivulet.plans.sensors import sensor_status_runs, status_runs
+    from tests.compare import rows_of
+
+    folder = request.getfixturevalue(which)
+    assert sorted(rows_of(sensor_status_runs(spark, folder)), key=repr) == sorted(
+        rows_of(status_runs(spark, folder)), key=repr
+    )
