@@ -660,6 +660,19 @@ def status_runs(spark: SparkSession, folder: str) -> DataFrame:
     return custom.process_by_key(r, StatusRuns(), STATUS_RUNS_SCHEMA, by=BY_SENSOR, order_by=READING_ORDER)
 
 
+SENSOR_STATUS_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT sensor_key, seq, ts, status FROM sensor_readings),
+p AS (SELECT *, row_number() OVER w AS pos, lag(status) OVER w AS prev FROM r
+      WINDOW w AS (PARTITION BY sensor_key ORDER BY ts, seq)),
+m AS (SELECT *, CAST(sum(CASE WHEN pos = 1 OR status IS DISTINCT FROM prev THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sensor_key ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) - 1 AS BIGINT) AS run_no
+      FROM p)
+SELECT sensor_key, run_no, any_value(status) AS status, arg_min(seq, pos) AS first_seq, arg_max(seq, pos) AS last_seq,
+       count(*) AS readings, min(ts) AS started_at, max(ts) AS ended_at
+FROM m GROUP BY sensor_key, run_no
+"""
+
+
 def sensor_status_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of equal status per sensor, as :func:`status_runs` gives, computed without a per-sensor task.
 

@@ -4,6 +4,7 @@ from rivulet.plans import sensors
 from tests.compare import assert_same, rows_of
 
 ORACLE_JOBS = [
+    ("sensor_status_runs", sensors.SENSOR_STATUS_RUNS_SQL),
     ("sensor_totals", sensors.SENSOR_TOTALS_SQL),
     ("sensor_deviation", sensors.SENSOR_DEVIATION_SQL),
     ("reading_branches", sensors.READING_BRANCHES_SQL),
