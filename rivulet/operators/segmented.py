@@ -95,6 +95,28 @@ class _Segment:
         self.total = self.buf_end if self.reached < self.view_end else None
 
 
+def _frame_at(s: _Segment, p: int, total: int | None):
+    """The frame starting at ``p``: ``(kind, next position, row fields)``.
+
+    ``_PASSED`` here means a complete frame (or the known end of the stream,
+    with no row); ``_LONG`` a frame reaching past the segment's view whose end
+    lies within the stream as far as is known; the stop kinds carry the error.
+    """
+    known = s.total if s.total is not None else total
+    if s.total is not None and p >= s.total:
+        return _PASSED, p, None
+    if s.buf_end - p < 4:
+        return _TRUNCATED, p, (None, None, "truncated")
+    length = _HEAD.unpack_from(s.buf, p - s.lo)[0]
+    if length < 0:
+        return _NEGATIVE, p, (None, None, "negative_length")
+    end = p + 4 + length
+    if end > s.buf_end and known is not None and end > known:
+        return _TRUNCATED, p, (None, None, "truncated")
+    head = s.buf[p - s.lo + 4 : p - s.lo + 4 + min(length, 5)]
+    return (_PASSED if end <= s.buf_end else _LONG), end, _payload_row(head)
+
+
 def _walk(s: _Segment, p: int, total: int | None, frame_no: int, rows: list | None):
     """Walk frames from ``p`` while they start inside the segment.
 
@@ -102,35 +124,18 @@ def _walk(s: _Segment, p: int, total: int | None, frame_no: int, rows: list | No
     are appended, numbered from ``frame_no``.
     """
     frames = 0
-    buf, lo = s.buf, s.lo
     while p < s.hi:
-        if s.total is not None and p >= s.total:
+        kind, nxt, fields = _frame_at(s, p, total)
+        if fields is None:
             return p, frames, _PASSED
-        if s.buf_end - p < 4:
-            if rows is not None:
-                rows.append((s.stream_id, frame_no + frames, p, None, None, "truncated"))
-            return p, frames, _TRUNCATED
-        length = _HEAD.unpack_from(buf, p - lo)[0]
-        if length < 0:
-            if rows is not None:
-                rows.append((s.stream_id, frame_no + frames, p, None, None, "negative_length"))
-            return p, frames, _NEGATIVE
-        end = p + 4 + length
-        head = buf[p - lo + 4 : p - lo + 4 + min(length, 5)]
-        if end <= s.buf_end:
-            if rows is not None:
-                rows.append((s.stream_id, frame_no + frames, p, *_payload_row(head)))
-            frames += 1
-            p = end
-            continue
-        known_total = s.total if s.total is not None else total
-        if known_total is not None and end > known_total:
-            if rows is not None:
-                rows.append((s.stream_id, frame_no + frames, p, None, None, "truncated"))
-            return p, frames, _TRUNCATED
         if rows is not None:
-            rows.append((s.stream_id, frame_no + frames, p, *_payload_row(head)))
-        return end, frames + 1, _LONG
+            rows.append((s.stream_id, frame_no + frames, p, *fields))
+        if kind in (_TRUNCATED, _NEGATIVE):
+            return p, frames, kind
+        frames += 1
+        p = nxt
+        if kind == _LONG:
+            return p, frames, _LONG
     return p, frames, _PASSED
 
 
@@ -189,15 +194,10 @@ def _walk_one(s: _Segment, p: int):
     """One step: the next frame from ``p`` as (next position, 1, kind), or (p, 0, kind) at an end."""
     if p >= s.hi:
         return p, 0, _PASSED
-    save_hi = s.hi
-    s.hi = p + 1
-    try:
-        q, n, kind = _walk(s, p, None, 0, None)
-    finally:
-        s.hi = save_hi
-    if kind == _PASSED and n == 1:
-        return q, 1, _PASSED
-    return q, n, kind
+    kind, nxt, fields = _frame_at(s, p, None)
+    if fields is None or kind in (_TRUNCATED, _NEGATIVE):
+        return p, 0, kind
+    return nxt, 1, kind
 
 
 def _walk_joining(s: _Segment, p: int, base):
