@@ -368,3 +368,58 @@ def export_post_lines(spark: SparkSession, folder: str, out_path: str | None = N
     ).option("lineSep", "\n").text(target)
     return rows
 
+
+
+# ---------------------------------------------------------------- activity sessions
+
+# Silence that ends an author's posting session.
+SESSION_GAP_MINUTES = 30
+
+AUTHOR_ACTIVITY_SESSIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT tweet_id, author_id, created_at, body FROM tweets),
+o AS (SELECT *, lag(created_at) OVER (PARTITION BY author_id ORDER BY created_at, tweet_id) AS prev FROM p),
+s AS (SELECT *, CAST(sum(CASE WHEN prev IS NULL OR created_at - prev > INTERVAL {SESSION_GAP_MINUTES} MINUTES
+                              THEN 1 ELSE 0 END)
+              OVER (PARTITION BY author_id ORDER BY created_at, tweet_id ROWS UNBOUNDED PRECEDING) - 1 AS BIGINT)
+              AS session_no FROM o),
+t AS (SELECT DISTINCT author_id, session_no, tag FROM (
+        SELECT author_id, session_no, unnest(string_split(body, ' ')) AS tag FROM s WHERE body IS NOT NULL)
+      WHERE starts_with(tag, '#'))
+SELECT author_id, session_no, count(*) AS posts, min(created_at) AS first_at, max(created_at) AS last_at,
+       coalesce((SELECT count(*) FROM t WHERE t.author_id = s.author_id AND t.session_no = s.session_no), 0) AS tags_used
+FROM s GROUP BY author_id, session_no
+"""
+
+
+def author_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each author's posting sessions: posts in (created_at, tweet_id) order, cut where
+    more than ``gap_minutes`` pass between consecutive posts.
+
+    Each post meets its predecessor through a join on ``(author, position - 1)``;
+    the running count of cuts numbers the sessions.  Sessions report posts,
+    first and last time and the number of distinct tags used, all aggregates
+    with a partial step, so a hot author's long session is spread over tasks.
+    """
+    p = posts(spark, folder).select("tweet_id", "author_id", "created_at", "body")
+    indexed = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket(), name="pos")
+    indexed = materialize(indexed, spark, "author-post-positions")
+    prev = indexed.select("author_id", (F.col("pos") + 1).alias("pos"), F.col("created_at").alias("_prev"))
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    cut = F.col("_prev").isNull() | (F.col("created_at") > F.col("_prev") + gap)
+    marked = indexed.join(prev, ["author_id", "pos"], "left").withColumn("_cut", cut.cast("long"))
+    numbered = order.running(
+        marked, {"_session": ("sum", F.col("_cut"))}, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket()
+    ).withColumn("session_no", F.col("_session") - 1)
+    sessions = numbered.groupBy("author_id", "session_no").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
+    )
+    tags = (
+        numbered.select("author_id", "session_no", F.explode(hashtags("body")).alias("tag"))
+        .distinct()
+        .groupBy("author_id", "session_no")
+        .agg(F.count(F.lit(1)).alias("tags_used"))
+    )
+    out = sessions.join(tags, ["author_id", "session_no"], "left")
+    return out.select(
+        "author_id", "session_no", "posts", "first_at", "last_at", F.coalesce("tags_used", F.lit(0)).alias("tags_used")
+    )

@@ -15,6 +15,7 @@ ORACLE_JOBS = [
     ("author_recent_posts", tweets.AUTHOR_RECENT_POSTS_SQL),
     ("author_post_counts", tweets.AUTHOR_POST_COUNTS_SQL),
     ("email_lookup_resume", tweets.EMAIL_LOOKUP_RESUME_SQL),
+    ("author_activity_sessions", tweets.AUTHOR_ACTIVITY_SESSIONS_SQL),
 ]
 
 
