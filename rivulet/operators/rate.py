@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators import order
+from rivulet.operators.sinks import materialize
+
 QUOTA_POLICIES = ("drop_new", "drop_head", "drop_tail", "drop_buffer")
 
 
@@ -103,3 +106,21 @@ def forward_fill(
     values = [c for c in latest.columns if c not in (*by, tick_col)]
     out = spans.select(*by, *values, F.posexplode("_ticks").alias("drift", "_tick"))
     return out.select(*by, F.col("_tick").alias(tick_col), *values, F.col("drift").cast("long"))
+
+
+def pace(
+    df: DataFrame, *, by: Sequence[str], order_by: Sequence[str], ts_col: str, period_us: int, bucket: Column
+) -> DataFrame:
+    """Release times at most one per ``period_us`` per key, never before a row's own time.
+
+    With rows in ``order_by`` order, release_k is the later of ts_k and
+    release_(k-1) + period, which unrolls to ``k * period + max over j <= k of
+    (ts_j - j * period)``: a position, then a running maximum, both with the
+    two-pass ordered plan.  Adds ``pos`` and ``release_us``.  The positions
+    are written once, as the running maximum reads them twice.
+    """
+    indexed = order.with_index(df, by=by, order_by=order_by, bucket=bucket, name="pos")
+    indexed = materialize(indexed, df.sparkSession, "paced-positions")
+    slack = F.unix_micros(ts_col) - F.col("pos") * F.lit(int(period_us))
+    paced = order.running(indexed, {"_base": ("max", slack)}, by=by, order_by=order_by, bucket=bucket)
+    return paced.withColumn("release_us", F.col("_base") + F.col("pos") * F.lit(int(period_us))).drop("_base")

@@ -216,7 +216,12 @@ FROM m WHERE rule IS NOT NULL
 
 
 def path_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed fields from request paths by the first matching rule; paths matching none are dropped.
+    """Typed fields from request paths by the first matching rule; paths matching none are dropped."""
+    return typed_path_fields(requests(spark, folder))
+
+
+def typed_path_fields(df: DataFrame) -> DataFrame:
+    """``request_id, rule, int_value, text_value`` for rows whose ``path`` matches a rule.
 
     Rules: ``/foo/bar/X[n]/edit|create`` (optional int), ``/foo/bar<digits>``
     (text), ``/i<n>`` (int), ``/h<hex>`` (int) and ``/red|green|blue`` (1, 2,
@@ -248,7 +253,7 @@ def path_fields(spark: SparkSession, folder: str) -> DataFrame:
         .when(rule == "color_code", code.cast("int"))
     )
     text_value = F.when(rule == "foo_bar", bar_digits)
-    out = requests(spark, folder).select(
+    out = df.select(
         "request_id", rule.alias("rule"), int_value.alias("int_value"), text_value.alias("text_value")
     )
     return out.where(F.col("rule").isNotNull())

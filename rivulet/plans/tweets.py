@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import hashtags, space_tokens
-from rivulet.operators import order
+from rivulet.operators import order, rate
 from rivulet.operators.enrich import enrich
 from rivulet.operators.sinks import deliver_once, materialize
 from rivulet.sources.tables import read_records, read_table
@@ -258,30 +258,18 @@ def author_post_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_release_schedule(spark: SparkSession, folder: str, period_seconds: float = 1.0) -> DataFrame:
-    """Pace each author's posts to at most one per period.
-
-    With posts in (created_at, tweet_id) order, release_k is the later of
-    created_k and release_(k-1) + period, which unrolls to
-    ``k * period + max over j <= k of (created_j - j * period)``: a running
-    maximum after a position, both computed with the two-pass ordered plan.
-    """
-    period_us = int(round(period_seconds * 1_000_000))
+    """Pace each author's posts to at most one per period, giving each post a release time."""
     p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
-    indexed = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket(), name="pos")
-    # The running maximum reads the positions twice; a written copy saves recomputing them.
-    indexed = materialize(indexed, spark, "post-positions")
-    slack = F.unix_micros("created_at") - F.col("pos") * F.lit(period_us)
-    paced = order.running(
-        indexed, {"_base": ("max", slack)}, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket()
-    )
-    release_us = F.col("_base") + F.col("pos") * F.lit(period_us)
+    period_us = int(round(period_seconds * 1_000_000))
+    paced = rate.pace(p, by=["author_id"], order_by=POST_ORDER, ts_col="created_at", period_us=period_us,
+                      bucket=post_bucket())
     return paced.select(
         "author_id",
         "tweet_id",
         "pos",
         "created_at",
-        F.timestamp_micros(release_us).alias("release_at"),
-        (release_us - F.unix_micros("created_at")).alias("delay_us"),
+        F.timestamp_micros("release_us").alias("release_at"),
+        (F.col("release_us") - F.unix_micros("created_at")).alias("delay_us"),
     )
 
 
