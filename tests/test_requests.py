@@ -275,8 +275,8 @@ def test_exported_items_parse_back(spark, small):
         assert (doc["name"], doc["id"]) == (item["name"], item["id"])
 
 
-def flaky_fetcher(url, timeout):
-    """A stand-in server, made up for the test: '/ping' fails twice, '/order' always fails, others answer."""
+def flaky_fetcher(url, timeout, folder):
+    """A stand-in server, made up for the test: '/ping' fails every other call, '/order' always fails."""
     from rivulet.operators.fetch import Transient
 
     if url.endswith("/order"):
@@ -285,9 +285,8 @@ def flaky_fetcher(url, timeout):
         import fcntl
         import hashlib
         import os
-        import tempfile
 
-        marker = os.path.join(tempfile.gettempdir(), "flaky-" + hashlib.md5(url.encode()).hexdigest())
+        marker = os.path.join(folder, "flaky-" + hashlib.md5(url.encode()).hexdigest())
         with open(marker, "a+") as fh:
             fcntl.flock(fh, fcntl.LOCK_EX)
             fh.seek(0)
@@ -299,7 +298,11 @@ def flaky_fetcher(url, timeout):
 
 
 def test_fetch_requests_retries_and_reports(spark, small):
-    out = rq.fetch_requests(spark, small, fetcher=flaky_fetcher, backoff_seconds=0.0, retries=5)
+    import functools
+    import tempfile
+
+    fetcher = functools.partial(flaky_fetcher, folder=tempfile.mkdtemp(prefix="flaky-server-"))
+    out = rq.fetch_requests(spark, small, fetcher=fetcher, backoff_seconds=0.0, retries=5)
     rows = out.collect()
     ids = [r["request_id"] for r in rows]
     assert len(ids) == len(set(ids)) == len({r["request_id"] for r in distinct_requests(small)})
