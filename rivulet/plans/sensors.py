@@ -3,7 +3,7 @@
 A reading is one distinct ``(sensor_key, seq)``; repeats are exact copies.
 Per-sensor order is ``(ts, seq)``.  One sensor may carry a large share of all
 readings, so order-sensitive jobs use the two-pass plans of
-:mod:`rivulet.operators.order` with one bucket per sensor-hour, and window
+:mod:`rivulet.operators.order` with one bucket per sensor-second, and window
 jobs group by sensor and minute.
 """
 
@@ -23,8 +23,14 @@ BY_SENSOR = ["sensor_key"]
 
 
 def reading_bucket():
-    """Readings of one sensor-hour form one bucket of the two-pass ordered plans."""
-    return F.date_trunc("hour", F.col("ts"))
+    """Readings of one sensor-second form one bucket of the two-pass ordered plans.
+
+    A bucket is what one task holds in a window, so it is kept small even for
+    a sensor that carries a large share of all readings; the table of bucket
+    totals grows with the time span (one row per sensor-second at most), not
+    with the number of readings.
+    """
+    return F.date_trunc("second", F.col("ts"))
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

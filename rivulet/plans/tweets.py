@@ -21,8 +21,13 @@ POST_ORDER = ["created_at", "tweet_id"]
 
 
 def post_bucket():
-    """Posts of one creation hour form one bucket of the two-pass ordered plans."""
-    return F.date_trunc("hour", F.col("created_at"))
+    """Posts of one creation minute form one bucket of the two-pass ordered plans.
+
+    One task holds one bucket of one author in a window, so a prolific author
+    is spread over its minutes; the table of bucket totals has at most one
+    row per author-minute.
+    """
+    return F.date_trunc("minute", F.col("created_at"))
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:
