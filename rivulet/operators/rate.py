@@ -25,14 +25,26 @@ def window_start(ts, unit: str = "minute") -> Column:
 
 
 def rank_in_window(
-    df: DataFrame, by: Sequence[str], window_col: str, order_by: Sequence[str]
+    df: DataFrame, by: Sequence[str], window_col: str, order_by: Sequence[str], bucket: Column | None = None
 ) -> DataFrame:
-    """Add ``r`` (1-based rank by ``order_by``) and ``n`` (row count) per key and window."""
+    """Add ``r`` (1-based rank by ``order_by``) and ``n`` (row count) per key and window.
+
+    With ``bucket`` (monotone along ``order_by``, finer than the window) the
+    rank comes from the two-pass ordered plan and ``n`` from an aggregate with
+    a partial step joined back, so a key-window holding a large share of all
+    rows is spread over its buckets.  Without it, one window per key-window.
+    """
     part = [*by, window_col]
-    w = Window.partitionBy(*part).orderBy(*order_by)
-    return df.withColumn("r", F.row_number().over(w)).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy(*part))
+    if bucket is None:
+        w = Window.partitionBy(*part).orderBy(*order_by)
+        return df.withColumn("r", F.row_number().over(w)).withColumn(
+            "n", F.count(F.lit(1)).over(Window.partitionBy(*part))
+        )
+    ranked = order.with_index(df, by=part, order_by=order_by, bucket=bucket, name="r").withColumn(
+        "r", F.col("r") + 1
     )
+    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
+    return ranked.join(sizes, part)
 
 
 def quota_keep(policy: str, c: int) -> Column:
@@ -57,10 +69,17 @@ def quota_keep(policy: str, c: int) -> Column:
 
 
 def apply_quota(
-    df: DataFrame, policy: str, c: int, *, by: Sequence[str], window_col: str, order_by: Sequence[str]
+    df: DataFrame,
+    policy: str,
+    c: int,
+    *,
+    by: Sequence[str],
+    window_col: str,
+    order_by: Sequence[str],
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Rows kept when each key and window is capped at ``c`` rows under ``policy``."""
-    ranked = rank_in_window(df, by, window_col, order_by)
+    ranked = rank_in_window(df, by, window_col, order_by, bucket)
     return ranked.where(quota_keep(policy, c)).drop("n")
 
 

@@ -438,7 +438,9 @@ def client_request_quota(spark: SparkSession, folder: str, c: int = 5) -> DataFr
     """Admit at most ``c`` requests per client per UTC minute, dropping arrivals once full."""
     r = requests(spark, folder, where=F.col("client_ip").isNotNull()).select("request_id", "client_ip", "ts")
     r = r.withColumn("window_start", rate.window_start("ts"))
-    ranked = rate.rank_in_window(r, ["client_ip"], "window_start", ["ts", "request_id"])
+    ranked = rate.rank_in_window(
+        r, ["client_ip"], "window_start", ["ts", "request_id"], bucket=F.date_trunc("second", "ts")
+    )
     return ranked.select(
         "request_id",
         "client_ip",

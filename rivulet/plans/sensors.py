@@ -566,7 +566,9 @@ def sensor_staleness(spark: SparkSession, folder: str) -> DataFrame:
 def _quota(spark: SparkSession, folder: str, policy: str, c: int) -> DataFrame:
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
     r = r.withColumn("window_start", rate.window_start("ts"))
-    kept = rate.apply_quota(r, policy, c, by=BY_SENSOR, window_col="window_start", order_by=READING_ORDER)
+    kept = rate.apply_quota(
+        r, policy, c, by=BY_SENSOR, window_col="window_start", order_by=READING_ORDER, bucket=reading_bucket()
+    )
     return kept.select("sensor_key", "window_start", "seq", F.col("r").cast("int"), "value")
 
 
