@@ -237,3 +237,17 @@ def collect_bounded(
     return df.groupBy(*group_cols).agg(
         F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["_item"]).alias(name)
     )
+
+
+def check_group_size(df: DataFrame, group: Sequence[str], size: Column, limit: int, what: str) -> None:
+    """Fail before gathering when a group's total ``size`` exceeds ``limit``.
+
+    Sizes are totalled with a partial aggregate; only the first offending
+    group reaches the driver, named in the error.  Nothing is ever cut.
+    """
+    group = _cols(group)
+    totals = df.groupBy(*group).agg(F.sum(size).alias("_size"))
+    over = totals.where(F.col("_size") > limit).limit(1).collect()
+    if over:
+        name = ", ".join(f"{g}={over[0][g]}" for g in group)
+        raise ValueError(f"{what} of {name} is {over[0]['_size']}, over the limit of {limit}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import lines
+from rivulet.operators import lines, order
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records
 
@@ -21,6 +21,8 @@ MAX_LINE_BYTES = 256
 INTEGER_FIELD = "^-?[0-9]{1,18}\\z"
 # Part name whose content is a stored file rather than a text field.
 FILE_FIELD = "file"
+# Largest total of an upload's text fields, which become one map in one row.
+MAX_FORM_BYTES = 64 << 20
 
 
 def parts(spark: SparkSession, folder: str, where=None) -> DataFrame:
@@ -100,6 +102,7 @@ def upload_forms(spark: SparkSession, folder: str, files_path: str | None = None
         "error"
     ).parquet(files_path or new_folder(spark, "upload-files"))
 
+    order.check_group_size(p.where(~is_file), ["upload_id"], F.octet_length("content"), MAX_FORM_BYTES, "form text")
     latest = (
         p.where(~is_file)
         .groupBy("upload_id", "name")

@@ -47,3 +47,12 @@ def test_stream_quota_ranks_equal_batch_rule(spark):
                 got.setdefault((row["n"], c), []).append(row["r"])
         for n, c in cases:
             assert sorted(got.get((n, c), [])) == keep_ranks(policy, c, n), (policy, n, c)
+
+
+def test_group_size_check_names_the_group(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a", 5), ("a", 7), ("b", 1)], "k string, n long")
+    order.check_group_size(df, ["k"], F.col("n"), 12, "total")
+    with pytest.raises(ValueError, match="k=a"):
+        order.check_group_size(df, ["k"], F.col("n"), 11, "total")
