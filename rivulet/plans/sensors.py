@@ -139,8 +139,10 @@ def readings_run_metrics(spark: SparkSession, folder: str, out_path: str | None
     """Write the distinct readings and gather side counts in that same pass.
 
     Repeats are folded by one aggregate that also counts copies; an
-    ``Observation`` on its output collects the metrics while the write runs,
-    so the input is read once.  Returns the one metrics row.
+    ``Observation`` on its output collects the counts while the write runs,
+    so the input is read once.  Distinct sensors are counted afterwards from
+    the written table's key column, with a partial aggregate, so no set of
+    keys is ever gathered.  Returns the one metrics row.
     """
     from pyspark.sql import Observation
 
@@ -156,15 +158,15 @@ def readings_run_metrics(spark: SparkSession, folder: str, out_path: str | None
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("status") == "error").alias("errors"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.size(F.collect_set("sensor_key")).cast("long").alias("sensors"),
         F.max("ts").alias("max_ts"),
     )
     target = out_path or new_folder(spark, "readings-distinct")
     observed.select("sensor_key", "seq", *rest).write.mode("error").parquet(target)
     m = obs.get
+    sensors = spark.read.parquet(target).select(F.count_distinct("sensor_key")).first()[0]
     schema = "rows bigint, readings bigint, errors bigint, null_values bigint, sensors bigint, max_ts timestamp"
     return spark.createDataFrame(
-        [(m["rows"], m["readings"], m["errors"], m["null_values"], m["sensors"], m["max_ts"])], schema
+        [(m["rows"], m["readings"], m["errors"], m["null_values"], sensors, m["max_ts"])], schema
     )
 
 
