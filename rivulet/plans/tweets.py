@@ -14,6 +14,7 @@ from rivulet.functions.text import hashtags, space_tokens
 from rivulet.operators import order, rate
 from rivulet.operators.enrich import enrich
 from rivulet.operators.sinks import deliver_once, materialize
+from rivulet.session import new_folder
 from rivulet.sources.tables import read_records, read_table
 
 # Ordering within an author, or across all posts: creation time, then id.
@@ -30,9 +31,9 @@ def post_bucket():
     return F.date_trunc("minute", F.col("created_at"))
 
 
-def posts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct post."""
-    return read_records(spark, folder, "tweets")
+def posts(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """One row per distinct post; ``where`` is applied before repeats are dropped."""
+    return read_records(spark, folder, "tweets", where)
 
 
 def post_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,9 +349,7 @@ def export_post_lines(spark: SparkSession, folder: str, out_path: str | None = N
     files in name order gives the lines in order.  Posts with a null body are
     skipped.  Returns the written rows.
     """
-    from rivulet.session import new_folder
-
-    p = posts(spark, folder).where(F.col("body").isNotNull()).select("tweet_id", "created_at", "body")
+    p = posts(spark, folder, where=F.col("body").isNotNull()).select("tweet_id", "created_at", "body")
     numbered = order.with_index(p, order_by=POST_ORDER, bucket=post_bucket(), name="line_no")
     rows = materialize(
         numbered.select("line_no", "tweet_id", F.col("body").alias("line")), spark, "post-lines-rows"
@@ -362,7 +361,6 @@ def export_post_lines(spark: SparkSession, folder: str, out_path: str | None = N
     return rows
 
 
-
 # ---------------------------------------------------------------- activity sessions
 
 # Silence that ends an author's posting session.
