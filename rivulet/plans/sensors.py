@@ -9,7 +9,7 @@ jobs group by sensor and minute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,8 +144,6 @@ def readings_run_metrics(spark: SparkSession, folder: str, out_path: str | None
     the written table's key column, with a partial aggregate, so no set of
     keys is ever gathered.  Returns the one metrics row.
     """
-    from pyspark.sql import Observation
-
     raw = read_table(spark, folder, "sensor_readings")
     rest = [c for c in raw.columns if c not in ("sensor_key", "seq")]
     folded = raw.groupBy("sensor_key", "seq").agg(

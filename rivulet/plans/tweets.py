@@ -7,7 +7,7 @@ body split on the single space character that start with '#', as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import hashtags, space_tokens
@@ -328,8 +328,6 @@ def email_lookup_resume(spark: SparkSession, folder: str) -> DataFrame:
     same pass and exposed as ``result.skipped`` (an ``Observation`` with key
     ``skipped``, read after an action).
     """
-    from pyspark.sql import Observation
-
     current = current_authors(read_table(spark, folder, "author_directory")).select(
         "author_id", "email", F.lit(True).alias("_found")
     )
