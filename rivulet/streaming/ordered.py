@@ -124,3 +124,41 @@ def stream_quota(readings: DataFrame, policy: str, c: int, lateness: str = "10 m
         by=["sensor_key"], order_by=["ts", "seq"], event_time="ts", lateness=lateness,
     )
     return kept.withColumn("value", F.col("value").cast("double"))
+
+
+TAKE_WHILE_SCHEMA = T.StructType(
+    [
+        T.StructField("sensor_key", T.StringType()),
+        T.StructField("pos", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+class TakeWhileOk:
+    """Readings before a sensor's first reading whose status is not 'ok'; nothing after it."""
+
+    def start(self, key: tuple) -> dict:
+        return {"key": key[0], "pos": 0, "stopped": False}
+
+    def step(self, s: dict, row: dict) -> tuple[dict, list[tuple]]:
+        if s["stopped"] or row["status"] != "ok":
+            s["stopped"] = True
+            return s, []
+        out = [(s["key"], s["pos"], int(row["seq"]), row["value"])]
+        s["pos"] += 1
+        return s, out
+
+    def finish(self, s: dict) -> list[tuple]:
+        return []
+
+
+def stream_take_while_ok(readings: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """Each sensor's readings, with positions, until its first reading that is not 'ok'."""
+    rows = readings.select("sensor_key", "seq", "ts", "status", F.col("value").cast("string").alias("value"))
+    kept = process_by_key_stream(
+        rows, TakeWhileOk(), TAKE_WHILE_SCHEMA,
+        by=["sensor_key"], order_by=["ts", "seq"], event_time="ts", lateness=lateness,
+    )
+    return kept.withColumn("value", F.col("value").cast("double"))

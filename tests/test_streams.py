@@ -93,3 +93,14 @@ def test_stream_quotas_equal_batch(spark, small):
         got = _run_stream(spark, stream_quota(stream, policy, 3, lateness="30 days"))
         want = rows_of(getattr(sensors, f"quota_{policy}")(spark, small))
         assert sorted(got, key=repr) == sorted(want, key=repr), policy
+
+
+def test_stream_take_while_equals_batch(spark, small):
+    from rivulet.plans.sensors import sensor_take_while_ok
+    from rivulet.streaming.ordered import stream_take_while_ok
+
+    landing, schema = _land_readings(spark, small)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing + "/*")
+    got = _run_stream(spark, stream_take_while_ok(stream, lateness="30 days"))
+    want = rows_of(sensor_take_while_ok(spark, small))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
