@@ -120,14 +120,22 @@ def test_hour_series_fails_over_the_bound(spark, small):
         sensors.sensor_hour_series(spark, small, limit=1)
 
 
-def test_window_sample_keeps_firsts(spark, medium):
+def test_window_sample_keeps_firsts_and_about_one_percent(spark, medium):
     out = rows_of(sensors.sensor_window_sample(spark, medium))
-    assert len(out) == len(set(out))
-    firsts = fetch(
-        medium,
-        "SELECT count(*) FROM (SELECT DISTINCT sensor_key, date_trunc('minute', ts) FROM sensor_readings)",
-    )[0][0]
+    assert len(out) == len({(r[0], r[1]) for r in out})
+    firsts = {
+        (k, s)
+        for k, s in fetch(
+            medium,
+            "SELECT sensor_key, arg_min(seq, (ts, seq)) FROM (SELECT DISTINCT sensor_key, seq, ts FROM sensor_readings) "
+            "GROUP BY sensor_key, date_trunc('minute', ts)",
+        )
+    }
+    kept_first = {(r[0], r[1]) for r in out if r[4]}
+    assert kept_first == firsts
     total = fetch(medium, "SELECT count(*) FROM (SELECT DISTINCT sensor_key, seq FROM sensor_readings)")[0][0]
-    assert firsts <= len(out) <= firsts + 0.03 * (total - firsts) + 10
+    m = total - len(firsts)
+    others = sum(1 for r in out if not r[4])
+    assert abs(others - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 10
     again = rows_of(sensors.sensor_window_sample(spark, medium))
     assert sorted(again, key=repr) == sorted(out, key=repr)
