@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import combine, order
+from rivulet.operators import combine, order, rate
 from rivulet.operators.sinks import key_hash_shard
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records, read_table
@@ -20,7 +20,7 @@ LANES = ("priority", "normal")
 
 def minute_bucket() -> Column:
     """Jobs of one submission minute form one bucket of the two-pass ordered plans."""
-    return F.date_trunc("minute", F.col("submitted_at"))
+    return rate.window_start("submitted_at")
 
 
 def jobs(spark: SparkSession, folder: str) -> DataFrame:

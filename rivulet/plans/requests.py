@@ -174,7 +174,7 @@ def request_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     labelled = with_status(requests(spark, folder))
     return labelled.groupBy(
-        F.date_trunc("hour", "ts").alias("hour"),
+        rate.window_start("ts", "hour").alias("hour"),
         F.coalesce(F.col("route"), F.lit("(none)")).alias("route"),
         "status",
     ).agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("client_ip").alias("clients"))
@@ -439,7 +439,7 @@ def client_request_quota(spark: SparkSession, folder: str, c: int = 5) -> DataFr
     r = requests(spark, folder, where=F.col("client_ip").isNotNull()).select("request_id", "client_ip", "ts")
     r = r.withColumn("window_start", rate.window_start("ts"))
     ranked = rate.rank_in_window(
-        r, ["client_ip"], "window_start", ["ts", "request_id"], bucket=F.date_trunc("second", "ts")
+        r, ["client_ip"], "window_start", ["ts", "request_id"], bucket=rate.window_start("ts", "second")
     )
     return ranked.select(
         "request_id",

@@ -30,7 +30,7 @@ def reading_bucket():
     totals grows with the time span (one row per sensor-second at most), not
     with the number of readings.
     """
-    return F.date_trunc("second", F.col("ts"))
+    return rate.window_start("ts", "second")
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def post_bucket():
     is spread over its minutes; the table of bucket totals has at most one
     row per author-minute.
     """
-    return F.date_trunc("minute", F.col("created_at"))
+    return rate.window_start("created_at")
 
 
 def posts(spark: SparkSession, folder: str, where=None) -> DataFrame:
@@ -115,7 +115,7 @@ FROM t WHERE starts_with(tag, '#') GROUP BY day, tag
 
 def hashtag_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Posts and authors per hashtag per UTC day of creation (late rows count on their day)."""
-    t = post_tags(spark, folder).withColumn("day", F.to_date("created_at"))
+    t = post_tags(spark, folder).withColumn("day", rate.utc_date("created_at"))
     return t.groupBy("day", "tag").agg(
         F.count(F.lit(1)).alias("posts"), F.countDistinct("author_id").alias("authors")
     )

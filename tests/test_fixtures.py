@@ -140,3 +140,14 @@ def test_joined_text_and_bytes(spark):
     row = frames.join_bytes(df, by="k", order_by="s", value="b").collect()[0]
     assert bytes(row["bytes"]) == b"123"
     assert struct.unpack("<i", bytes.fromhex("05000000"))[0] == 5
+
+
+def test_windows_do_not_follow_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 23, 50, 30),)], "ts timestamp")
+    utc = df.select(F.unix_micros(rate.window_start("ts", "hour")), rate.utc_date("ts")).collect()[0]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = df.select(F.unix_micros(rate.window_start("ts", "hour")), rate.utc_date("ts")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(utc) == tuple(shifted)
