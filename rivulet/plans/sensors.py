@@ -3,7 +3,7 @@
 A reading is one distinct ``(sensor_key, seq)``; repeats are exact copies.
 Per-sensor order is ``(ts, seq)``.  One sensor may carry a large share of all
 readings, so order-sensitive jobs use the two-pass plans of
-:mod:`rivulet.operators.order` with one bucket per sensor-second, and window
+:mod:`rivulet.operators.order` with one bucket per sensor-hour (or finer for dense sensors), and window
 jobs group by sensor and minute.
 """
 
@@ -22,15 +22,17 @@ READING_ORDER = ["ts", "seq"]
 BY_SENSOR = ["sensor_key"]
 
 
-def reading_bucket():
-    """Readings of one sensor-second form one bucket of the two-pass ordered plans.
+def reading_bucket(spark: SparkSession, folder: str):
+    """Buckets of the two-pass ordered plans: sensor-hours, -minutes or -seconds.
 
-    A bucket is what one task holds in a window, so it is kept small even for
-    a sensor that carries a large share of all readings; the table of bucket
-    totals grows with the time span (one row per sensor-second at most), not
-    with the number of readings.
+    A bucket is what one task holds in a window, so the unit is the coarsest
+    whose fullest sensor-bucket stays under a million readings (counted on
+    the raw table, one aggregate): ordinary data gets hours and a small table
+    of bucket totals; a sensor dense in time gets minutes or seconds.  The
+    table of bucket totals grows with the time span, not with the readings.
     """
-    return rate.window_start("ts", "second")
+    unit = order.coarsest_unit(read_table(spark, folder, "sensor_readings"), BY_SENSOR, "ts")
+    return rate.window_start("ts", unit)
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,13 +187,9 @@ def sensor_first_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- positional jobs
 
-def _indexed(r: DataFrame, name: str = "idx") -> DataFrame:
-    return order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket(), name=name)
-
-
 def _one_sensor(spark: SparkSession, folder: str, key: str) -> DataFrame:
     r = readings(spark, folder).where(F.col("sensor_key") == key).select("seq", "ts", "value")
-    return order.with_index(r, order_by=READING_ORDER, bucket=reading_bucket(), name="idx")
+    return order.with_index(r, order_by=READING_ORDER, bucket=reading_bucket(spark, folder), name="idx")
 
 
 SENSOR_PAIRS_ZIP_SQL = """
@@ -273,7 +271,7 @@ def sensor_running_sum(spark: SparkSession, folder: str, seed: float = 0.0) -> D
         {"step": ("sum", F.lit(1).cast("long")), "_s": ("sum", add)},
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(),
+        bucket=reading_bucket(spark, folder),
     )
     steps = summed.select("sensor_key", "step", "seq", (F.lit(float(seed)) + F.col("_s")).alias("running_sum"))
     return steps.unionByName(_seed_rows(r, seed))
@@ -291,20 +289,21 @@ def sensor_scan_restart(spark: SparkSession, folder: str, seed: float = 0.0) ->
     bad = (F.col("status") == "error") | ~not_nan("value")
     bad = F.coalesce(bad, F.lit(False))
     r = r.withColumn("_bad", bad)
+    bucket = reading_bucket(spark, folder)
     add = F.when(F.col("_bad"), F.lit(0.0)).otherwise(F.col("value"))
     first = order.running(
         r,
         {"step": ("sum", F.lit(1).cast("long")), "_s": ("sum", add)},
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(),
+        bucket=bucket,
     )
     # The second pass reads the first twice (rows and bucket totals); a written
     # copy is read instead of recomputing the first pass for each.
     first = materialize(first, spark, "scan-restart-sums")
     mark = F.when(F.col("_bad"), F.struct("ts", "seq", F.col("_s").alias("s")))
     second = order.running(
-        first, {"_reset": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket()
+        first, {"_reset": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket
     )
     value = F.lit(float(seed)) + F.col("_s") - F.coalesce(F.col("_reset.s"), F.lit(0.0))
     steps = second.select("sensor_key", "step", "seq", value.alias("running_sum"))
@@ -320,7 +319,7 @@ def sensor_chunks(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
         {"seqs": F.col("seq"), "values": F.col("value")},
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(),
+        bucket=reading_bucket(spark, folder),
     )
     return out.select("sensor_key", "chunk_no", F.col("size").cast("int"), "seqs", "values")
 
@@ -342,7 +341,7 @@ def sensor_take_while_ok(spark: SparkSession, folder: str) -> DataFrame:
         F.col("status") == "ok",
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(),
+        bucket=reading_bucket(spark, folder),
         position="pos",
     )
     return kept.select("sensor_key", "pos", "seq", "value")
@@ -358,7 +357,8 @@ SELECT sensor_key, pos, seq, ts, value FROM (
 def sensor_skip_warmup(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Readings at position ``n`` or later of each sensor."""
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
-    out = order.drop_first(r, n, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket(), name="pos")
+    bucket = reading_bucket(spark, folder)
+    out = order.drop_first(r, n, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket, name="pos")
     return out.select("sensor_key", "pos", "seq", "ts", "value")
 
 
@@ -383,7 +383,8 @@ def recover_reading_values(spark: SparkSession, folder: str) -> DataFrame:
     good = F.coalesce((F.col("status") == "ok") & not_nan("value"), F.lit(False))
     r = r.withColumn("_good", good)
     mark = F.when(F.col("_good"), F.struct("ts", "seq", "value"))
-    latest = order.running(r, {"_last": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket())
+    bucket = reading_bucket(spark, folder)
+    latest = order.running(r, {"_last": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket)
     used = F.when(F.col("_good"), F.col("value")).otherwise(F.col("_last.value"))
     return latest.select("sensor_key", "seq", "value", used.alias("value_used"), (~F.col("_good")).alias("recovered"))
 
@@ -567,7 +568,13 @@ def _quota(spark: SparkSession, folder: str, policy: str, c: int) -> DataFrame:
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
     r = r.withColumn("window_start", rate.window_start("ts"))
     kept = rate.apply_quota(
-        r, policy, c, by=BY_SENSOR, window_col="window_start", order_by=READING_ORDER, bucket=reading_bucket()
+        r,
+        policy,
+        c,
+        by=BY_SENSOR,
+        window_col="window_start",
+        order_by=READING_ORDER,
+        bucket=reading_bucket(spark, folder),
     )
     return kept.select("sensor_key", "window_start", "seq", F.col("r").cast("int"), "value")
 
@@ -692,14 +699,15 @@ def sensor_status_runs(spark: SparkSession, folder: str) -> DataFrame:
     over many tasks.
     """
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
-    indexed = order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket(), name="pos")
+    bucket = reading_bucket(spark, folder)
+    indexed = order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket, name="pos")
     indexed = materialize(indexed, spark, "status-positions")
     prev = indexed.select("sensor_key", (F.col("pos") + 1).alias("pos"), F.col("status").alias("_prev"))
     marked = indexed.join(prev, ["sensor_key", "pos"], "left").withColumn(
         "_starts", ((F.col("pos") == 0) | ~F.col("status").eqNullSafe(F.col("_prev"))).cast("long")
     )
     numbered = order.running(
-        marked, {"_run": ("sum", F.col("_starts"))}, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket()
+        marked, {"_run": ("sum", F.col("_starts"))}, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket
     )
     runs = numbered.groupBy("sensor_key", (F.col("_run") - 1).alias("run_no")).agg(
         F.any_value("status").alias("status"),
