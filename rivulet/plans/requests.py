@@ -458,3 +458,36 @@ def fetch_requests(spark: SparkSession, folder: str, fetcher=fetch.http_get, **o
     """
     r = requests(spark, folder).select("request_id", "url")
     return fetch.fetch_urls(r, fetcher=fetcher, **options)
+
+
+def route_rejection_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour and route: requests, rejected ones (404, 405, 500), their share, and the client
+    with the most rejections (ties to the smallest address; null when nothing was rejected).
+
+    Route is the first route matching the path whatever the method, so wrong
+    methods count against the route they aimed at; '(none)' when no route's
+    path matches.  Every step is an aggregate with a partial step.
+    """
+    labelled = with_status(requests(spark, folder))
+    aimed = F.coalesce(
+        F.col("route"),
+        *[F.when(F.col("path").rlike(pattern), F.lit(name)) for name, _, pattern, _ in ROUTES],
+        F.lit("(none)"),
+    )
+    rows = labelled.select(
+        rate.window_start("ts", "hour").alias("hour"),
+        aimed.alias("route"),
+        "client_ip",
+        (F.col("status") != 200).alias("rejected"),
+    )
+    per_client = rows.groupBy("hour", "route", "client_ip").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("rejected").alias("_rej")
+    )
+    # Most rejections first, then the smallest address (null sorts first).
+    top = F.min_by(F.col("client_ip"), F.when(F.col("_rej") > 0, F.struct(-F.col("_rej"), F.col("client_ip"))))
+    return per_client.groupBy("hour", "route").agg(
+        F.sum("_n").alias("requests"),
+        F.sum("_rej").alias("rejected"),
+        (F.sum("_rej") / F.sum("_n")).alias("share"),
+        top.alias("top_rejected_client"),
+    )

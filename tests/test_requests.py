@@ -316,3 +316,33 @@ def test_fetch_requests_retries_and_reports(spark, small):
         else:
             assert r["error"] is None and r["status"] == 200 and r["length"] == len(r["url"])
             assert 1 <= r["attempts"] <= 6
+
+
+def test_route_rejection_share_by_hand(spark, small):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    extra = dict(
+        ((rid), (ts, ip))
+        for rid, ts, ip in con.execute(
+            f"SELECT DISTINCT request_id, ts, client_ip FROM read_parquet('{small}/request_log.parquet')"
+        ).fetchall()
+    )
+    groups = {}
+    for r in distinct_requests(small):
+        path = path_of(r["url"])
+        route = next((n for n, v, p in ROUTES if v == r["method"] and re.fullmatch(p, path)), None)
+        route = route or next((n for n, _, p in ROUTES if re.fullmatch(p, path)), "(none)")
+        ts, ip = extra[r["request_id"]]
+        hour = ts.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        rejected = status_model(r)[1] != 200
+        g = groups.setdefault((hour, route), {"n": 0, "rej": 0, "by": {}})
+        g["n"] += 1
+        g["rej"] += rejected
+        g["by"][ip] = g["by"].get(ip, 0) + rejected
+    want = []
+    for (hour, route), g in groups.items():
+        ranked = sorted((-n, ip is not None, ip or "") for ip, n in g["by"].items() if n > 0)
+        top = None if not ranked else (ranked[0][2] if ranked[0][1] else None)
+        want.append((hour, route, g["n"], g["rej"], ("f", round(g["rej"] / g["n"], 6)), top))
+    got = rows_of(rq.route_rejection_share(spark, small))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
