@@ -118,6 +118,12 @@ def encode_column(text: Column, path: str) -> Column:
     return encode(text)
 
 
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``source``, ``tokens`` and ``n_tokens`` of every row, for training."""
+    encoded = docs.select("doc_id", "source", encode_column(F.col("text"), path).alias("tokens"))
+    return encoded.withColumn("n_tokens", F.size("tokens"))
+
+
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Encode every ``text`` and decode it again; returns ``doc_id`` and what identifies ids and text.
 
