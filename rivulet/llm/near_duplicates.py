@@ -61,8 +61,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     near = components(spark, _candidates(spark, signatures))
     sizes = near.groupBy("component").agg(F.count("*").alias("n"))
     members = near.join(sizes, "component").select(F.col("component").alias("grp"), F.col("node").alias("doc_id"), "n")
+    # The candidates may be any share of the documents, so the texts always meet them by a shuffle.
     sets = (
-        docs.join(members, "doc_id")
+        docs.join(members.hint("merge"), "doc_id")
         .dropDuplicates(["doc_id"])
         .select("grp", F.col("doc_id").alias("id"), "n", F.col("text").alias("data"))
     )
@@ -85,7 +86,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80
     repeat a doc_id, one stays.
     """
     gone = near_duplicates(spark, docs, percent).where("not kept").select("doc_id")
-    named = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null").join(gone.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))
 
 
