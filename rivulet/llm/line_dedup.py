@@ -60,7 +60,7 @@ def _similar_pairs(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Da
     pairs = materialize(left.join(right, "key").where(near).select("a", "b").distinct(), spark, "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = materialize(
-        _lines(docs).select("line", "norm").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("norm").alias("norm")),
+        _lines(docs).select("line", "norm").join(wanted.hint("merge"), "line", "left_semi").groupBy("line").agg(F.min("norm").alias("norm")),
         spark, "line-texts",
     )
     both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
@@ -105,7 +105,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ``n_chars`` follows the new text.  Rows that repeat a doc_id keep the same lines.
     """
     removed = removed_lines(spark, docs).select(F.struct(F.col("doc_id").alias("id"), "removed").alias("_lines"))
-    rows = docs.select(F.struct(*docs.columns).alias("_row")).join(removed, F.col("_row.doc_id") == F.col("_lines.id"), "left")
+    rows = docs.select(F.struct(*docs.columns).alias("_row")).join(removed.hint("merge"), F.col("_row.doc_id") == F.col("_lines.id"), "left")
     # The pieces between removed lines are cut out as slices, so the time is in proportion to the text.
     lines = rows.withColumn("_all", F.split("_row.text", "\n"))
     starts = F.concat(F.array(F.lit(-1)), "_lines.removed")
