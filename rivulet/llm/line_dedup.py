@@ -15,7 +15,7 @@ from rivulet.sources.tables import table_path
 DISTANCE = 3  # bits in which the SimHashes of two similar lines may differ
 # The 64 bits in DISTANCE + 2 blocks: two similar lines agree on at least two whole blocks.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, bits
-SIMILAR = 0.9  # edit similarity: 1 - edits / length of the longer line
+SIMILAR = 0.9  # edit similarity: 1 - edited words / words of the longer line
 
 _LANE = 0x0001000100010001  # the lowest bit of each of four 16-bit counters
 
@@ -46,6 +46,12 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return counted.select("doc_id", "pos", "line", _simhash([F.col(f"lane{k}") for k in range(16)], F.col("n")).alias("simhash"))
 
 
+def _word_signs(norm: str) -> Column:
+    """The line with one character for each word, so that edits are counted in words."""
+    signs = F.transform(F.split(norm, " "), lambda word: F.hex(F.pmod(F.hash(word), F.lit(20_000)) + 0x4E00))
+    return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
+
+
 def _similar_pairs(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between different lines whose SimHashes are close and whose texts are alike."""
     def block(at: int, size: int) -> Column:
@@ -60,20 +66,20 @@ def _similar_pairs(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Da
     pairs = materialize(left.join(right, "key").where(near).select("a", "b").distinct(), spark, "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = materialize(
-        _lines(docs).select("line", "norm").join(wanted.hint("merge"), "line", "left_semi").groupBy("line").agg(F.min("norm").alias("norm")),
+        _lines(docs).select("line", _word_signs("norm").alias("signs")).join(wanted.hint("merge"), "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs")),
         spark, "line-texts",
     )
     both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
     edits = F.floor(F.greatest(F.length("s"), F.length("t")) * (1 - SIMILAR)).cast("int")
-    return both.where(F.expr("levenshtein(s, t)") <= edits).select("a", "b")
+    return both.withColumn("edits", edits).where("levenshtein(s, t, edits) >= 0").select("a", "b")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every line with a word: ``doc_id``, ``pos`` (from 0) and ``kept``.
 
     Lines are alike if their letters and digits are the same, or if their
-    SimHashes differ in three bits at most and one edit in ten characters or
-    fewer leads from one to the other.  Of each group connected that way, the
+    SimHashes differ in three bits at most and one edited word in ten or fewer
+    leads from one to the other.  Of each group connected that way, the
     occurrence with the smallest doc_id and position is kept.  Lines without a
     letter or digit take no part.  Equal lines go on as one before any two
     are compared.
