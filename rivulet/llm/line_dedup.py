@@ -60,10 +60,14 @@ def _similar_pairs(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Da
     keys = F.array(*[
         F.xxhash64(F.lit(no), block(*one), block(*two)) for no, (one, two) in enumerate(combinations(BLOCKS, 2))
     ])
-    left = lines.select(F.explode(keys).alias("key"), F.col("line").alias("a"), F.col("simhash").alias("x"))
+    # Lines with the same SimHash meet the others as one, through the smallest of them.
+    same = lines.groupBy("simhash").agg(F.min("line").alias("line"), F.max("line").alias("last"))
+    members = lines.join(same.where("line != last").select("simhash", F.col("line").alias("a")), "simhash").where("a != line")
+    left = same.select(F.explode(keys).alias("key"), F.col("line").alias("a"), F.col("simhash").alias("x"))
     right = left.toDF("key", "b", "y")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= DISTANCE)
-    pairs = materialize(left.join(right, "key").where(near).select("a", "b").distinct(), spark, "line-pairs")
+    close = left.join(right, "key").where(near).select("a", "b").distinct()
+    pairs = materialize(close.union(members.select("a", F.col("line").alias("b"))), spark, "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = materialize(
         _lines(docs).select("line", _word_signs("norm").alias("signs")).join(wanted.hint("merge"), "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs")),
