@@ -102,6 +102,11 @@ def _encoder(path: str) -> TreeEncoder:
     return TreeEncoder(path)
 
 
+def _small(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The same texts, fewer at a time, since ids take more room than text."""
+    return (texts[lo : lo + rows] for texts in batches for lo in range(0, len(texts), rows))
+
+
 def encode_column(text: Column, path: str) -> Column:
     """The token ids of a text column; null counts as empty.
 
@@ -112,7 +117,7 @@ def encode_column(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(path)
         with ThreadPoolExecutor() as pool:
-            for texts in batches:
+            for texts in _small(batches):
                 yield pd.Series([encoder.encode(t or "", pool).astype(np.int32) for t in texts])
 
     return encode(text)
@@ -137,7 +142,7 @@ def round_trip(docs: DataFrame, path: str) -> DataFrame:
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(path)
         with ThreadPoolExecutor() as pool:
-            for texts in batches:
+            for texts in _small(batches):
                 rows = []
                 for text in texts:
                     ids = encoder.encode(text or "", pool)
