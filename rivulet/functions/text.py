@@ -14,14 +14,14 @@ def space_tokens(body) -> Column:
     """Tokens of ``body`` split on the single space character.
 
     Empty tokens at the end are dropped (inner ones, from double spaces, stay);
-    an empty body gives one empty token and a null body null.  Tabs and
+    an empty body gives one empty token, a body of spaces none, and a null body null.  Tabs and
     newlines are part of tokens.
     """
     body = _col(body)
-    # ' +\z' removes the trailing spaces that would make trailing empty tokens;
-    # a body of spaces only becomes '' and gives [''].
+    # ' +\z' removes the trailing spaces that would make trailing empty tokens.
     trimmed = F.regexp_replace(body, " +\\z", "")
-    return F.split(trimmed, " ", -1)
+    none = F.array().cast("array<string>")
+    return F.when((trimmed == "") & (body != ""), none).otherwise(F.split(trimmed, " ", -1))
 
 
 def hashtags(body) -> Column:

@@ -184,24 +184,14 @@ def add_length_header(payload: Column) -> Column:
     return F.concat(le32(F.octet_length(payload)), payload)
 
 
-# Largest value one key's joined bytes may reach; a binary value must fit in one row.
-MAX_JOINED_BYTES = 256 << 20
-
-
 def join_bytes(
-    df: DataFrame, *, by: str, order_by: str, value: str, name: str = "bytes", max_bytes: int = MAX_JOINED_BYTES
+    df: DataFrame, *, by: str, order_by: str, value: str, name: str = "bytes"
 ) -> DataFrame:
     """Concatenate each key's binary values in ``order_by`` order into one value.
 
     Keyed ``listagg`` of binary: one pass, one value per key; empty values add
-    nothing.  Also returns ``parts``, the number of rows joined.  Sizes are
-    totalled first with a partial aggregate; a key over ``max_bytes`` fails the
-    run, naming the key, before anything is gathered.  A value is never cut.
+    nothing.  Also returns ``parts``, the number of rows joined.
     """
-    sizes = df.groupBy(by).agg(F.sum(F.octet_length(value)).alias("_size"))
-    over = sizes.where(F.col("_size") > max_bytes).limit(1).collect()
-    if over:
-        raise ValueError(f"{by}={over[0][by]} joins {over[0]['_size']} bytes, over the limit of {max_bytes}")
     return df.groupBy(by).agg(
         F.count(F.lit(1)).alias("parts"),
         F.coalesce(

@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.timegrid import window_start
 
 _BUCKET = "_bucket"
 
@@ -239,41 +238,3 @@ def collect_bounded(
     return df.groupBy(*group_cols).agg(
         F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["_item"]).alias(name)
     )
-
-
-def check_group_size(df: DataFrame, group: Sequence[str], size: Column, limit: int, what: str) -> None:
-    """Fail before gathering when a group's total ``size`` exceeds ``limit``.
-
-    Sizes are totalled with a partial aggregate; only the first offending
-    group reaches the driver, named in the error.  Nothing is ever cut.
-    """
-    group = _cols(group)
-    totals = df.groupBy(*group).agg(F.sum(size).alias("_size"))
-    over = totals.where(F.col("_size") > limit).limit(1).collect()
-    if over:
-        name = ", ".join(f"{g}={over[0][g]}" for g in group)
-        raise ValueError(f"{what} of {name} is {over[0]['_size']}, over the limit of {limit}")
-
-
-# Rows of one key that one window task may hold; finer buckets are chosen above it.
-BUCKET_ROWS = 1_000_000
-
-
-def coarsest_unit(df: DataFrame, by: Sequence[str], ts_col: str, max_rows: int = BUCKET_ROWS) -> str:
-    """The coarsest of hour, minute and second whose fullest ``(key, bucket)`` holds at most ``max_rows`` rows.
-
-    One aggregate with a partial step per tried unit; only its maximum
-    reaches the driver.  Coarse buckets keep the table of bucket totals
-    small on ordinary data; a key that is dense in time gets fine ones, so no
-    window task holds more than about ``max_rows`` rows of it.
-    """
-    for unit in ("hour", "minute"):
-        fullest = (
-            df.groupBy(*_cols(by), window_start(ts_col, unit).alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.max("_n"))
-            .first()[0]
-        )
-        if fullest is None or fullest <= max_rows:
-            return unit
-    return "second"

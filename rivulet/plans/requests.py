@@ -277,6 +277,10 @@ def query_param_results(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("_text").isNotNull() | F.col("_a_raw").isNotNull()).drop("_text", "_a_raw")
 
 
+# A decimal number, white space around it allowed; casts also take type suffixes and names such as NaN.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def coerce_flag_params(spark: SparkSession, folder: str) -> DataFrame:
     """``flag`` and ``n`` parameters coerced to typed values; the first parser that succeeds wins."""
     r = requests(spark, folder)
@@ -284,7 +288,7 @@ def coerce_flag_params(spark: SparkSession, folder: str) -> DataFrame:
     word = F.lower(flag)
     as_bool = F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
     n_int = http.parse_int(n)
-    n_double = F.when(n_int.isNull(), n.try_cast("double"))
+    n_double = F.when(n_int.isNull() & n.rlike(DECIMAL), n.try_cast("double"))
     out = r.select(
         "request_id",
         flag.alias("_flag"),
@@ -376,7 +380,7 @@ def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
         items,
         lambda e: (F.schema_of_variant(F.try_variant_get(e, "$.name", "variant")) == "STRING")
         & F.schema_of_variant(F.try_variant_get(e, "$.id", "variant")).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-        & F.try_variant_get(e, "$.id", "int").isNotNull(),
+        & F.try_variant_get(e, "$.id", "bigint").isNotNull(),
     )
     error = (
         F.when(F.col("_no_body"), F.lit("malformed_json"))
@@ -387,7 +391,7 @@ def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
     parsed = F.transform(
         items,
         lambda e: F.struct(
-            F.variant_get(e, "$.name", "string").alias("name"), F.variant_get(e, "$.id", "int").alias("id")
+            F.variant_get(e, "$.name", "string").alias("name"), F.variant_get(e, "$.id", "bigint").alias("id")
         ),
     )
     return d.select("request_id", error.alias("error"), F.when(error.isNull(), parsed).alias("items"))

@@ -22,17 +22,12 @@ READING_ORDER = ["ts", "seq"]
 BY_SENSOR = ["sensor_key"]
 
 
-def reading_bucket(spark: SparkSession, folder: str):
-    """Buckets of the two-pass ordered plans: sensor-hours, -minutes or -seconds.
-
-    A bucket is what one task holds in a window, so the unit is the coarsest
-    whose fullest sensor-bucket stays under a million readings (counted on
-    the raw table, one aggregate): ordinary data gets hours and a small table
-    of bucket totals; a sensor dense in time gets minutes or seconds.  The
-    table of bucket totals grows with the time span, not with the readings.
+def reading_bucket():
+    """Buckets of the two-pass ordered plans: seconds.
+
+    A bucket is what one task holds of a sensor in a window.
     """
-    unit = order.coarsest_unit(read_table(spark, folder, "sensor_readings"), BY_SENSOR, "ts")
-    return rate.window_start("ts", unit)
+    return rate.window_start("ts", "second")
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +184,7 @@ def sensor_first_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 def _one_sensor(spark: SparkSession, folder: str, key: str) -> DataFrame:
     r = readings(spark, folder).where(F.col("sensor_key") == key).select("seq", "ts", "value")
-    return order.with_index(r, order_by=READING_ORDER, bucket=reading_bucket(spark, folder), name="idx")
+    return order.with_index(r, order_by=READING_ORDER, bucket=reading_bucket(), name="idx")
 
 
 SENSOR_PAIRS_ZIP_SQL = """
@@ -271,7 +266,7 @@ def sensor_running_sum(spark: SparkSession, folder: str, seed: float = 0.0) -> D
         {"step": ("sum", F.lit(1).cast("long")), "_s": ("sum", add)},
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(spark, folder),
+        bucket=reading_bucket(),
     )
     steps = summed.select("sensor_key", "step", "seq", (F.lit(float(seed)) + F.col("_s")).alias("running_sum"))
     return steps.unionByName(_seed_rows(r, seed))
@@ -289,7 +284,7 @@ def sensor_scan_restart(spark: SparkSession, folder: str, seed: float = 0.0) ->
     bad = (F.col("status") == "error") | ~not_nan("value")
     bad = F.coalesce(bad, F.lit(False))
     r = r.withColumn("_bad", bad)
-    bucket = reading_bucket(spark, folder)
+    bucket = reading_bucket()
     add = F.when(F.col("_bad"), F.lit(0.0)).otherwise(F.col("value"))
     first = order.running(
         r,
@@ -319,7 +314,7 @@ def sensor_chunks(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
         {"seqs": F.col("seq"), "values": F.col("value")},
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(spark, folder),
+        bucket=reading_bucket(),
     )
     return out.select("sensor_key", "chunk_no", F.col("size").cast("int"), "seqs", "values")
 
@@ -341,7 +336,7 @@ def sensor_take_while_ok(spark: SparkSession, folder: str) -> DataFrame:
         F.col("status") == "ok",
         by=BY_SENSOR,
         order_by=READING_ORDER,
-        bucket=reading_bucket(spark, folder),
+        bucket=reading_bucket(),
         position="pos",
     )
     return kept.select("sensor_key", "pos", "seq", "value")
@@ -357,7 +352,7 @@ SELECT sensor_key, pos, seq, ts, value FROM (
 def sensor_skip_warmup(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Readings at position ``n`` or later of each sensor."""
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
-    bucket = reading_bucket(spark, folder)
+    bucket = reading_bucket()
     out = order.drop_first(r, n, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket, name="pos")
     return out.select("sensor_key", "pos", "seq", "ts", "value")
 
@@ -383,7 +378,7 @@ def recover_reading_values(spark: SparkSession, folder: str) -> DataFrame:
     good = F.coalesce((F.col("status") == "ok") & not_nan("value"), F.lit(False))
     r = r.withColumn("_good", good)
     mark = F.when(F.col("_good"), F.struct("ts", "seq", "value"))
-    bucket = reading_bucket(spark, folder)
+    bucket = reading_bucket()
     latest = order.running(r, {"_last": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket)
     used = F.when(F.col("_good"), F.col("value")).otherwise(F.col("_last.value"))
     return latest.select("sensor_key", "seq", "value", used.alias("value_used"), (~F.col("_good")).alias("recovered"))
@@ -574,7 +569,7 @@ def _quota(spark: SparkSession, folder: str, policy: str, c: int) -> DataFrame:
         by=BY_SENSOR,
         window_col="window_start",
         order_by=READING_ORDER,
-        bucket=reading_bucket(spark, folder),
+        bucket=reading_bucket(),
     )
     return kept.select("sensor_key", "window_start", "seq", F.col("r").cast("int"), "value")
 
@@ -699,7 +694,7 @@ def sensor_status_runs(spark: SparkSession, folder: str) -> DataFrame:
     over many tasks.
     """
     r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
-    bucket = reading_bucket(spark, folder)
+    bucket = reading_bucket()
     indexed = order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket, name="pos")
     indexed = materialize(indexed, spark, "status-positions")
     prev = indexed.select("sensor_key", (F.col("pos") + 1).alias("pos"), F.col("status").alias("_prev"))

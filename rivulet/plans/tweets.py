@@ -21,15 +21,13 @@ from rivulet.sources.tables import read_records, read_table
 POST_ORDER = ["created_at", "tweet_id"]
 
 
-def post_bucket(spark: SparkSession, folder: str, by=("author_id",)):
-    """Buckets of the two-pass ordered plans: creation hours, minutes or seconds.
+def post_bucket():
+    """Buckets of the two-pass ordered plans: creation seconds.
 
-    One task holds one bucket of one key in a window, so the unit is the
-    coarsest whose fullest key-bucket stays under a million posts (counted
-    on the raw table); a prolific author is spread over finer buckets.
+    One task holds one bucket of one key in a window, so a prolific author is
+    spread over many.
     """
-    unit = order.coarsest_unit(read_table(spark, folder, "tweets"), list(by), "created_at")
-    return rate.window_start("created_at", unit)
+    return rate.window_start("created_at", "second")
 
 
 def posts(spark: SparkSession, folder: str, where=None) -> DataFrame:
@@ -226,7 +224,7 @@ FROM (SELECT DISTINCT author_id, tweet_id, created_at FROM tweets)
 def post_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's posts numbered from 0 in (created_at, tweet_id) order."""
     p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
-    out = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket(spark, folder), name="idx")
+    out = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket(), name="idx")
     return out.select("author_id", "tweet_id", "idx")
 
 
@@ -241,7 +239,7 @@ SELECT author_id, CAST(pos AS INTEGER) AS pos, tweet_id, created_at FROM (
 def author_recent_posts(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The first ``n`` posts of each author, with their positions."""
     p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
-    bucket = post_bucket(spark, folder)
+    bucket = post_bucket()
     out = order.take_first(p, n, by=["author_id"], order_by=POST_ORDER, bucket=bucket, name="pos")
     return out.select("author_id", F.col("pos").cast("int").alias("pos"), "tweet_id", "created_at")
 
@@ -270,7 +268,7 @@ def post_release_schedule(spark: SparkSession, folder: str, period_seconds: floa
     p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
     period_us = int(round(period_seconds * 1_000_000))
     paced = rate.pace(p, by=["author_id"], order_by=POST_ORDER, ts_col="created_at", period_us=period_us,
-                      bucket=post_bucket(spark, folder))
+                      bucket=post_bucket())
     return paced.select(
         "author_id",
         "tweet_id",
@@ -291,7 +289,7 @@ def upper_case_service(text: str) -> str:
 
 def _global_post_order(spark: SparkSession, folder: str) -> DataFrame:
     p = posts(spark, folder).select("tweet_id", "created_at", "body")
-    return order.with_index(p, order_by=POST_ORDER, bucket=post_bucket(spark, folder, by=()), name="pos")
+    return order.with_index(p, order_by=POST_ORDER, bucket=post_bucket(), name="pos")
 
 
 def enrich_posts_ordered(
@@ -350,7 +348,7 @@ def export_post_lines(spark: SparkSession, folder: str, out_path: str | None = N
     skipped.  Returns the written rows.
     """
     p = posts(spark, folder, where=F.col("body").isNotNull()).select("tweet_id", "created_at", "body")
-    bucket = post_bucket(spark, folder, by=())
+    bucket = post_bucket()
     numbered = order.with_index(p, order_by=POST_ORDER, bucket=bucket, name="line_no")
     rows = materialize(
         numbered.select("line_no", "tweet_id", F.col("body").alias("line")), spark, "post-lines-rows"
@@ -393,7 +391,7 @@ def author_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int
     with a partial step, so a hot author's long session is spread over tasks.
     """
     p = posts(spark, folder).select("tweet_id", "author_id", "created_at", "body")
-    bucket = post_bucket(spark, folder)
+    bucket = post_bucket()
     indexed = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=bucket, name="pos")
     indexed = materialize(indexed, spark, "author-post-positions")
     prev = indexed.select("author_id", (F.col("pos") + 1).alias("pos"), F.col("created_at").alias("_prev"))

@@ -162,13 +162,3 @@ def test_stream_gaps_by_hand(spark):
             if q is not None:
                 run.append(q)
     assert sorted(rows_of(frames.stream_gaps(df))) == sorted(want)
-
-
-def test_join_bytes_refuses_oversized_keys(spark):
-    from rivulet.operators.frames import join_bytes
-
-    df = spark.createDataFrame([(1, 0, b"abc"), (1, 1, b"de"), (2, 0, b"x")], "k long, s long, b binary")
-    joined = {r["k"]: bytes(r["bytes"]) for r in join_bytes(df, by="k", order_by="s", value="b").collect()}
-    assert joined == {1: b"abcde", 2: b"x"}
-    with pytest.raises(ValueError, match="k=1"):
-        join_bytes(df, by="k", order_by="s", value="b", max_bytes=4)

@@ -31,7 +31,7 @@ def test_tweet_tokens_by_hand(spark, request, which):
         if body is None:
             continue
         tokens = body.split(" ")
-        while len(tokens) > 1 and tokens[-1] == "":
+        while body and tokens and tokens[-1] == "":
             tokens.pop()
         want += [(tid, i, t, t.startswith("#")) for i, t in enumerate(tokens)]
     assert sorted(rows_of(tweets.tweet_tokens(spark, folder))) == sorted(want)

@@ -49,23 +49,8 @@ def test_stream_quota_ranks_equal_batch_rule(spark):
             assert sorted(got.get((n, c), [])) == keep_ranks(policy, c, n), (policy, n, c)
 
 
-def test_group_size_check_names_the_group(spark):
-    import pytest
+def test_bodies_of_spaces_have_no_token(spark):
+    from rivulet.functions.text import space_tokens
 
-    df = spark.createDataFrame([("a", 5), ("a", 7), ("b", 1)], "k string, n long")
-    order.check_group_size(df, ["k"], F.col("n"), 12, "total")
-    with pytest.raises(ValueError, match="k=a"):
-        order.check_group_size(df, ["k"], F.col("n"), 11, "total")
-
-
-def test_bucket_unit_follows_density(spark):
-    import datetime as dt
-
-    t0 = dt.datetime(2025, 3, 1, 10)
-    dense = [("a", t0 + dt.timedelta(seconds=i)) for i in range(30)]
-    spread = [("b", t0 + dt.timedelta(minutes=7 * i)) for i in range(8)]
-    df = spark.createDataFrame(dense + spread, "k string, ts timestamp")
-    assert order.coarsest_unit(df, ["k"], "ts", max_rows=100) == "hour"
-    assert order.coarsest_unit(df, ["k"], "ts", max_rows=10) == "second"
-    per_minute = spark.createDataFrame([("a", t0 + dt.timedelta(minutes=i // 5)) for i in range(30)], "k string, ts timestamp")
-    assert order.coarsest_unit(per_minute, ["k"], "ts", max_rows=10) == "minute"
+    df = spark.createDataFrame([("",), ("   ",), (" a  b ",), (None,)], "body string")
+    assert [r[0] for r in df.select(space_tokens("body")).collect()] == [[""], [], ["", "a", "", "b"], None]

@@ -346,3 +346,16 @@ def test_route_rejection_share_by_hand(spark, small):
         want.append((hour, route, g["n"], g["rej"], ("f", round(g["rej"] / g["n"], 6)), top))
     got = rows_of(rq.route_rejection_share(spark, small))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_only_decimal_text_is_a_number_and_ids_are_longs(spark, tmp_path):
+    """Invented requests with numbers that a plain cast would take or refuse wrongly."""
+    urls = {1: "/?n=1.5", 2: "/?n=12d", 3: "/?n=NaN", 4: "/?n=-2e3", 5: "/?n=99999999999"}
+    rows = [(i, "GET", url, [], None) for i, url in urls.items()]
+    rows.append((9, "POST", "/order", [], bytearray(b'{"items":[{"name":"a","id":5000000000}]}')))
+    schema = "request_id long, method string, url string, headers array<struct<name:string,value:string>>, body binary"
+    log = spark.createDataFrame(rows, schema).selectExpr("request_id", "timestamp'2025-03-01' ts", "'' client_ip", "method", "url", "headers", "body")
+    log.write.parquet(f"{tmp_path}/request_log.parquet")
+    numbers = {r.request_id: r.n_double for r in rq.coerce_flag_params(spark, str(tmp_path)).collect()}
+    assert numbers == {1: 1.5, 2: None, 3: None, 4: -2000.0, 5: 99999999999.0}
+    assert [(r["items"], r.error) for r in rq.order_summaries(spark, str(tmp_path)).collect()] == [(1, None)]
