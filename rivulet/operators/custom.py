@@ -21,7 +21,11 @@ from pyspark.sql import types as T
 
 
 class KeyedLogic(Protocol):
-    """What a keyed processor supplies.  Output rows are tuples in the output schema's order."""
+    """What a keyed processor supplies.  Output rows are tuples in the output schema's order.
+
+    In a stream, a key may go on after a pause that ended with ``finish``, from
+    the same state; ``finish`` therefore takes out of the state what it emits.
+    """
 
     def start(self, key: tuple) -> Any: ...
 

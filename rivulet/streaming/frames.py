@@ -6,8 +6,11 @@ most nine bytes) and the count of payload bytes still to skip.  Chunks are fed
 in ``seq`` order as soon as they are contiguous, so every complete frame is
 emitted in the batch that completes it.  A stream idle for ``idle`` of arrival
 time (an event-time timeout on the ``received_at`` watermark) is closed: chunks
-still waiting behind a gap are fed in order, the tail is reported, and the
-state is dropped.  Resent chunks are recognised by their ``seq`` and ignored.
+still waiting behind a gap are fed in order and the tail is reported.  The
+decoder's place stays in the state: a stream that paused between two frames
+goes on with the next one, and one whose tail was reported as an error stays
+closed, so no frame number is given twice.  Resent chunks are recognised by
+their ``seq`` and ignored.
 """
 
 from __future__ import annotations
@@ -66,38 +69,37 @@ def _rows(rows: list[tuple]):
         yield pd.DataFrame.from_records(rows, columns=DECODED_SCHEMA.names)
 
 
-def _step(idle_ms: int):
-    def step(key, batches, state):
-        stream_id = int(key[0])
-        if state.exists:
-            d, next_seq, last_seen, waiting = _restore(stream_id, state.get)
-        else:
-            d, next_seq, last_seen, waiting = StreamDecoder(stream_id), 0, 0, {}
-        if state.hasTimedOut:
-            out = []
-            for q in sorted(waiting):
-                out += d.feed(waiting[q])
-            out += d.finish()
-            state.remove()
-            yield from _rows(out)
-            return
-        out = []
-        for pdf in batches:
-            for q, chunk, seen in zip(pdf["seq"].tolist(), pdf["chunk"].tolist(), pdf["received_ms"].tolist()):
-                last_seen = max(last_seen, int(seen))
-                if q >= next_seq and q not in waiting:
-                    waiting[int(q)] = bytes(chunk)
-        while next_seq in waiting:
-            out += d.feed(waiting.pop(next_seq))
-            next_seq += 1
-        state.update(_save(d, next_seq, last_seen, waiting))
-        state.setTimeoutTimestamp(max(last_seen + idle_ms, state.getCurrentWatermarkMs() + 1))
-        yield from _rows(out)
-
-    return step
-
-
-def decode_frame_stream(chunks: DataFrame, idle: str = "1 hour", idle_ms: int = 3_600_000) -> DataFrame:
+def _step(key, batches, state):
+    stream_id = int(key[0])
+    if state.exists:
+        d, next_seq, last_seen, waiting = _restore(stream_id, state.get)
+    else:
+        d, next_seq, last_seen, waiting = StreamDecoder(stream_id), 0, 0, {}
+    out = []
+    if state.hasTimedOut:
+        for q in sorted(waiting):
+            out += d.feed(waiting[q])
+            next_seq = q + 1
+        tail = d.finish()
+        d.stopped = d.stopped or bool(tail)
+        state.update(_save(d, next_seq, last_seen, {}))
+        yield from _rows(out + tail)
+        return
+    for pdf in batches:
+        for q, chunk, seen in zip(pdf["seq"].tolist(), pdf["chunk"].tolist(), pdf["received_ms"].tolist()):
+            last_seen = max(last_seen, int(seen))
+            if q >= next_seq and q not in waiting:
+                waiting[int(q)] = bytes(chunk)
+    while next_seq in waiting:
+        out += d.feed(waiting.pop(next_seq))
+        next_seq += 1
+    state.update(_save(d, next_seq, last_seen, waiting))
+    # The watermark is already ``idle`` behind the newest arrival.
+    state.setTimeoutTimestamp(max(last_seen, state.getCurrentWatermarkMs()) + 1)
+    yield from _rows(out)
+
+
+def decode_frame_stream(chunks: DataFrame, idle: str = "1 hour") -> DataFrame:
     """Frames and stopping errors of each stream, emitted as chunks arrive.
 
     ``chunks`` is a streaming DataFrame of ``stream_id, seq, received_at,
@@ -110,5 +112,5 @@ def decode_frame_stream(chunks: DataFrame, idle: str = "1 hour", idle_ms: int =
         "chunk",
     )
     return timed.groupBy("stream_id").applyInPandasWithState(
-        _step(idle_ms), DECODED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _step, DECODED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

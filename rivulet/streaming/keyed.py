@@ -8,7 +8,8 @@ the rows up to it are stepped through in order; a row that arrives behind
 what was already released is dropped, as it can no longer be placed, and
 so is a repeat of a held row (``order_by`` is unique within a key).  A key
 idle for ``idle_ms`` of event time is flushed: its remaining rows are stepped
-through, ``finish`` runs and the state is removed.
+through and ``finish`` runs.  The logic's own state stays, so a key that goes
+on after a pause goes on from where it was; one small state per key is kept.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def process_by_key_stream(
         if state.hasTimedOut:
             release(None)
             out.extend(logic.finish(s["logic"]))
-            state.remove()
+            state.update((pickle.dumps(s),))
             yield from frame(out)
             return
         held_keys = {k for k, _, _ in s["held"]}

@@ -101,7 +101,9 @@ class WindowQuota:
         return s, out
 
     def finish(self, s: dict) -> list[tuple]:
-        return self._close(s) if s["rows"] else []
+        out = self._close(s) if s["rows"] else []
+        s.update(window=None, rows=[])
+        return out
 
 
 def stream_running_sum(readings: DataFrame, seed: float = 0.0, lateness: str = "10 minutes") -> DataFrame:

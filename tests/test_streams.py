@@ -104,3 +104,46 @@ def test_stream_take_while_equals_batch(spark, small):
     got = _run_stream(spark, stream_take_while_ok(stream, lateness="30 days"))
     want = rows_of(sensor_take_while_ok(spark, small))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _pausing_stream(spark, schema, batches):
+    """Made-up rows that land file by file, the files in order of arrival."""
+    folder = tempfile.mkdtemp(prefix="pausing-landing-")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+
+
+def test_readings_go_on_after_a_long_pause(spark):
+    from rivulet.streaming.ordered import stream_running_sum, stream_take_while_ok
+
+    t0 = dt.datetime(2025, 3, 1)
+
+    def reading(minute, key="a/x", status="ok"):
+        return (key, minute, t0 + dt.timedelta(minutes=minute), 1.0, status)
+
+    # One sensor pauses from minute 2 to 600, while another moves the time on.
+    batches = [[reading(0), reading(1), reading(2, status="error")], [reading(300, "b/y")], [reading(400, "b/y")],
+               [reading(600), reading(601)], [reading(5000, "~closing")], [reading(9000, "~closing")]]
+    schema = "sensor_key string, seq long, ts timestamp, value double, status string"
+    sums = [r for r in _run_stream(spark, stream_running_sum(_pausing_stream(spark, schema, batches))) if r[0] == "a/x"]
+    assert sorted(r[1] for r in sums) == [0, 1, 2, 3, 4, 5]
+    kept = [r for r in _run_stream(spark, stream_take_while_ok(_pausing_stream(spark, schema, batches))) if r[0] == "a/x"]
+    assert sorted(r[2] for r in kept) == [0, 1]
+
+
+def test_frames_go_on_after_a_long_pause(spark):
+    from rivulet.streaming.frames import decode_frame_stream
+
+    t0 = dt.datetime(2025, 3, 1)
+    frame = (5).to_bytes(4, "little") + b"\x01" + (7).to_bytes(4, "little")
+
+    def chunk(stream, seq, minute, data):
+        return (stream, seq, t0 + dt.timedelta(minutes=minute), bytearray(data))
+
+    # Made-up chunks: stream 1 pauses between two frames, stream 2 inside its second one.
+    batches = [[chunk(1, 0, 0, frame), chunk(2, 0, 0, frame + frame[:6])], [chunk(9, 0, 200, b"")], [chunk(9, 1, 300, b"")],
+               [chunk(1, 1, 400, frame), chunk(2, 1, 400, frame[6:])], [chunk(9, 2, 5000, b"")], [chunk(9, 3, 9000, b"")]]
+    schema = "stream_id long, seq long, received_at timestamp, chunk binary"
+    got = _run_stream(spark, decode_frame_stream(_pausing_stream(spark, schema, batches)))
+    assert sorted((r[0], r[1], r[2], r[5]) for r in got) == [(1, 0, 0, None), (1, 1, 9, None), (2, 0, 0, None), (2, 1, 9, "truncated")]
