@@ -45,6 +45,19 @@ def _order_cols(order_by) -> list[Column]:
 _KINDS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+def _placed(df: DataFrame, by: list[str], bucket: Column) -> DataFrame:
+    """The rows that have a place in the order, with their bucket.
+
+    Leaving out rows with a null key or bucket up front gives both uses of the
+    rows the same filter, so their scans and shuffles are one and the same
+    exchange.
+    """
+    placed = F.col(_BUCKET).isNotNull()
+    for c in by:
+        placed = placed & F.col(c).isNotNull()
+    return df.withColumn(_BUCKET, bucket).where(placed)
+
+
 def _combine(kind: str, before: Column, inside: Column) -> Column:
     if kind == "sum":
         return F.coalesce(before, F.lit(0)) + inside
@@ -71,13 +84,7 @@ def running(
     """
     by = _cols(by)
     order = _order_cols(order_by)
-    # Rows with a null key or bucket have no place in an order.  Saying so up
-    # front gives both uses of the rows the same filter, so their scans and
-    # shuffles are one and the same exchange.
-    placed = F.col(_BUCKET).isNotNull()
-    for c in by:
-        placed = placed & F.col(c).isNotNull()
-    rows = df.withColumn(_BUCKET, bucket).where(placed)
+    rows = _placed(df, by, bucket)
     for name, (_, expr) in aggs.items():
         rows = rows.withColumn(f"_in_{name}", expr)
 
@@ -115,6 +122,75 @@ def running(
     return out
 
 
+def with_previous(
+    df: DataFrame, value: Column, *, by: Sequence[str] = (), order_by: Sequence, bucket: Column, name: str = "previous"
+) -> DataFrame:
+    """Add ``name``, a struct whose field ``value`` is ``value`` in the row before; null in a key's first row.
+
+    The row before is either in the same bucket or the last one of the bucket
+    before, so the plan is that of :func:`running`.
+    """
+    by = _cols(by)
+    order = _order_cols(order_by)
+    rows = _placed(df, by, bucket).withColumn("_here", F.struct(value.alias("value")))
+    last = rows.groupBy(*by, _BUCKET).agg(F.max_by("_here", F.struct(*order)).alias("_last"))
+    before = last.select(*by, _BUCKET, F.lag("_last").over(Window.partitionBy(*by).orderBy(_BUCKET)).alias("_before"))
+    local = rows.withColumn("_inside", F.lag("_here").over(Window.partitionBy(*by, _BUCKET).orderBy(*order)))
+    joined = local.join(before, [*by, _BUCKET])
+    return joined.select(*df.columns, F.coalesce("_inside", "_before").alias(name))
+
+
+def sum_since_reset(
+    df: DataFrame,
+    value: Column,
+    reset: Column,
+    *,
+    by: Sequence[str] = (),
+    order_by: Sequence,
+    bucket: Column,
+    name: str = "sum",
+    position: str = "pos",
+) -> DataFrame:
+    """Add the running sum of ``value`` since the latest row where ``reset`` holds, and the row's 0-based position.
+
+    A row that resets has the sum 0.  Only values since the reset are added up,
+    so large earlier ones cost no digits.  Each bucket hands on its number of
+    rows, whether it resets, and its sum at its end; those combine over the
+    buckets before a row's own.
+    """
+    by = _cols(by)
+    order = _order_cols(order_by)
+    resets = F.coalesce(reset, F.lit(False))
+    rows = _placed(df, by, bucket).withColumns(
+        {"_reset": resets.cast("long"), "_value": F.when(resets, 0.0).otherwise(F.coalesce(value, F.lit(0.0)))}
+    )
+    inside = Window.partitionBy(*by, _BUCKET).orderBy(*order)
+    local = rows.withColumns(
+        {"_at": F.row_number().over(inside), "_part": F.sum("_reset").over(inside.rowsBetween(Window.unboundedPreceding, 0))}
+    )
+    since = Window.partitionBy(*by, _BUCKET, "_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    local = local.withColumn("_sum", F.sum("_value").over(since))
+
+    ends = local.groupBy(*by, _BUCKET).agg(
+        F.max("_at").alias("_rows"), F.max("_part").alias("_resets"), F.max_by("_sum", "_at").alias("_end")
+    )
+    buckets = Window.partitionBy(*by).orderBy(_BUCKET)
+    so_far = buckets.rowsBetween(Window.unboundedPreceding, 0)
+    ends = ends.withColumns(
+        {"_span": F.sum((F.col("_resets") > 0).cast("long")).over(so_far), "_upto": F.sum("_rows").over(so_far)}
+    )
+    in_span = Window.partitionBy(*by, "_span").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)
+    ends = ends.withColumn("_held", F.sum("_end").over(in_span))
+    prefix = ends.select(
+        *by, _BUCKET, F.coalesce(F.lag("_held").over(buckets), F.lit(0.0)).alias("_carried"),
+        (F.col("_upto") - F.col("_rows")).alias("_earlier"),
+    )
+    total = F.when(F.col("_part") == 0, F.col("_carried") + F.col("_sum")).otherwise(F.col("_sum"))
+    return local.join(prefix, [*by, _BUCKET]).select(
+        *df.columns, total.alias(name), (F.col("_earlier") + F.col("_at") - 1).alias(position)
+    )
+
+
 def with_index(
     df: DataFrame, *, by: Sequence[str] = (), order_by: Sequence, bucket: Column, name: str = "idx"
 ) -> DataFrame:
@@ -153,15 +229,14 @@ def drop_first(
     return with_index(df, by=by, order_by=order_by, bucket=bucket, name=name).where(F.col(name) >= n)
 
 
-def take_first(
-    df: DataFrame, n: int, *, by: Sequence[str] = (), order_by: Sequence, bucket: Column, name: str = "pos"
-) -> DataFrame:
+def take_first(df: DataFrame, n: int, *, by: Sequence[str], order_by: Sequence, name: str = "pos") -> DataFrame:
     """The first ``n`` rows of each key, with their positions.
 
-    Each key keeps at most ``n`` rows; for a single key with no bucket use
-    ``df.orderBy(...).limit(n)``, which Spark plans as a top-k.
+    A rank with a small bound: Spark keeps at most ``n`` rows a key in each
+    task before the shuffle, so a hot key sends no more than others.
     """
-    return with_index(df, by=by, order_by=order_by, bucket=bucket, name=name).where(F.col(name) < n)
+    rank = F.row_number().over(Window.partitionBy(*_cols(by)).orderBy(*_order_cols(order_by)))
+    return df.withColumn(name, rank).where(F.col(name) <= n).withColumn(name, F.col(name) - 1)
 
 
 def first_row(df: DataFrame, *, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -74,6 +74,9 @@ def apply_quota(
     bucket: Column | None = None,
 ) -> DataFrame:
     """Rows kept when each key and window is capped at ``c`` rows under ``policy``."""
+    if policy == "drop_new":
+        first = order.take_first(df, c, by=[*by, window_col], order_by=order_by, name="r")
+        return first.withColumn("r", F.col("r") + 1)
     ranked = rank_in_window(df, by, window_col, order_by, bucket)
     return ranked.where(quota_keep(policy, c)).drop("n")
 

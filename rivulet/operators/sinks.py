@@ -1,11 +1,14 @@
-"""Sinks: written tables, idempotent delivery, draining and fan-out writes."""
+"""Sinks: written tables, delivery that can be rerun, and draining."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.session import new_folder
 
@@ -26,60 +29,43 @@ def drain(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def deliver_once(
-    df: DataFrame,
-    spark: SparkSession,
-    key: Sequence[str],
-    purpose: str,
-    send: Callable | None = None,
-    ledger: str | None = None,
+    df: DataFrame, spark: SparkSession, key: Sequence[str], ledger: str, send: Callable[[pd.DataFrame], None] | None = None
 ) -> DataFrame:
-    """Deliver each row of ``df`` once, recording delivered keys in a ledger.
+    """Deliver each row of ``df`` once over all runs that share ``ledger``; returns the rows of ``df``.
+
+    ``ledger`` is a table of the rows delivered so far; those whose ``key`` is
+    in it are skipped.  The others go through ``send``, which gets pandas
+    frames on the executors, and into the ledger in the same pass.  Without
+    ``send`` the ledger is an outbox for another system to read.
 
-    Rows whose key is already in the ledger are skipped, so a rerun sends
-    nothing twice.  ``send`` receives pandas frames, one per Arrow batch, on
-    the executors; without it the rows are only recorded.  Returns the rows
-    delivered in this run plus those already delivered earlier, i.e. the
-    whole outbox.
+    A task that is lost after sending, or a run that ends before the ledger is
+    written, sends its rows again with the same ``key``: a receiver that takes
+    the key as its idempotency key handles each row once.
     """
     key = list(key)
-    ledger = ledger or new_folder(spark, purpose)
-    try:
-        done = spark.read.parquet(ledger)
-    except Exception:
-        done = None
-    pending = df if done is None else df.join(done.select(*key), key, "left_anti")
-    pending = materialize(pending, spark, purpose + "-pending")
-    if send is not None:
-        schema = pending.schema
-
-        def push(batches):
-            for pdf in batches:
-                if len(pdf):
-                    send(pdf)
-                yield pdf.iloc[0:0]
-
-        drain(pending.mapInPandas(push, schema))
-    pending.write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger)
-
-
-def fan_out(df: DataFrame, sinks: dict[str, Callable[[DataFrame], DataFrame]], root: str) -> dict[str, str]:
-    """Write every row of ``df`` to several sinks from one evaluation.
-
-    ``df`` is persisted once; each sink selects what it receives and is written
-    under ``root/<name>``.  The cache is released afterwards.
-    """
-    cached = df.persist()
-    paths = {}
-    try:
-        for name, select in sinks.items():
-            path = f"{root}/{name}"
-            select(cached).write.mode("error").parquet(path)
-            paths[name] = path
-    finally:
-        cached.unpersist()
-    return paths
+    due = materialize(df, spark, "deliveries-due")
+    pending = due.join(read_if_written(spark, ledger, due.schema).select(*key), key, "left_anti").select(due.columns)
+
+    def push(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                send(frame)
+            yield frame
+
+    sent = pending if send is None else pending.mapInPandas(push, due.schema)
+    sent.write.mode("append").parquet(ledger)
+    return due
 
 
 def key_hash_shard(cols: Sequence[str], n: int) -> F.Column:

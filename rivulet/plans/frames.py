@@ -17,7 +17,7 @@ from rivulet.sources.tables import read_records, read_table
 
 def chunks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct chunk."""
-    return read_records(spark, folder, "frame_chunks")
+    return read_records(spark, folder, "frame_chunks", columns=["chunk"])
 
 
 def decoded(spark: SparkSession, folder: str, segment_bytes: int = segmented.SEGMENT_BYTES) -> DataFrame:

@@ -23,9 +23,9 @@ def minute_bucket() -> Column:
     return rate.window_start("submitted_at")
 
 
-def jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct job."""
-    return read_records(spark, folder, "job_queue")
+def jobs(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """One row per distinct job: ``job_id`` and ``columns``."""
+    return read_records(spark, folder, "job_queue", columns=columns)
 
 
 MERGE_JOB_SOURCES_SQL = "SELECT * FROM job_queue"
@@ -47,7 +47,7 @@ FROM (SELECT DISTINCT job_id, lane, submitted_at FROM job_queue)
 
 def concat_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """All priority jobs, then all normal jobs, each in queue order, with positions."""
-    j = jobs(spark, folder).select("job_id", "lane", "submitted_at")
+    j = jobs(spark, folder, "lane", "submitted_at")
     lanes = [j.where(F.col("lane") == lane) for lane in LANES]
     out = combine.concat_ordered(lanes, order_by=JOB_ORDER, bucket=minute_bucket())
     return out.select("pos", "input_no", "job_id", "submitted_at")
@@ -63,7 +63,7 @@ FROM (SELECT DISTINCT job_id, lane, submitted_at FROM job_queue)
 
 def preferred_order(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs with their position when priority jobs go first within each minute."""
-    j = jobs(spark, folder)
+    j = jobs(spark, folder, "lane", "submitted_at", "payload", "weight")
     return combine.merge_preferred(
         j, preferred=F.col("lane") == "priority", window=minute_bucket(), order_by=JOB_ORDER
     )
@@ -121,7 +121,7 @@ UNION ALL SELECT lane AS sink, job_id, lane FROM (SELECT DISTINCT job_id, lane F
 def fan_out_lanes(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Deliver every job to an all-jobs table and to its lane's table, from one read."""
     target = out_path or new_folder(spark, "job-lanes")
-    j = jobs(spark, folder).select("job_id", "lane")
+    j = jobs(spark, folder, "lane")
     combine.fan_out_tables(j, {"all": F.lit(True), "priority": F.col("lane") == "priority",
                                "normal": F.col("lane") == "normal"}, target)
     return spark.read.parquet(target).select("sink", "job_id", "lane")
@@ -136,7 +136,7 @@ SELECT job_id, 1 AS branch, weight * 10 AS result FROM (SELECT DISTINCT job_id,
 
 def branch_merge_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Split each weighted job into two branches (weight + 30, weight x 10) and merge them."""
-    j = jobs(spark, folder).where(F.col("weight").isNotNull()).select("job_id", "weight")
+    j = jobs(spark, folder, "weight").where(F.col("weight").isNotNull())
     branches = [F.col("weight") + 30, F.col("weight") * 10]
     return combine.branch_merge(j, ["job_id"], branches, name="result")
 

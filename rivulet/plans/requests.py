@@ -43,8 +43,8 @@ FALSE_WORDS = ["false", "off", "no", "0"]
 COLOR_CODES = {"red": 1, "green": 2, "blue": 3}
 
 
-def requests(spark: SparkSession, folder: str, where=None) -> DataFrame:
-    """One row per distinct request, with its path.
+def requests(spark: SparkSession, folder: str, *columns: str, where=None) -> DataFrame:
+    """One row per distinct request: ``request_id``, ``url``, ``columns`` and the path.
 
     ``where`` may use ``path``; it is applied before repeats are dropped.
     """
@@ -52,7 +52,7 @@ def requests(spark: SparkSession, folder: str, where=None) -> DataFrame:
     cond = None
     if where is not None:
         cond = where(path) if callable(where) else where
-    df = read_records(spark, folder, "request_log", cond)
+    df = read_records(spark, folder, "request_log", cond, ["url", *columns])
     return df.withColumn("path", path)
 
 
@@ -93,7 +93,7 @@ FROM (SELECT DISTINCT request_id, method,
 
 def route_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each request labelled with the first route matching its method and path."""
-    r = requests(spark, folder)
+    r = requests(spark, folder, "method")
     route = route_of(F.col("method"), F.col("path"))
     return r.select("request_id", "method", "path", route.alias("route"), answer_of(route).alias("answer"))
 
@@ -164,7 +164,7 @@ def with_status(df: DataFrame) -> DataFrame:
 
 def rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Why each request failed: 405 with the allowed methods, 500 validation, 404 not found; 200 otherwise."""
-    return with_status(requests(spark, folder)).select("request_id", "status", "reason", "allowed")
+    return with_status(requests(spark, folder, "method")).select("request_id", "status", "reason", "allowed")
 
 
 def request_status_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +172,7 @@ def request_status_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Counted with a partial-then-final aggregate; distinct clients are exact.
     """
-    labelled = with_status(requests(spark, folder))
+    labelled = with_status(requests(spark, folder, "method", "ts", "client_ip"))
     return labelled.groupBy(
         rate.window_start("ts", "hour").alias("hour"),
         F.coalesce(F.col("route"), F.lit("(none)")).alias("route"),
@@ -303,7 +303,7 @@ def coerce_flag_params(spark: SparkSession, folder: str) -> DataFrame:
 def request_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """API keys, Basic user names and forwarded-for chains from headers matched case-insensitively."""
     h = F.col("headers")
-    out = requests(spark, folder).select(
+    out = requests(spark, folder, "headers").select(
         "request_id",
         http.header(h, "apikey").alias("api_key"),
         http.basic_user(h).alias("user"),
@@ -355,7 +355,7 @@ def decode_request_bodies(spark: SparkSession, folder: str, quarantine_path: str
     One write, partitioned by ``quarantined``.  Returns every row read back.
     """
     target = quarantine_path or new_folder(spark, "request-bodies")
-    with_body = requests(spark, folder, where=F.col("body").isNotNull())
+    with_body = requests(spark, folder, "headers", "body", where=F.col("body").isNotNull())
     out = decoded_bodies(with_body).select("request_id", "encoding", "body", "error")
     out.withColumn("quarantined", F.col("error").isNotNull()).write.mode("error").partitionBy("quarantined").parquet(
         target
@@ -371,7 +371,7 @@ def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
     to inflate or is not UTF-8 is ``bad_encoding``; a missing or unparsable
     one is ``malformed_json``; a wrong shape is ``missing_field``.
     """
-    r = requests(spark, folder, where=lambda path: (F.col("method") == "POST") & (path == "/order"))
+    r = requests(spark, folder, "headers", "body", where=lambda path: (F.col("method") == "POST") & (path == "/order"))
     d = decoded_bodies(r.withColumn("_no_body", F.col("body").isNull()), with_body_only=False)
     text = F.col("body").cast("string")
     v = F.try_parse_json(text)
@@ -440,7 +440,7 @@ FROM (SELECT DISTINCT request_id, client_ip, ts FROM request_log WHERE client_ip
 
 def client_request_quota(spark: SparkSession, folder: str, c: int = 5) -> DataFrame:
     """Admit at most ``c`` requests per client per UTC minute, dropping arrivals once full."""
-    r = requests(spark, folder, where=F.col("client_ip").isNotNull()).select("request_id", "client_ip", "ts")
+    r = requests(spark, folder, "client_ip", "ts", where=F.col("client_ip").isNotNull()).select("request_id", "client_ip", "ts")
     r = r.withColumn("window_start", rate.window_start("ts"))
     ranked = rate.rank_in_window(
         r, ["client_ip"], "window_start", ["ts", "request_id"], bucket=rate.window_start("ts", "second")
@@ -472,7 +472,7 @@ def route_rejection_share(spark: SparkSession, folder: str) -> DataFrame:
     methods count against the route they aimed at; '(none)' when no route's
     path matches.  Every step is an aggregate with a partial step.
     """
-    labelled = with_status(requests(spark, folder))
+    labelled = with_status(requests(spark, folder, "method", "ts", "client_ip"))
     aimed = F.coalesce(
         F.col("route"),
         *[F.when(F.col("path").rlike(pattern), F.lit(name)) for name, _, pattern, _ in ROUTES],

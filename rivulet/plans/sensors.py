@@ -3,13 +3,15 @@
 A reading is one distinct ``(sensor_key, seq)``; repeats are exact copies.
 Per-sensor order is ``(ts, seq)``.  One sensor may carry a large share of all
 readings, so order-sensitive jobs use the two-pass plans of
-:mod:`rivulet.operators.order` with one bucket per sensor-hour (or finer for dense sensors), and window
-jobs group by sensor and minute.
+:mod:`rivulet.operators.order` with one bucket per sensor and second, and
+window jobs group by sensor and minute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +32,9 @@ def reading_bucket():
     return rate.window_start("ts", "second")
 
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct reading."""
-    return read_records(spark, folder, "sensor_readings")
+def readings(spark: SparkSession, folder: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """One row per distinct reading: ``sensor_key``, ``seq`` and ``columns``."""
+    return read_records(spark, folder, "sensor_readings", where, columns)
 
 
 def _counted_value():
@@ -51,7 +53,7 @@ FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY sensor_key
 
 def sensor_totals(spark: SparkSession, folder: str, seed: float = 0.0) -> DataFrame:
     """Per sensor, the number of readings and ``seed`` plus the sum of numeric values."""
-    return readings(spark, folder).groupBy("sensor_key").agg(
+    return readings(spark, folder, "value").groupBy("sensor_key").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.lit(float(seed)) + F.coalesce(F.sum(_counted_value()), F.lit(0.0))).alias("value_sum"),
     )
@@ -73,7 +75,7 @@ def sensor_deviation(spark: SparkSession, folder: str) -> DataFrame:
     (a per-sensor table, which adaptive execution broadcasts once its size is
     measured), rather than a window over a whole sensor.
     """
-    r = readings(spark, folder).select("sensor_key", "seq", "value")
+    r = readings(spark, folder, "value")
     means = r.groupBy("sensor_key").agg(F.avg(_counted_value()).alias("mean"))
     out = r.join(means, "sensor_key")
     deviation = F.when(not_nan("value"), F.col("value") - F.col("mean"))
@@ -88,7 +90,7 @@ FROM sensor_readings
 
 def reading_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Split each reading into a scaled value and a text label, paired in one projection."""
-    r = readings(spark, folder)
+    r = readings(spark, folder, "value")
     return r.select(
         "sensor_key",
         "seq",
@@ -106,7 +108,7 @@ FROM sensor_readings WHERE status IN ('error', 'calibrating')
 def sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows for readings in a failure or calibration state; the rest are dropped."""
     level = F.when(F.col("status") == "error", "critical").when(F.col("status") == "calibrating", "info")
-    r = readings(spark, folder).where(F.col("status").isin("error", "calibrating"))
+    r = readings(spark, folder, "ts", "status", where=F.col("status").isin("error", "calibrating"))
     return r.select("sensor_key", "seq", "ts", level.alias("level"))
 
 
@@ -118,9 +120,8 @@ WHERE status = 'ok' AND value IS NOT NULL AND NOT isnan(value) AND value > 30.0
 
 def readings_converted(spark: SparkSession, folder: str, threshold: float = 30.0) -> DataFrame:
     """Good readings above ``threshold``, converted from Celsius to Fahrenheit."""
-    r = readings(spark, folder).where(
-        (F.col("status") == "ok") & not_nan("value") & (F.col("value") > F.lit(float(threshold)))
-    )
+    warm = (F.col("status") == "ok") & not_nan("value") & (F.col("value") > F.lit(float(threshold)))
+    r = readings(spark, folder, "value", where=warm)
     return r.select("sensor_key", "seq", "value", (F.col("value") * 9 / 5 + 32).alias("fahrenheit"))
 
 
@@ -135,34 +136,34 @@ FROM (SELECT DISTINCT * FROM sensor_readings)
 def readings_run_metrics(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the distinct readings and gather side counts in that same pass.
 
-    Repeats are folded by one aggregate that also counts copies; an
-    ``Observation`` on its output collects the counts while the write runs,
-    so the input is read once.  Distinct sensors are counted afterwards from
-    the written table's key column, with a partial aggregate, so no set of
-    keys is ever gathered.  Returns the one metrics row.
+    One aggregate folds the repeats, counting them, and also gives one row per
+    sensor, which is counted and not written.  An ``Observation`` on its output
+    collects the counts while the write runs, so the input is read once.
+    Returns the one metrics row.
     """
     raw = read_table(spark, folder, "sensor_readings")
     rest = [c for c in raw.columns if c not in ("sensor_key", "seq")]
-    folded = raw.groupBy("sensor_key", "seq").agg(
-        *[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_copies")
+    key, seq = F.col("sensor_key"), F.col("seq")
+    folded = raw.groupingSets([[key, seq], [key]], key, seq).agg(
+        *[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_copies"), F.grouping("seq").alias("_sensor")
     )
+    reading = F.col("_sensor") == 0
     obs = Observation("reading_metrics")
     observed = folded.observe(
         obs,
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.col("status") == "error").alias("errors"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.sum(F.when(reading, F.col("_copies"))).alias("rows"),
+        F.count_if(reading).alias("readings"),
+        F.count_if(reading & (F.col("status") == "error")).alias("errors"),
+        F.count_if(reading & F.col("value").isNull()).alias("null_values"),
+        F.count_if(~reading & F.col("sensor_key").isNotNull()).alias("sensors"),
         F.max("ts").alias("max_ts"),
     )
     target = out_path or new_folder(spark, "readings-distinct")
-    observed.select("sensor_key", "seq", *rest).write.mode("error").parquet(target)
+    observed.where(reading).select("sensor_key", "seq", *rest).write.mode("error").parquet(target)
     m = obs.get
-    sensors = spark.read.parquet(target).select(F.count_distinct("sensor_key")).first()[0]
     schema = "rows bigint, readings bigint, errors bigint, null_values bigint, sensors bigint, max_ts timestamp"
-    return spark.createDataFrame(
-        [(m["rows"], m["readings"], m["errors"], m["null_values"], sensors, m["max_ts"])], schema
-    )
+    names = ["rows", "readings", "errors", "null_values", "sensors", "max_ts"]
+    return spark.createDataFrame([tuple(m[name] for name in names)], schema)
 
 
 SENSOR_FIRST_READING_SQL = """
@@ -182,9 +183,17 @@ def sensor_first_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- positional jobs
 
-def _one_sensor(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    r = readings(spark, folder).where(F.col("sensor_key") == key).select("seq", "ts", "value")
-    return order.with_index(r, order_by=READING_ORDER, bucket=reading_bucket(), name="idx")
+def _zipped(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The i-th readings of several sensors side by side: ``idx`` and a struct ``r0``, ``r1``, ... for each sensor.
+
+    Positions that one of the sensors lacks are left out.  The table is read once.
+    """
+    r = readings(spark, folder, "ts", "value", where=F.col("sensor_key").isin(*keys))
+    placed = order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket(), name="idx")
+    sides = [
+        F.max(F.when(F.col("sensor_key") == key, F.struct("seq", "value"))).alias(f"r{i}") for i, key in enumerate(keys)
+    ]
+    return placed.groupBy("idx").agg(*sides).dropna(subset=[f"r{i}" for i in range(len(keys))])
 
 
 SENSOR_PAIRS_ZIP_SQL = """
@@ -203,11 +212,10 @@ def sensor_pairs_zip(
     right: str = "gw0000/boiler-1/pressure",
 ) -> DataFrame:
     """Pair the i-th readings of two sensors; positions beyond the shorter are dropped."""
-    a = _one_sensor(spark, folder, left).select("idx", F.col("seq").alias("left_seq"), F.col("value").alias("left_value"))
-    b = _one_sensor(spark, folder, right).select(
-        "idx", F.col("seq").alias("right_seq"), F.col("value").alias("right_value")
+    return _zipped(spark, folder, [left, right]).select(
+        "idx", F.col("r0.seq").alias("left_seq"), F.col("r0.value").alias("left_value"),
+        F.col("r1.seq").alias("right_seq"), F.col("r1.value").alias("right_value"),
     )
-    return a.join(b, "idx", "inner").select("idx", "left_seq", "left_value", "right_seq", "right_value")
 
 
 SENSOR_MAX_OF_THREE_SQL = """
@@ -226,12 +234,8 @@ def sensor_max_of_three(
     keys: tuple[str, str, str] = ("gw0000/boiler-1/temp", "gw0000/boiler-1/pressure", "gw0000/boiler-2/temp"),
 ) -> DataFrame:
     """The greatest of the i-th values of three sensors, ignoring null and NaN."""
-    sides = [
-        _one_sensor(spark, folder, k).select("idx", F.when(not_nan("value"), F.col("value")).alias(f"v{i}"))
-        for i, k in enumerate(keys)
-    ]
-    joined = sides[0].join(sides[1], "idx").join(sides[2], "idx")
-    return joined.select("idx", F.greatest("v0", "v1", "v2").alias("greatest"))
+    values = [F.when(not_nan(f"r{i}.value"), F.col(f"r{i}.value")) for i in range(len(keys))]
+    return _zipped(spark, folder, keys).select("idx", F.greatest(*values).alias("greatest"))
 
 
 SENSOR_RUNNING_SUM_SQL = """
@@ -259,7 +263,7 @@ def sensor_running_sum(spark: SparkSession, folder: str, seed: float = 0.0) -> D
     n readings give n + 1 rows: step 0 holds the seed, step k the seed plus the
     first k values (null and NaN add 0).
     """
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
+    r = readings(spark, folder, "ts", "value")
     add = F.when(not_nan("value"), F.col("value")).otherwise(F.lit(0.0))
     summed = order.running(
         r,
@@ -276,38 +280,22 @@ def sensor_scan_restart(spark: SparkSession, folder: str, seed: float = 0.0) ->
     """Running sum per sensor that a bad reading resets to the seed.
 
     A reading is bad when its status is 'error' or its value is null or NaN;
-    its row shows the seed.  With S the running sum of good values, a row's
-    result is ``seed + S - S_reset``, where S_reset is S at the latest bad row
-    so far: a running maximum over ``(ts, seq, S)`` structs of bad rows.
+    its row shows the seed, and later readings add from there.
     """
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value", "status")
+    r = readings(spark, folder, "ts", "value", "status")
     bad = (F.col("status") == "error") | ~not_nan("value")
-    bad = F.coalesce(bad, F.lit(False))
-    r = r.withColumn("_bad", bad)
-    bucket = reading_bucket()
-    add = F.when(F.col("_bad"), F.lit(0.0)).otherwise(F.col("value"))
-    first = order.running(
-        r,
-        {"step": ("sum", F.lit(1).cast("long")), "_s": ("sum", add)},
-        by=BY_SENSOR,
-        order_by=READING_ORDER,
-        bucket=bucket,
+    summed = order.sum_since_reset(
+        r, F.col("value"), bad, by=BY_SENSOR, order_by=READING_ORDER, bucket=reading_bucket(), name="_sum"
     )
-    # The second pass reads the first twice (rows and bucket totals); a written
-    # copy is read instead of recomputing the first pass for each.
-    first = materialize(first, spark, "scan-restart-sums")
-    mark = F.when(F.col("_bad"), F.struct("ts", "seq", F.col("_s").alias("s")))
-    second = order.running(
-        first, {"_reset": ("max", mark)}, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket
+    steps = summed.select(
+        "sensor_key", (F.col("pos") + 1).alias("step"), "seq", (F.lit(float(seed)) + F.col("_sum")).alias("running_sum")
     )
-    value = F.lit(float(seed)) + F.col("_s") - F.coalesce(F.col("_reset.s"), F.lit(0.0))
-    steps = second.select("sensor_key", "step", "seq", value.alias("running_sum"))
     return steps.unionByName(_seed_rows(r, seed))
 
 
 def sensor_chunks(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Each sensor's readings in consecutive groups of ``n``, the last possibly short."""
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
+    r = readings(spark, folder, "ts", "value")
     out = order.chunk_rows(
         r,
         n,
@@ -330,7 +318,7 @@ SELECT sensor_key, pos, seq, value FROM f WHERE failed = 0
 
 def sensor_take_while_ok(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's readings before its first reading whose status is not 'ok'."""
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value", "status")
+    r = readings(spark, folder, "ts", "value", "status")
     kept = order.take_while(
         r,
         F.col("status") == "ok",
@@ -351,7 +339,7 @@ SELECT sensor_key, pos, seq, ts, value FROM (
 
 def sensor_skip_warmup(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Readings at position ``n`` or later of each sensor."""
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
+    r = readings(spark, folder, "ts", "value")
     bucket = reading_bucket()
     out = order.drop_first(r, n, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket, name="pos")
     return out.select("sensor_key", "pos", "seq", "ts", "value")
@@ -374,7 +362,7 @@ def recover_reading_values(spark: SparkSession, folder: str) -> DataFrame:
     The latest good value is a running maximum over ``(ts, seq, value)``
     structs of good rows; a bad row's struct is null, so it never wins.
     """
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value", "status")
+    r = readings(spark, folder, "ts", "value", "status")
     good = F.coalesce((F.col("status") == "ok") & not_nan("value"), F.lit(False))
     r = r.withColumn("_good", good)
     mark = F.when(F.col("_good"), F.struct("ts", "seq", "value"))
@@ -390,7 +378,7 @@ def sensor_hour_series(spark: SparkSession, folder: str, limit: int = 100_000) -
     A sensor-hour holding more than ``limit`` readings fails the run; a list is
     never cut short.
     """
-    r = readings(spark, folder).withColumn("hour", rate.window_start("ts", "hour"))
+    r = readings(spark, folder, "ts", "value").withColumn("hour", rate.window_start("ts", "hour"))
     label = F.concat_ws(" ", "sensor_key", F.col("hour").cast("string"))
     return order.collect_bounded(
         r,
@@ -495,7 +483,7 @@ def window_stats(r: DataFrame) -> DataFrame:
 
 def sensor_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and UTC minute: size, mean and population standard deviation."""
-    return window_stats(readings(spark, folder))
+    return window_stats(readings(spark, folder, "ts", "value"))
 
 
 SENSOR_WINDOW_COUNTS_SQL = """
@@ -506,7 +494,7 @@ FROM (SELECT DISTINCT sensor_key, seq, ts FROM sensor_readings) GROUP BY ALL
 
 def sensor_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per sensor per UTC minute of measurement time; empty minutes give no row."""
-    r = readings(spark, folder).withColumn("window_start", rate.window_start("ts"))
+    r = readings(spark, folder, "ts").withColumn("window_start", rate.window_start("ts"))
     return r.groupBy("sensor_key", "window_start").agg(F.count(F.lit(1)).alias("readings"))
 
 
@@ -519,7 +507,7 @@ def sensor_window_sample(
     same rows.  The first reading is a ``min`` over ``(ts, seq)`` per
     sensor-minute, an aggregate with a partial step, joined back.
     """
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
+    r = readings(spark, folder, "ts", "value")
     r = r.withColumn("window_start", rate.window_start("ts"))
     firsts = r.groupBy("sensor_key", "window_start").agg(F.min(F.struct("ts", "seq")).alias("_first"))
     marked = r.join(firsts, ["sensor_key", "window_start"])
@@ -529,7 +517,7 @@ def sensor_window_sample(
 
 
 def _filled(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings(spark, folder).where(not_nan("value")).withColumn("tick", rate.window_start("ts"))
+    r = readings(spark, folder, "ts", "value", where=not_nan("value")).withColumn("tick", rate.window_start("ts"))
     latest = r.groupBy("sensor_key", "tick").agg(F.max(F.struct("ts", "seq", "value")).alias("_last"))
     latest = latest.select("sensor_key", "tick", F.col("_last.value").alias("value"))
     return rate.forward_fill(latest, BY_SENSOR, "tick")
@@ -560,7 +548,7 @@ def sensor_staleness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quota(spark: SparkSession, folder: str, policy: str, c: int) -> DataFrame:
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "value")
+    r = readings(spark, folder, "ts", "value")
     r = r.withColumn("window_start", rate.window_start("ts"))
     kept = rate.apply_quota(
         r,
@@ -618,7 +606,7 @@ FROM (SELECT DISTINCT sensor_key, seq, ts FROM sensor_readings) GROUP BY ALL HAV
 
 def quota_violations(spark: SparkSession, folder: str, c: int = 3, strict: bool = False) -> DataFrame:
     """Sensor-minutes holding more than ``c`` readings; in strict mode the run fails instead."""
-    r = readings(spark, folder).withColumn("window_start", rate.window_start("ts"))
+    r = readings(spark, folder, "ts").withColumn("window_start", rate.window_start("ts"))
     return rate.quota_violations(r, c, by=BY_SENSOR, window_col="window_start", strict=strict)
 
 
@@ -661,12 +649,14 @@ class StatusRuns:
         return s, out
 
     def finish(self, s: dict) -> list[tuple]:
-        return [self._row(s)] if s["n"] else []
+        out = [self._row(s)] if s["n"] else []
+        s["n"] = 0
+        return out
 
 
 def status_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's readings, in (ts, seq) order, collapsed into runs of equal status."""
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
+    r = readings(spark, folder, "ts", "status")
     return custom.process_by_key(r, StatusRuns(), STATUS_RUNS_SCHEMA, by=BY_SENSOR, order_by=READING_ORDER)
 
 
@@ -686,30 +676,23 @@ FROM m GROUP BY sensor_key, run_no
 def sensor_status_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of equal status per sensor, as :func:`status_runs` gives, computed without a per-sensor task.
 
-    Positions come from the two-pass ordered plan; each reading meets its
-    predecessor through a join on ``(sensor, position - 1)``; a run starts where
-    the status changes (null counts as a status), and the running count of
-    starts numbers the runs.  A run's summary is an aggregate with a partial
-    step, so a sensor, or a run, holding a third of all readings is spread
-    over many tasks.
+    A run starts where the status differs from that of the reading before (null
+    counts as a status), and the running count of starts numbers the runs.  A
+    run's summary is an aggregate with a partial step, so a sensor, or a run,
+    holding a third of all readings is spread over many tasks.
     """
-    r = readings(spark, folder).select("sensor_key", "seq", "ts", "status")
-    bucket = reading_bucket()
-    indexed = order.with_index(r, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket, name="pos")
-    indexed = materialize(indexed, spark, "status-positions")
-    prev = indexed.select("sensor_key", (F.col("pos") + 1).alias("pos"), F.col("status").alias("_prev"))
-    marked = indexed.join(prev, ["sensor_key", "pos"], "left").withColumn(
-        "_starts", ((F.col("pos") == 0) | ~F.col("status").eqNullSafe(F.col("_prev"))).cast("long")
-    )
-    numbered = order.running(
-        marked, {"_run": ("sum", F.col("_starts"))}, by=BY_SENSOR, order_by=READING_ORDER, bucket=bucket
-    )
+    r = readings(spark, folder, "ts", "status")
+    place = {"by": BY_SENSOR, "order_by": READING_ORDER, "bucket": reading_bucket()}
+    previous = order.with_previous(r, F.col("status"), **place)
+    starts = F.col("previous").isNull() | ~F.col("status").eqNullSafe(F.col("previous.value"))
+    numbered = order.running(previous, {"_run": ("sum", starts.cast("long"))}, **place)
     runs = numbered.groupBy("sensor_key", (F.col("_run") - 1).alias("run_no")).agg(
         F.any_value("status").alias("status"),
-        F.min_by("seq", "pos").alias("first_seq"),
-        F.max_by("seq", "pos").alias("last_seq"),
+        F.min(F.struct("ts", "seq")).alias("_first"),
+        F.max(F.struct("ts", "seq")).alias("_last"),
         F.count(F.lit(1)).alias("readings"),
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
     )
-    return runs.select(*STATUS_RUNS_SCHEMA.names)
+    return runs.select(
+        "sensor_key", "run_no", "status", F.col("_first.seq").alias("first_seq"), F.col("_last.seq").alias("last_seq"),
+        "readings", F.col("_first.ts").alias("started_at"), F.col("_last.ts").alias("ended_at"),
+    )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import hashtags, space_tokens
 from rivulet.operators import order, rate
 from rivulet.operators.enrich import enrich
-from rivulet.operators.sinks import deliver_once, materialize
-from rivulet.session import new_folder
+from rivulet.operators.sinks import deliver_once, materialize, read_if_written
+from rivulet.session import lasting_folder, new_folder
 from rivulet.sources.tables import read_records, read_table
 
 # Ordering within an author, or across all posts: creation time, then id.
@@ -30,9 +30,9 @@ def post_bucket():
     return rate.window_start("created_at", "second")
 
 
-def posts(spark: SparkSession, folder: str, where=None) -> DataFrame:
-    """One row per distinct post; ``where`` is applied before repeats are dropped."""
-    return read_records(spark, folder, "tweets", where)
+def posts(spark: SparkSession, folder: str, *columns: str, where=None) -> DataFrame:
+    """One row per distinct post: ``tweet_id`` and ``columns``; ``where`` is applied before repeats are dropped."""
+    return read_records(spark, folder, "tweets", where, columns)
 
 
 def post_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def extract_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 def tweet_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each post flattened into its space-separated tokens, with 0-based positions."""
-    p = posts(spark, folder).select("tweet_id", F.posexplode(space_tokens("body")).alias("pos", "token"))
+    p = posts(spark, folder, "body").select("tweet_id", F.posexplode(space_tokens("body")).alias("pos", "token"))
     return p.select("tweet_id", "pos", "token", F.col("token").startswith("#").alias("is_tag"))
 
 
@@ -143,14 +143,13 @@ SELECT author_id, handle, email, phone, updated_at FROM r WHERE rn = 1 AND op =
 """
 
 
-def current_authors(directory: DataFrame) -> DataFrame:
-    """Merge directory versions into one current record per author.
+def latest_versions(directory: DataFrame) -> DataFrame:
+    """The winning version of every author, deletes included.
 
     The latest version wins: greatest ``updated_at``; on a tie a delete beats
     an upsert, then the greatest email, phone and handle, nulls lowest.  The
     winner is a ``max`` over a struct that encodes this order, an aggregate
-    with a partial step.  Authors whose winner is a delete have no row, so the
-    result is the same for the input plus any older versions.
+    with a partial step.
     """
     rank = F.struct(
         F.col("updated_at"),
@@ -161,19 +160,30 @@ def current_authors(directory: DataFrame) -> DataFrame:
         F.col("op"),
     )
     latest = directory.groupBy("author_id").agg(F.max(rank).alias("w"))
-    return latest.where(F.col("w.op") == "upsert").select(
-        "author_id", "w.handle", "w.email", "w.phone", "w.updated_at"
-    )
+    return latest.select("author_id", "w.handle", "w.email", "w.phone", "w.op", "w.updated_at")
+
+
+def current_authors(directory: DataFrame) -> DataFrame:
+    """One current record per author; authors whose latest version is a delete have none."""
+    return latest_versions(directory).where(F.col("op") == "upsert").drop("op")
 
 
-def author_directory_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the directory versions into a current-author table and return it.
+def author_directory_current(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Upsert the directory versions into the current-author table at ``table`` and return the current records.
 
-    The table is written as Parquet keyed by ``author_id``; rewriting it from the
-    same versions yields the same rows.
+    The table holds the winning version of every author, deletes as well, so an
+    older version that comes later can't bring an author back.  Versions that
+    win against the stored ones are appended, and a read takes the latest of
+    each author; a rerun with the same input appends nothing.  Without ``table``
+    a new one is made.
     """
-    current = current_authors(read_table(spark, folder, "author_directory"))
-    return materialize(current.repartition("author_id"), spark, "author-directory-current")
+    table = table or new_folder(spark, "author-directory-current")
+    versions = read_table(spark, folder, "author_directory").select(
+        "author_id", "handle", "email", "phone", "op", "updated_at"
+    )
+    stored = read_if_written(spark, table, versions.schema)
+    latest_versions(stored.union(latest_versions(versions))).subtract(stored).write.mode("append").parquet(table)
+    return current_authors(spark.read.schema(versions.schema).parquet(table))
 
 
 TAG_AUTHOR_EMAILS_SQL = f"""
@@ -183,19 +193,22 @@ SELECT p.tweet_id, p.author_id, cur.email FROM p JOIN cur USING (author_id) WHER
 """
 
 
-def tag_author_emails(spark: SparkSession, folder: str, tag: str = "#akka", send=None) -> DataFrame:
+def tag_author_emails(
+    spark: SparkSession, folder: str, tag: str = "#akka", send=None, ledger: str | None = None
+) -> DataFrame:
     """Notify the current email of each author of a post with ``tag``.
 
-    Unknown, deleted and email-less authors are dropped.  One notification per
-    post is delivered through ``send`` (a callable taking a pandas frame of
-    ``tweet_id, author_id, email``), guarded by a delivery ledger keyed by
-    ``tweet_id`` so that a rerun sends no row twice.
+    Unknown, deleted and email-less authors are dropped.  Each post gives one
+    notification, ``tweet_id, author_id, email``, which goes through ``send``
+    as :func:`rivulet.operators.sinks.deliver_once` says, with ``tweet_id`` as
+    the key that tells a repeated delivery.  All runs over the same folder and
+    tag share a ledger unless ``ledger`` names another.
     """
     current = current_authors(read_table(spark, folder, "author_directory")).select("author_id", "email")
     authors = tag_authors(spark, folder, tag).select("tweet_id", "author_id")
     out = authors.join(current, "author_id").where(F.col("email").isNotNull())
-    out = out.select("tweet_id", "author_id", "email")
-    return deliver_once(out, spark, ["tweet_id"], "tag-author-emails", send)
+    ledger = ledger or lasting_folder(spark, "tag-author-emails", folder, tag)
+    return deliver_once(out.select("tweet_id", "author_id", "email"), spark, ["tweet_id"], ledger, send)
 
 
 # ---------------------------------------------------------------- authors
@@ -223,7 +236,7 @@ FROM (SELECT DISTINCT author_id, tweet_id, created_at FROM tweets)
 
 def post_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's posts numbered from 0 in (created_at, tweet_id) order."""
-    p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
+    p = posts(spark, folder, "author_id", "created_at")
     out = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=post_bucket(), name="idx")
     return out.select("author_id", "tweet_id", "idx")
 
@@ -238,9 +251,8 @@ SELECT author_id, CAST(pos AS INTEGER) AS pos, tweet_id, created_at FROM (
 
 def author_recent_posts(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The first ``n`` posts of each author, with their positions."""
-    p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
-    bucket = post_bucket()
-    out = order.take_first(p, n, by=["author_id"], order_by=POST_ORDER, bucket=bucket, name="pos")
+    p = posts(spark, folder, "author_id", "created_at")
+    out = order.take_first(p, n, by=["author_id"], order_by=POST_ORDER)
     return out.select("author_id", F.col("pos").cast("int").alias("pos"), "tweet_id", "created_at")
 
 
@@ -254,7 +266,7 @@ SELECT p.author_id, cur.handle, p.posts, p.first_at, p.last_at FROM p LEFT JOIN
 
 def author_post_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per author, first and last post time, and the current handle (null without a record)."""
-    p = posts(spark, folder).groupBy("author_id").agg(
+    p = posts(spark, folder, "author_id", "created_at").groupBy("author_id").agg(
         F.count(F.lit(1)).alias("posts"),
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
@@ -265,7 +277,7 @@ def author_post_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_release_schedule(spark: SparkSession, folder: str, period_seconds: float = 1.0) -> DataFrame:
     """Pace each author's posts to at most one per period, giving each post a release time."""
-    p = posts(spark, folder).select("author_id", "tweet_id", "created_at")
+    p = posts(spark, folder, "author_id", "created_at")
     period_us = int(round(period_seconds * 1_000_000))
     paced = rate.pace(p, by=["author_id"], order_by=POST_ORDER, ts_col="created_at", period_us=period_us,
                       bucket=post_bucket())
@@ -288,7 +300,7 @@ def upper_case_service(text: str) -> str:
 
 
 def _global_post_order(spark: SparkSession, folder: str) -> DataFrame:
-    p = posts(spark, folder).select("tweet_id", "created_at", "body")
+    p = posts(spark, folder, "created_at", "body")
     return order.with_index(p, order_by=POST_ORDER, bucket=post_bucket(), name="pos")
 
 
@@ -309,7 +321,7 @@ def enrich_posts_unordered(
     spark: SparkSession, folder: str, service=upper_case_service, concurrency: int = 4
 ) -> DataFrame:
     """As :func:`enrich_posts_ordered`, emitting answers as calls finish."""
-    p = posts(spark, folder).select("tweet_id", "body")
+    p = posts(spark, folder, "body")
     out = enrich(p, "body", "reply", service, concurrency=concurrency, ordered=False)
     return out.select("tweet_id", "reply")
 
@@ -320,23 +332,24 @@ SELECT DISTINCT t.tweet_id, t.author_id, cur.email FROM tweets t JOIN cur USING
 """
 
 
-def email_lookup_resume(spark: SparkSession, folder: str) -> DataFrame:
+def email_lookup_resume(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Each post author's current email; posts whose lookup fails are skipped.
 
     The lookup answers from the current directory and fails for authors
     without a current record.  The number of skipped posts is gathered in the
-    same pass and exposed as ``result.skipped`` (an ``Observation`` with key
-    ``skipped``, read after an action).
+    pass that writes the answers, and written to the table at ``report`` as its
+    one row, ``skipped``.
     """
     current = current_authors(read_table(spark, folder, "author_directory")).select(
         "author_id", "email", F.lit(True).alias("_found")
     )
-    looked = posts(spark, folder).select("tweet_id", "author_id").join(current, "author_id", "left")
-    obs = Observation("email_lookup")
-    looked = looked.observe(obs, F.count_if(F.col("_found").isNull()).alias("skipped"))
-    out = looked.where(F.col("_found")).select("tweet_id", "author_id", "email")
-    out.skipped = obs
-    return out
+    looked = posts(spark, folder, "author_id").join(current, "author_id", "left")
+    figures = Observation("email_lookup")
+    looked = looked.observe(figures, F.count_if(F.col("_found").isNull()).alias("skipped"))
+    answers = materialize(looked.where("_found").select("tweet_id", "author_id", "email"), spark, "email-lookup")
+    skipped = spark.createDataFrame([(figures.get["skipped"],)], "skipped long")
+    skipped.write.mode("error").parquet(report or new_folder(spark, "email-lookup-report"))
+    return answers
 
 
 def export_post_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -347,7 +360,7 @@ def export_post_lines(spark: SparkSession, folder: str, out_path: str | None = N
     files in name order gives the lines in order.  Posts with a null body are
     skipped.  Returns the written rows.
     """
-    p = posts(spark, folder, where=F.col("body").isNotNull()).select("tweet_id", "created_at", "body")
+    p = posts(spark, folder, "created_at", "body", where=F.col("body").isNotNull())
     bucket = post_bucket()
     numbered = order.with_index(p, order_by=POST_ORDER, bucket=bucket, name="line_no")
     rows = materialize(
@@ -385,27 +398,23 @@ def author_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int
     """Each author's posting sessions: posts in (created_at, tweet_id) order, cut where
     more than ``gap_minutes`` pass between consecutive posts.
 
-    Each post meets its predecessor through a join on ``(author, position - 1)``;
-    the running count of cuts numbers the sessions.  Sessions report posts,
+    The running count of cuts numbers the sessions.  Sessions report posts,
     first and last time and the number of distinct tags used, all aggregates
     with a partial step, so a hot author's long session is spread over tasks.
     """
-    p = posts(spark, folder).select("tweet_id", "author_id", "created_at", "body")
-    bucket = post_bucket()
-    indexed = order.with_index(p, by=["author_id"], order_by=POST_ORDER, bucket=bucket, name="pos")
-    indexed = materialize(indexed, spark, "author-post-positions")
-    prev = indexed.select("author_id", (F.col("pos") + 1).alias("pos"), F.col("created_at").alias("_prev"))
+    p = posts(spark, folder, "author_id", "created_at", "body")
+    p = p.select("tweet_id", "author_id", "created_at", hashtags("body").alias("tags"))
+    place = {"by": ["author_id"], "order_by": POST_ORDER, "bucket": post_bucket()}
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    cut = F.col("_prev").isNull() | (F.col("created_at") > F.col("_prev") + gap)
-    marked = indexed.join(prev, ["author_id", "pos"], "left").withColumn("_cut", cut.cast("long"))
-    numbered = order.running(
-        marked, {"_session": ("sum", F.col("_cut"))}, by=["author_id"], order_by=POST_ORDER, bucket=bucket
-    ).withColumn("session_no", F.col("_session") - 1)
+    cut = F.col("previous").isNull() | (F.col("created_at") > F.col("previous.value") + gap)
+    previous = order.with_previous(p, F.col("created_at"), **place)
+    numbered = order.running(previous, {"_session": ("sum", cut.cast("long"))}, **place)
+    numbered = numbered.withColumn("session_no", F.col("_session") - 1)
     sessions = numbered.groupBy("author_id", "session_no").agg(
         F.count(F.lit(1)).alias("posts"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
     )
     tags = (
-        numbered.select("author_id", "session_no", F.explode(hashtags("body")).alias("tag"))
+        numbered.select("author_id", "session_no", F.explode("tags").alias("tag"))
         .distinct()
         .groupBy("author_id", "session_no")
         .agg(F.count(F.lit(1)).alias("tags_used"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,6 +51,11 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, purpose: str, *names: str) -> str:
+    """The path under the work folder that every run with the same ``names`` uses."""
+    return f"{work_root(spark)}/{purpose}-{hashlib.sha256(repr(names).encode()).hexdigest()[:12]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the work folder for one run's output."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

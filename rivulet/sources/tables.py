@@ -7,6 +7,8 @@ column pruning and filter pushdown apply to every read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,39 +51,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-# Tables whose columns are all narrow.  Their repeats are dropped with a
-# distinct over every column: a hash aggregate whose plan no later projection
-# changes, so when a job uses the records twice (rows and their per-key
-# totals, say) both uses read the same exchange and the table is read and
-# shuffled once.
-NARROW = {"sensor_readings", "job_queue"}
-
-
-def distinct_records(df: DataFrame, name: str) -> DataFrame:
-    """One row per record of a raw table.
-
-    Rows equal in the identity columns are exact copies, so keeping any one is
-    exact.  Both forms plan as an aggregate with a map-side partial step, so a
-    hot key is combined before the shuffle; wide tables keep
-    ``dropDuplicates`` on the identity, which lets unused wide columns be
-    pruned from the scan.
-    """
-    if name in NARROW:
-        return df.distinct()
-    return df.dropDuplicates(IDENTITY[name])
-
-
-def read_records(spark: SparkSession, folder: str, name: str, where: F.Column | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, name: str, where: F.Column | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Read a raw table and drop exact repeats.
 
     ``where`` is a row-local condition applied before repeats are dropped:
     copies are exact, so they pass or fail together, and the shuffle that
-    drops them moves only the rows a job needs.
+    drops them moves only the rows a job needs.  ``columns`` are the columns
+    the job needs.  They are read with the identity of a record, and a distinct
+    over them is a hash aggregate with a map-side step, so a hot key is combined
+    before the shuffle.  Without ``columns`` a record has all of its columns.
     """
     df = read_table(spark, folder, name)
     if where is not None:
         df = df.where(where)
-    return distinct_records(df, name)
+    if columns is None:
+        return df.dropDuplicates(IDENTITY[name])
+    return df.select(*dict.fromkeys([*IDENTITY[name], *columns])).distinct()
 
 
 def not_nan(c) -> F.Column:

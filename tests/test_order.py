@@ -26,7 +26,7 @@ def _take_while(df):
 
 
 def test_shuffled_input_gives_the_same_answer(spark, small):
-    base = readings(spark, small).select("sensor_key", "seq", "ts", "status")
+    base = readings(spark, small, "ts", "status")
     shuffled = base.repartition(13, "seq").sortWithinPartitions(F.rand(7))
     single = base.coalesce(1)
     for op in (_positions, _take_while):
