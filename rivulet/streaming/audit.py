@@ -1,8 +1,7 @@
 """A run audit for streams: how each run ended (completed, stopped or failed, with the error).
 
 :func:`run_and_record` starts a stream, waits for its end, and appends one row
-to an audit table.  :class:`TerminationLog` is a listener that records the end
-of every stream of a session, including streams started elsewhere.
+to an audit table.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import StreamingQueryException
 
 AUDIT_SCHEMA = (
@@ -21,25 +20,6 @@ AUDIT_SCHEMA = (
 )
 
 
-class TerminationLog(StreamingQueryListener):
-    """Keeps ``(query_id, run_id, error)`` for every stream that ends in the session."""
-
-    def __init__(self):
-        self.ended: list[tuple[str, str, str | None]] = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        pass
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        self.ended.append((str(event.id), str(event.runId), event.exception))
-
-
 def run_and_record(
     spark: SparkSession,
     name: str,
