@@ -21,10 +21,14 @@ _LANE = 0x0001000100010001  # the lowest bit of each of four 16-bit counters
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its normal form: letters and digits, lowered, with single spaces between."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    norm = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " "))
-    return lines.select("doc_id", "pos", norm.alias("norm")).where("norm != ''").withColumn("line", F.xxhash64("norm"))
+    """``doc_id``, ``pos`` and ``raw`` of every line with a letter or digit."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
+    return lines.where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
+
+
+def _normal(raw: str) -> Column:
+    """A line's letters and digits, lowered, with single spaces between."""
+    return F.trim(F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", " "))
 
 
 def _simhash(lanes: list[Column], n: Column) -> Column:
@@ -39,7 +43,8 @@ def _simhash(lanes: list[Column], n: Column) -> Column:
 
 def _sketched(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pos``, ``line`` (the hash of its normal form) and ``simhash`` of every line with a word."""
-    words = _lines(docs).select("doc_id", "pos", "line", F.explode(F.split("norm", " ")).alias("word"))
+    lines = _lines(docs).select("doc_id", "pos", _normal("raw").alias("norm")).withColumn("line", F.xxhash64("norm"))
+    words = lines.select("doc_id", "pos", "line", F.explode(F.split("norm", " ")).alias("word"))
     hashed = words.select("doc_id", "pos", "line", F.xxhash64("word").alias("h"))
     lanes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(_LANE)).alias(f"lane{k}") for k in range(16)]
     counted = hashed.groupBy("doc_id", "pos", "line").agg(F.count("*").alias("n"), *lanes)
@@ -52,8 +57,30 @@ def _word_signs(norm: str) -> Column:
     return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
 
 
-def _similar_pairs(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between different lines whose SimHashes are close and whose texts are alike."""
+def _near(x: str, y: str) -> Column:
+    return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= DISTANCE
+
+
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of lines whose texts are alike."""
+    both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
+    edits = F.floor(F.greatest(F.length("s"), F.length("t")) * (1 - SIMILAR)).cast("int")
+    return both.withColumn("edits", edits).where("levenshtein(s, t, edits) >= 0").select("a", "b")
+
+
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``line`` and ``signs`` of the lines at ``places``; only these are normalised."""
+    found = _lines(docs).join(places.hint("merge"), ["doc_id", "pos"]).select("line", _normal("raw").alias("norm"))
+    return found.where(F.col("line") == F.xxhash64("norm")).groupBy("line").agg(F.min(_word_signs("norm")).alias("signs"))
+
+
+def _similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the different lines whose SimHashes are close and whose texts are alike.
+
+    Lines that share a block key are first compared with the smallest line
+    there.  Then every pair that isn't connected by that is compared, so many
+    variants of one line need few pairs, and no link between groups is missed.
+    """
     def block(at: int, size: int) -> Column:
         return F.shiftrightunsigned("simhash", at).bitwiseAND((1 << size) - 1)
 
@@ -63,19 +90,23 @@ def _similar_pairs(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Da
     # Lines with the same SimHash meet the others as one, through the smallest of them.
     same = lines.groupBy("simhash").agg(F.min("line").alias("line"), F.max("line").alias("last"))
     members = lines.join(same.where("line != last").select("simhash", F.col("line").alias("a")), "simhash").where("a != line")
-    left = same.select(F.explode(keys).alias("key"), F.col("line").alias("a"), F.col("simhash").alias("x"))
-    right = left.toDF("key", "b", "y")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= DISTANCE)
-    close = left.join(right, "key").where(near).select("a", "b").distinct()
-    pairs = materialize(close.union(members.select("a", F.col("line").alias("b"))), spark, "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = materialize(
-        _lines(docs).select("line", _word_signs("norm").alias("signs")).join(wanted.hint("merge"), "line", "left_semi").groupBy("line").agg(F.min("signs").alias("signs")),
-        spark, "line-texts",
-    )
-    both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
-    edits = F.floor(F.greatest(F.length("s"), F.length("t")) * (1 - SIMILAR)).cast("int")
-    return both.withColumn("edits", edits).where("levenshtein(s, t, edits) >= 0").select("a", "b")
+    members = materialize(members.select("a", F.col("line").alias("b")), spark, "equal-simhashes")
+    keyed = same.select(F.explode(keys).alias("key"), "line", "simhash")
+    others = keyed.toDF("k", "other", "y")
+    meets = (F.col("key") == F.col("k")) & (F.col("line") != F.col("other")) & _near("simhash", "y")
+    meeting = materialize(keyed.join(others, meets, "left_semi"), spark, "meeting-lines")
+
+    wanted = meeting.select("line").union(members.select("a")).union(members.select("b")).distinct()
+    texts = materialize(_texts(docs, lines.join(wanted, "line").select("line", "first.*")), spark, "line-texts")
+
+    least = meeting.groupBy("key").agg(F.min(F.struct("line", "simhash")).alias("least")).select("key", "least.*").toDF("key", "a", "x")
+    stars = meeting.join(least, "key").where((F.col("a") != F.col("line")) & _near("x", "simhash")).select("a", F.col("line").alias("b"))
+    linked = components(spark, _alike(stars.union(members).distinct(), texts))
+
+    parts = meeting.join(linked.toDF("line", "part"), "line", "left").select("key", "line", "simhash", F.coalesce("part", "line"))
+    left, right = parts.toDF("key", "a", "x", "p"), parts.toDF("key", "b", "y", "q")
+    apart = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & _near("x", "y"))
+    return linked.toDF("a", "b").union(_alike(apart.select("a", "b").distinct(), texts))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -94,7 +125,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         occurrences.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.min("simhash").alias("simhash")),
         spark, "distinct-lines",
     )
-    groups = components(spark, _similar_pairs(spark, docs, lines)).withColumnRenamed("node", "line")
+    groups = components(spark, _similar_lines(spark, docs, lines)).withColumnRenamed("node", "line")
     grouped = lines.join(groups, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("keep"))
     keep = grouped.join(firsts, "component").select("line", "keep")

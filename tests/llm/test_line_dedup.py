@@ -1,6 +1,6 @@
 import random
 
-from rivulet.llm.line_dedup import documents_repeated_lines, drop_repeated_lines, repeated_lines
+from rivulet.llm.line_dedup import _sketched, documents_repeated_lines, drop_repeated_lines, repeated_lines
 
 SCHEMA = "doc_id long, text string, n_chars long, line string, removed string"
 
@@ -43,3 +43,33 @@ def test_every_document_has_a_row_and_exact_copies_go(spark, small):
             if any(c.isalnum() for c in line):
                 assert line not in seen or pos in got[doc.doc_id].removed_lines
                 seen.add(line)
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_variants_are_grouped_as_by_comparing_all_pairs(spark):
+    rng = random.Random(6)
+    texts = []
+    for start in range(3):
+        line = [f"w{start}x{rng.randrange(400)}" for _ in range(60)]
+        for _ in range(40):
+            line = list(line)
+            line[rng.randrange(60)] = f"new{rng.randrange(400)}"
+            texts.append(line)
+    docs = frame(spark, [(i, " ".join(line)) for i, line in enumerate(texts)])
+    sketch = {r.doc_id: r.simhash for r in _sketched(docs.select("doc_id", "text")).collect()}
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if ((sketch[i] ^ sketch[j]) & (2**64 - 1)).bit_count() <= 3 and edits(texts[i], texts[j]) <= 6 and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    kept = {r.doc_id for r in repeated_lines(spark, docs).where("kept").collect()}
+    assert kept == set(group) and 3 <= len(kept) < len(texts)
