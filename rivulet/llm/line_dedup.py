@@ -15,7 +15,7 @@ from rivulet.sources.tables import table_path
 DISTANCE = 3  # bits in which the SimHashes of two similar lines may differ
 # The 64 bits in DISTANCE + 2 blocks: two similar lines agree on at least two whole blocks.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, bits
-SIMILAR = 0.9  # edit similarity: 1 - edited words / words of the longer line
+WORDS_PER_EDIT = 10  # of the longer line, for every edited word that two similar lines may differ in
 
 _LANE = 0x0001000100010001  # the lowest bit of each of four 16-bit counters
 
@@ -42,13 +42,13 @@ def _simhash(lanes: list[Column], n: Column) -> Column:
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos``, ``line`` (the hash of its normal form) and ``simhash`` of every line with a word."""
+    """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n`` (words) and ``simhash`` of every line with a word."""
     lines = _lines(docs).select("doc_id", "pos", _normal("raw").alias("norm")).withColumn("line", F.xxhash64("norm"))
     words = lines.select("doc_id", "pos", "line", F.explode(F.split("norm", " ")).alias("word"))
     hashed = words.select("doc_id", "pos", "line", F.xxhash64("word").alias("h"))
     lanes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(_LANE)).alias(f"lane{k}") for k in range(16)]
     counted = hashed.groupBy("doc_id", "pos", "line").agg(F.count("*").alias("n"), *lanes)
-    return counted.select("doc_id", "pos", "line", _simhash([F.col(f"lane{k}") for k in range(16)], F.col("n")).alias("simhash"))
+    return counted.select("doc_id", "pos", "line", "n", _simhash([F.col(f"lane{k}") for k in range(16)], F.col("n")).alias("simhash"))
 
 
 def _word_signs(norm: str) -> Column:
@@ -57,21 +57,30 @@ def _word_signs(norm: str) -> Column:
     return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
 
 
-def _near(x: str, y: str) -> Column:
-    return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= DISTANCE
+def _edits(n: Column, m: Column) -> Column:
+    """The edited words that similar lines of ``n`` and ``m`` words may differ in."""
+    return F.floor(F.greatest(n, m) / WORDS_PER_EDIT).cast("int")
+
+
+def _near(x: str, y: str, n: str, m: str) -> Column:
+    """Whether SimHashes ``x`` and ``y`` are close, and the lines' numbers of words no further apart than edits can bring them."""
+    close = F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= DISTANCE
+    return close & (F.abs(F.col(n) - F.col(m)) <= _edits(F.col(n), F.col(m)))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of lines whose texts are alike."""
     both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
-    edits = F.floor(F.greatest(F.length("s"), F.length("t")) * (1 - SIMILAR)).cast("int")
-    return both.withColumn("edits", edits).where("levenshtein(s, t, edits) >= 0").select("a", "b")
+    return both.withColumn("edits", _edits(F.length("s"), F.length("t"))).where("levenshtein(s, t, edits) >= 0").select("a", "b")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``line`` and ``signs`` of the lines at ``places``; only these are normalised."""
-    found = _lines(docs).join(places.hint("merge"), ["doc_id", "pos"]).select("line", _normal("raw").alias("norm"))
-    return found.where(F.col("line") == F.xxhash64("norm")).groupBy("line").agg(F.min(_word_signs("norm")).alias("signs"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
+    found = lines.join(places.hint("merge"), ["doc_id", "pos"]).select("line", _normal("raw").alias("norm"))
+    # Rows that repeat a doc_id with another text have other lines there.
+    signs = F.when(F.col("line") == F.xxhash64("norm"), _word_signs("norm"))
+    return found.select("line", signs.alias("signs")).groupBy("line").agg(F.min("signs").alias("signs"))
 
 
 def _similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -87,25 +96,25 @@ def _similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Da
     keys = F.array(*[
         F.xxhash64(F.lit(no), block(*one), block(*two)) for no, (one, two) in enumerate(combinations(BLOCKS, 2))
     ])
-    # Lines with the same SimHash meet the others as one, through the smallest of them.
-    same = lines.groupBy("simhash").agg(F.min("line").alias("line"), F.max("line").alias("last"))
-    members = lines.join(same.where("line != last").select("simhash", F.col("line").alias("a")), "simhash").where("a != line")
+    # Lines with the same SimHash and number of words meet the others as one, through the smallest of them.
+    same = lines.groupBy("simhash", "n").agg(F.min("line").alias("line"), F.max("line").alias("last"))
+    members = lines.join(same.where("line != last").select("simhash", "n", F.col("line").alias("a")), ["simhash", "n"]).where("a != line")
     members = materialize(members.select("a", F.col("line").alias("b")), spark, "equal-simhashes")
-    keyed = same.select(F.explode(keys).alias("key"), "line", "simhash")
-    others = keyed.toDF("k", "other", "y")
-    meets = (F.col("key") == F.col("k")) & (F.col("line") != F.col("other")) & _near("simhash", "y")
+    keyed = same.select(F.explode(keys).alias("key"), "line", "simhash", "n")
+    others = keyed.toDF("k", "other", "y", "m")
+    meets = (F.col("key") == F.col("k")) & (F.col("line") != F.col("other")) & _near("simhash", "y", "n", "m")
     meeting = materialize(keyed.join(others, meets, "left_semi"), spark, "meeting-lines")
 
     wanted = meeting.select("line").union(members.select("a")).union(members.select("b")).distinct()
     texts = materialize(_texts(docs, lines.join(wanted, "line").select("line", "first.*")), spark, "line-texts")
 
-    least = meeting.groupBy("key").agg(F.min(F.struct("line", "simhash")).alias("least")).select("key", "least.*").toDF("key", "a", "x")
-    stars = meeting.join(least, "key").where((F.col("a") != F.col("line")) & _near("x", "simhash")).select("a", F.col("line").alias("b"))
+    least = meeting.groupBy("key").agg(F.min(F.struct("line", "simhash", "n")).alias("least")).select("key", "least.*").toDF("key", "a", "x", "m")
+    stars = meeting.join(least, "key").where((F.col("a") != F.col("line")) & _near("x", "simhash", "n", "m")).select("a", F.col("line").alias("b"))
     linked = components(spark, _alike(stars.union(members).distinct(), texts))
 
-    parts = meeting.join(linked.toDF("line", "part"), "line", "left").select("key", "line", "simhash", F.coalesce("part", "line"))
-    left, right = parts.toDF("key", "a", "x", "p"), parts.toDF("key", "b", "y", "q")
-    apart = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & _near("x", "y"))
+    parts = meeting.join(linked.toDF("line", "part"), "line", "left").select("key", "line", "simhash", "n", F.coalesce("part", "line"))
+    left, right = parts.toDF("key", "a", "x", "n", "p"), parts.toDF("key", "b", "y", "m", "q")
+    apart = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & _near("x", "y", "n", "m"))
     return linked.toDF("a", "b").union(_alike(apart.select("a", "b").distinct(), texts))
 
 
@@ -122,7 +131,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     occurrences = materialize(_sketched(docs), spark, "lines")
     lines = materialize(
-        occurrences.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.min("simhash").alias("simhash")),
+        occurrences.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.min("simhash").alias("simhash"), F.min("n").alias("n")),
         spark, "distinct-lines",
     )
     groups = components(spark, _similar_lines(spark, docs, lines)).withColumnRenamed("node", "line")
