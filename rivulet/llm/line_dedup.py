@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +9,10 @@ from rivulet.llm.components import components
 from rivulet.operators.sinks import materialize
 from rivulet.sources.tables import table_path
 
-DISTANCE = 3  # bits in which the SimHashes of two similar lines may differ
-# The 64 bits in DISTANCE + 2 blocks: two similar lines agree on at least two whole blocks.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, bits
 WORDS_PER_EDIT = 10  # of the longer line, for every edited word that two similar lines may differ in
-
-_LANE = 0x0001000100010001  # the lowest bit of each of four 16-bit counters
+SHORTEST = WORDS_PER_EDIT - 1  # words of a line that can be similar to a different one
+RUN = 3  # successive words that are hashed as one
+SAMPLE, COMMON = 16, 10_000  # one line in SAMPLE is searched for the COMMON most frequent runs
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -31,24 +26,52 @@ def _normal(raw: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", " "))
 
 
-def _simhash(lanes: list[Column], n: Column) -> Column:
-    """Bit i is set if more than half of the words' hashes have it; lane k counts bits k, k+16, k+32 and k+48."""
-    bits = [
-        F.when(F.shiftrightunsigned(lane, 16 * part).bitwiseAND(0xFFFF) * 2 > n, F.lit(1 << (k + 16 * part) if k + 16 * part < 63 else -(1 << 63)))
-        .otherwise(F.lit(0)).cast("long")
-        for k, lane in enumerate(lanes) for part in range(4)
-    ]
-    return reduce(Column.bitwiseOR, bits)
+def _hashed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n`` (words) and ``words`` (their hashes) of every line with a word."""
+    lines = _lines(docs).select("doc_id", "pos", _normal("raw").alias("norm"))
+    split = lines.select("doc_id", "pos", F.xxhash64("norm").alias("line"), F.split("norm", " ").alias("split"))
+    return split.select("doc_id", "pos", "line", F.size("split").alias("n"), F.transform("split", lambda word: F.xxhash64(word)).alias("words"))
+
+
+def _runs() -> Column:
+    """The hashes of all runs of successive words."""
+    at = lambda i: [F.get("words", i + k) for k in range(RUN)]
+    return F.transform(F.sequence(F.lit(0), F.col("n") - RUN), lambda i: F.shiftrightunsigned(F.xxhash64(*at(i)), 2))
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n`` (words) and ``simhash`` of every line with a word."""
-    lines = _lines(docs).select("doc_id", "pos", _normal("raw").alias("norm")).withColumn("line", F.xxhash64("norm"))
-    words = lines.select("doc_id", "pos", "line", F.explode(F.split("norm", " ")).alias("word"))
-    hashed = words.select("doc_id", "pos", "line", F.xxhash64("word").alias("h"))
-    lanes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(_LANE)).alias(f"lane{k}") for k in range(16)]
-    counted = hashed.groupBy("doc_id", "pos", "line").agg(F.count("*").alias("n"), *lanes)
-    return counted.select("doc_id", "pos", "line", "n", _simhash([F.col(f"lane{k}") for k in range(16)], F.col("n")).alias("simhash"))
+def _common_runs(hashed: DataFrame) -> list[int]:
+    """Runs that are frequent in a sample of the lines."""
+    sample = hashed.where((F.pmod("line", F.lit(SAMPLE)) == 0) & (F.col("n") >= SHORTEST)).select("line", "n", "words").dropDuplicates(["line"])
+    counts = sample.select(F.explode(_runs()).alias("run")).groupBy("run").count().where("count > 1")
+    return [row.run for row in counts.orderBy(F.desc("count"), "run").limit(COMMON).collect()]
+
+
+def _keys(common: list[int]) -> Column:
+    """Runs of a line, of which any two similar lines share one.
+
+    An edit changes RUN runs at most, so in any order of all runs, the first
+    one that two similar lines share comes after no more runs than the edits
+    can change.  Common runs are last in the order, which keeps groups small.
+    """
+    late = f"run in ({', '.join(map(str, common))})" if common else "false"
+    ordered = F.array_sort(F.expr(f"transform(runs, run -> if({late}, run + {1 << 62}, run))"))
+    return F.array_distinct(F.slice(ordered, 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
+
+
+def _parities() -> list[Column]:
+    """128 bits, each telling whether the number of words with one remainder is odd: an edited word changes two at most."""
+    bit = "shiftleft(1L, cast(word & 63 as int))"
+    return [F.expr(f"aggregate(words, 0L, (bits, word) -> if(word & 64 = {part}, bits ^ {bit}, bits))") for part in (0, 64)]
+
+
+def _sketched(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``pos``, ``line``, ``n``, ``even``, ``odd`` and ``keys`` of every line with a word; the last three are null for short lines."""
+    hashed = _hashed(docs)
+    common = _common_runs(hashed)
+    long = F.col("n") >= SHORTEST
+    even, odd = _parities()
+    runs = hashed.select("doc_id", "pos", "line", "n", F.when(long, even).alias("even"), F.when(long, odd).alias("odd"), F.when(long, _runs()).alias("runs"))
+    return runs.select("doc_id", "pos", "line", "n", "even", "odd", F.when(long, _keys(common)).alias("keys"))
 
 
 def _word_signs(norm: str) -> Column:
@@ -62,10 +85,11 @@ def _edits(n: Column, m: Column) -> Column:
     return F.floor(F.greatest(n, m) / WORDS_PER_EDIT).cast("int")
 
 
-def _near(x: str, y: str, n: str, m: str) -> Column:
-    """Whether SimHashes ``x`` and ``y`` are close, and the lines' numbers of words no further apart than edits can bring them."""
-    close = F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= DISTANCE
-    return close & (F.abs(F.col(n) - F.col(m)) <= _edits(F.col(n), F.col(m)))
+def _near(a: str, b: str) -> Column:
+    """Whether the numbers of words and the parities of ``a`` and ``b`` are no further apart than edits can bring them."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    changed = sum(F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("even", "odd"))
+    return (F.abs(n - m) <= _edits(n, m)) & (changed <= 2 * _edits(n, m))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -84,61 +108,53 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect the different lines whose SimHashes are close and whose texts are alike.
+    """Links ``a``, ``b`` that connect the different lines whose texts are alike.
 
-    Lines that share a block key are first compared with the smallest line
-    there.  Then every pair that isn't connected by that is compared, so many
-    variants of one line need few pairs, and no link between groups is missed.
+    Lines that share a key are first compared with the smallest line there.
+    Then every pair that isn't connected by that is compared, so many variants
+    of one line need few pairs, and no link is missed.
     """
-    def block(at: int, size: int) -> Column:
-        return F.shiftrightunsigned("simhash", at).bitwiseAND((1 << size) - 1)
-
-    keys = F.array(*[
-        F.xxhash64(F.lit(no), block(*one), block(*two)) for no, (one, two) in enumerate(combinations(BLOCKS, 2))
-    ])
-    # Lines with the same SimHash and number of words meet the others as one, through the smallest of them.
-    same = lines.groupBy("simhash", "n").agg(F.min("line").alias("line"), F.max("line").alias("last"))
-    members = lines.join(same.where("line != last").select("simhash", "n", F.col("line").alias("a")), ["simhash", "n"]).where("a != line")
-    members = materialize(members.select("a", F.col("line").alias("b")), spark, "equal-simhashes")
-    keyed = same.select(F.explode(keys).alias("key"), "line", "simhash", "n")
-    others = keyed.toDF("k", "other", "y", "m")
-    meets = (F.col("key") == F.col("k")) & (F.col("line") != F.col("other")) & _near("simhash", "y", "n", "m")
-    meeting = materialize(keyed.join(others, meets, "left_semi"), spark, "meeting-lines")
-
-    wanted = meeting.select("line").union(members.select("a")).union(members.select("b")).distinct()
+    keyed = lines.select(F.explode("keys").alias("key"), "line")
+    shared = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi")).where("lo != hi").select("key")
+    sketches = lines.select("line", F.struct("line", "n", "even", "odd").alias("a"))
+    members = materialize(keyed.join(shared, "key", "left_semi").join(sketches, "line").select("key", "a"), spark, "shared-keys")
+    others = members.toDF("k", "b")
+    meets = (F.col("key") == F.col("k")) & (F.col("a.line") != F.col("b.line")) & _near("a", "b")
+    meeting = materialize(members.join(others, meets, "left_semi"), spark, "meeting-lines")
+
+    wanted = meeting.select("a.line").distinct()
     texts = materialize(_texts(docs, lines.join(wanted, "line").select("line", "first.*")), spark, "line-texts")
 
-    least = meeting.groupBy("key").agg(F.min(F.struct("line", "simhash", "n")).alias("least")).select("key", "least.*").toDF("key", "a", "x", "m")
-    stars = meeting.join(least, "key").where((F.col("a") != F.col("line")) & _near("x", "simhash", "n", "m")).select("a", F.col("line").alias("b"))
-    linked = components(spark, _alike(stars.union(members).distinct(), texts))
+    ends = [F.col("a.line").alias("a"), F.col("b.line").alias("b")]
+    least = meeting.groupBy("key").agg(F.min("a").alias("b"))
+    stars = meeting.join(least, "key").where((F.col("a.line") != F.col("b.line")) & _near("a", "b")).select(*ends)
+    linked = components(spark, _alike(stars.distinct(), texts))
 
-    parts = meeting.join(linked.toDF("line", "part"), "line", "left").select("key", "line", "simhash", "n", F.coalesce("part", "line"))
-    left, right = parts.toDF("key", "a", "x", "n", "p"), parts.toDF("key", "b", "y", "m", "q")
-    apart = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & _near("x", "y", "n", "m"))
-    return linked.toDF("a", "b").union(_alike(apart.select("a", "b").distinct(), texts))
+    parts = meeting.withColumn("line", F.col("a.line")).join(linked.toDF("line", "part"), "line", "left").select("key", "a", F.coalesce("part", "line"))
+    left, right = parts.toDF("key", "a", "p"), parts.toDF("key", "b", "q")
+    apart = left.join(right, "key").where((F.col("a.line") < F.col("b.line")) & (F.col("p") != F.col("q")) & _near("a", "b"))
+    return linked.toDF("a", "b").union(_alike(apart.select(*ends).distinct(), texts))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every line with a word: ``doc_id``, ``pos`` (from 0) and ``kept``.
 
-    Lines are alike if their letters and digits are the same, or if their
-    SimHashes differ in three bits at most and one edited word in ten or fewer
-    leads from one to the other.  Of each group connected that way, the
-    occurrence with the smallest doc_id and position is kept.  Lines without a
-    letter or digit take no part.  Equal lines go on as one before any two
-    are compared.
+    Lines are alike if their letters and digits are the same, or if one edited
+    word in ten or fewer leads from one to the other.  Of each group connected
+    that way, the occurrence with the smallest doc_id and position is kept.
+    Lines without a letter or digit take no part.  Equal lines go on as one
+    before any two are compared.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    occurrences = materialize(_sketched(docs), spark, "lines")
-    lines = materialize(
-        occurrences.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.min("simhash").alias("simhash"), F.min("n").alias("n")),
-        spark, "distinct-lines",
-    )
+    occurrences = materialize(_sketched(spark, docs), spark, "lines")
+    same = [F.any_value(c).alias(c) for c in ("n", "even", "odd", "keys")]
+    lines = materialize(occurrences.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), *same), spark, "distinct-lines")
     groups = components(spark, _similar_lines(spark, docs, lines)).withColumnRenamed("node", "line")
-    grouped = lines.join(groups, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
+    grouped = lines.select("line", "first").join(groups, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("keep"))
     keep = grouped.join(firsts, "component").select("line", "keep")
-    return occurrences.join(keep, "line").select("doc_id", "pos", (F.struct("doc_id", "pos") == F.col("keep")).alias("kept"))
+    places = occurrences.select("doc_id", "pos", "line").distinct()
+    return places.join(keep, "line").select("doc_id", "pos", (F.struct("doc_id", "pos") == F.col("keep")).alias("kept"))
 
 
 def removed_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:

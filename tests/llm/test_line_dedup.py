@@ -1,6 +1,6 @@
 import random
 
-from rivulet.llm.line_dedup import _sketched, documents_repeated_lines, drop_repeated_lines, repeated_lines
+from rivulet.llm.line_dedup import documents_repeated_lines, drop_repeated_lines, repeated_lines
 
 SCHEMA = "doc_id long, text string, n_chars long, line string, removed string"
 
@@ -54,6 +54,22 @@ def edits(a, b):
     return row[-1]
 
 
+def first_of_each_group(texts):
+    """The smallest position in each group of similar texts, from comparing all pairs."""
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and edits(texts[i], texts[j]) <= max(len(texts[i]), len(texts[j])) // 10:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    return set(group)
+
+
+def kept(spark, texts):
+    docs = frame(spark, [(i, " ".join(line)) for i, line in enumerate(texts)])
+    return {r.doc_id for r in repeated_lines(spark, docs).where("kept").collect()}
+
+
 def test_variants_are_grouped_as_by_comparing_all_pairs(spark):
     rng = random.Random(6)
     texts = []
@@ -61,15 +77,28 @@ def test_variants_are_grouped_as_by_comparing_all_pairs(spark):
         line = [f"w{start}x{rng.randrange(400)}" for _ in range(60)]
         for _ in range(40):
             line = list(line)
-            line[rng.randrange(60)] = f"new{rng.randrange(400)}"
+            for at in rng.sample(range(60), rng.choice([1, 4, 7])):
+                line[at] = f"new{rng.randrange(400)}"
             texts.append(line)
-    docs = frame(spark, [(i, " ".join(line)) for i, line in enumerate(texts)])
-    sketch = {r.doc_id: r.simhash for r in _sketched(docs.select("doc_id", "text")).collect()}
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if ((sketch[i] ^ sketch[j]) & (2**64 - 1)).bit_count() <= 3 and edits(texts[i], texts[j]) <= 6 and group[i] != group[j]:
-                old, new = max(group[i], group[j]), min(group[i], group[j])
-                group = [new if g == old else g for g in group]
-    kept = {r.doc_id for r in repeated_lines(spark, docs).where("kept").collect()}
-    assert kept == set(group) and 3 <= len(kept) < len(texts)
+    expected = first_of_each_group(texts)
+    assert kept(spark, texts) == expected and 3 <= len(expected) < len(texts)
+
+
+def test_every_variant_at_the_edit_limit_is_found(spark):
+    rng = random.Random(7)
+    texts, firsts = [], set()
+    for size in (10, 11, 19, 20, 35, 50, 100):
+        for _ in range(20):
+            line = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+            near, far = list(line), list(line)
+            for k, at in enumerate(rng.sample(range(size), size // 10)):
+                near[at] = f"new{k}"
+            if rng.random() < 0.5:
+                near = list(line)
+                for at in sorted(rng.sample(range(size), size // 10), reverse=True):
+                    del near[at]
+            for k, at in enumerate(rng.sample(range(size), size // 10 + 1)):
+                far[at] = f"far{k}x{rng.randrange(10**6)}"
+            firsts |= {len(texts), len(texts) + 2}
+            texts += [line, near, far]
+    assert kept(spark, texts) == firsts
