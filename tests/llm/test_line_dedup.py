@@ -102,3 +102,15 @@ def test_every_variant_at_the_edit_limit_is_found(spark):
             firsts |= {len(texts), len(texts) + 2}
             texts += [line, near, far]
     assert kept(spark, texts) == firsts
+
+
+def test_lines_of_mostly_one_word_are_compared_with_each_other(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(15):
+        line = ["0"] * 24 + [str(rng.randrange(1, 10**6)) for _ in range(16)]
+        rng.shuffle(line)
+        near = list(line)
+        near[near.index("0")] = "1"
+        texts += [line, near]
+    assert kept(spark, texts) == set(range(0, 30, 2))
