@@ -15,6 +15,7 @@ from rivulet.sources.tables import table_path
 
 SAMPLE_TEXTS = 50  # learned from for each language
 SAMPLE_CHARS = 1000  # of each of them
+SAMPLE_PIECES = 10  # that these are taken in, from all parts of the text
 PIECE = 4096  # bytes that are compressed at a time, so that the dictionary counts as much in long texts
 LEVEL, SHORTEST_MATCH = 6, 4  # lower levels miss too many matches with the dictionary
 NARROW = 0.02  # share by which the runner-up must be longer for a prediction to be certain
@@ -26,16 +27,29 @@ _RESULT = T.StructType([
 ])
 
 
+def _sample(text: str) -> Column:
+    """A text of up to 1000 characters, or one piece from each tenth of a longer one, at a place chosen by hash."""
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    part = F.floor(F.length(text) / SAMPLE_PIECES).cast("int")
+    pieces = [
+        F.substring(text, k * part + F.pmod(F.xxhash64(text, F.lit(k)), part - size + 1).cast("int") + 1, F.lit(size))
+        for k in range(SAMPLE_PIECES)
+    ]
+    return F.when(F.length(text) <= SAMPLE_CHARS, F.col(text)).otherwise(F.concat_ws("\n", *pieces))
+
+
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
-    """Sample text of each language: at most 50 texts of 1000 characters, taken by hash order.
+    """Sample text of each language: 1000 characters of each of at most 50 different texts, taken by hash order.
 
     Rows with a null or empty text or a null language are left out.
     """
     usable = labelled.where(f"length({text}) > 0 and {lang} is not null").select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    order = Window.partitionBy("lang").orderBy("h", "text")
+    hashed = usable.withColumn("h", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("h")
+    chosen = hashed.select("lang", "h").distinct().withColumn("no", F.row_number().over(order)).where(F.col("no") <= SAMPLE_TEXTS)
     sample = (
-        usable.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("h"))
-        .withColumn("no", F.row_number().over(order)).where(F.col("no") <= SAMPLE_TEXTS)
+        hashed.join(F.broadcast(chosen.select("lang", "h")), ["lang", "h"]).select("lang", "h", _sample("text").alias("text"))
+        .groupBy("lang", "h").agg(F.min("text").alias("text"))
         .groupBy("lang").agg(F.array_sort(F.collect_list("text")).alias("texts"))
     )
     return {row.lang: "\n".join(row.texts).lower().encode() for row in sample.collect()}

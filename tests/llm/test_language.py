@@ -18,3 +18,12 @@ def test_odd_texts_and_nothing_learned(spark):
     found = {r.doc_id: r.p for r in docs.select("doc_id", identify(F.col("text"), learned).alias("p")).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["und", "und", "und", "en"]
     assert docs.select(identify(F.col("text"), {}).alias("p")).where("p.lang_pred != 'und'").count() == 0
+
+
+def test_copies_count_once_and_all_parts_of_a_text_are_learned_from(spark):
+    texts = [f"text number {i}" for i in range(40)]
+    long = "opening " * 500 + "ending " * 500
+    rows = [(t, "en") for t in texts for _ in range(60)] + [(long, "de")]
+    learned = learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(learned["en"].decode().split("\n")) == sorted(texts)
+    assert b"opening" in learned["de"] and b"ending" in learned["de"] and len(learned["de"]) < 1100
