@@ -144,15 +144,17 @@ def low_branches(pages: DataFrame) -> DataFrame:
     All pages of a host are laid over each other by the path of tags, classes
     and ids.  Where a branch always looks the same (the tags below it) and says
     the same (its text), the entropy of what occurs there is low; it is divided
-    by that of as many different occurrences.  Counts are summed per distinct
-    content before they meet, so a host with most of the pages is no burden.
+    by that of as many different occurrences.  Copies of a page count once, so they
+    don't make the branches of other pages look repeated.  Counts are summed per
+    distinct content before they meet, so a host with most of the pages is no burden.
     """
 
     @F.pandas_udf("array<struct<path:long,presentation:long,content:long>>")
     def branches(sources: pd.Series) -> pd.Series:
         return pd.Series([Page(source or "", branches=True).branches for source in sources])
 
-    found = pages.select(host_of("url").alias("host"), F.explode(branches("html")).alias("b"))
+    parsed = pages.select(host_of("url").alias("host"), F.xxhash64("html").alias("page"), branches("html").alias("branches"))
+    found = parsed.dropDuplicates(["host", "page"]).select("host", F.explode("branches").alias("b"))
     kinds = F.explode(F.array(
         F.struct(F.lit(1 - CONTENT_WEIGHT).alias("weight"), F.col("b.presentation").alias("value")),
         F.struct(F.lit(CONTENT_WEIGHT).alias("weight"), F.col("b.content").alias("value")),

@@ -33,6 +33,13 @@ def test_branches_that_a_host_repeats_are_removed(spark):
     assert main_text(spark, spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_copies_of_a_page_leave_the_lists_of_other_pages(spark):
+    page = "<body><article><p>Text {0}</p><ul><li>Fact {0}</li></ul></article>"
+    rows = [(i, "https://a.example/", page.format(max(i, 79)), "c", "c") for i in range(100)]
+    got = main_text(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {max(i, 79)}\n\nFact {max(i, 79)}" for i in range(100)}
+
+
 def test_articles_of_the_tables_are_whole(spark, small):
     """Every given page has one article of headings and paragraphs, which is its whole main text."""
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
