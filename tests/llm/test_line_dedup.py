@@ -114,3 +114,16 @@ def test_lines_of_mostly_one_word_are_compared_with_each_other(spark):
         near[near.index("0")] = "1"
         texts += [line, near]
     assert kept(spark, texts) == set(range(0, 30, 2))
+
+
+def test_a_line_may_have_any_number_of_words(spark):
+    line = ["many"] * 100_000
+    assert kept(spark, [line, ["other"], line]) == {0, 1}
+
+
+def test_a_repeated_row_is_compared_as_one(spark):
+    rng = random.Random(4)
+    line = rng.choices([f"word{i}" for i in range(900)], k=300)
+    near = line[:150] + ["other"] + line[151:]
+    rows = [(1, " ".join(line)), (2, " ".join(near)), (2, " ".join(near))]
+    assert sorted((r.doc_id, r.kept) for r in repeated_lines(spark, frame(spark, rows)).collect()) == [(1, True), (2, False)]
