@@ -14,7 +14,7 @@ from rivulet.sources.tables import table_path
 
 SCALE = 64
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
-DEPTHS = (0.25, 0.5)  # of the lists, after which bounds are compared; then the lists are read to their ends
+DEPTHS = (0.25, 0.5, 0.75, 0.9)  # of the lists, after which bounds are compared; then the lists are read to their ends
 FEW = 0.05  # share of rows still possible at which their final scores are resolved one by one
 
 
@@ -101,18 +101,8 @@ def _matrices(data: list[bytes], asks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return both[asks], both[~asks]
 
 
-def best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, vec_ids: np.ndarray, k: int) -> tuple:
-    """Query ids, vector ids and scores of each query's ``k`` best.
-
-    There is one sorted list for each component, read from the top where the
-    query's weight is positive and from the bottom where it is negative.  Down
-    to the depth read, a row's components are known; below it, each lies
-    between the last value read and the list's end.  That bounds every score.
-    A row whose upper bound is under the k-th best lower bound is out.
-    """
-    if not len(queries) or not len(vectors):
-        return [], [], []
-    own = query_ids[:, None] == vec_ids[None, :]
+def possible(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors the bounds leave among each query's ``k`` best; ``own`` marks those that are the query itself."""
     weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
     lists = np.sort(vectors, axis=0)
     alive = ~own
@@ -129,6 +119,22 @@ def best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, vec_id
             alive &= upper >= bar[:, None]
             if alive.mean() <= FEW:
                 break
+    return alive
+
+
+def best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, vec_ids: np.ndarray, k: int) -> tuple:
+    """Query ids, vector ids and scores of each query's ``k`` best.
+
+    There is one sorted list for each component, read from the top where the
+    query's weight is positive and from the bottom where it is negative.  Down
+    to the depth read, a row's components are known; below it, each lies
+    between the last value read and the list's end.  That bounds every score.
+    A row whose upper bound is under the k-th best lower bound is out.
+    """
+    if not len(queries) or not len(vectors):
+        return [], [], []
+    own = query_ids[:, None] == vec_ids[None, :]
+    alive = possible(queries, vectors, own, k)
     q, v = np.nonzero(alive)
     if alive.mean() <= FEW:
         scores = np.concatenate([(queries[q[i : i + 65536]] * vectors[v[i : i + 65536]]).sum(1) for i in range(0, len(q), 65536)] or [np.empty(0)])

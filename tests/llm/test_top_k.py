@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from rivulet.llm import top_k as module
-from rivulet.llm.top_k import best, top_k
+from rivulet.llm.top_k import FEW, best, possible, top_k
 
 
 def brute(vectors, ids, query, k):
@@ -43,3 +43,10 @@ def test_blocks_and_odd_rows(spark, monkeypatch):
             mine = sorted((r["rank"], r.vec_id, r.score) for r in got if r.query_id == i)
             assert [m[1:] for m in mine] == brute(vectors, ids, (i, v), 5)
     assert {r.query_id for r in got} == {i for i in ids if i % 20 == 0}
+
+
+def test_bounds_leave_few_rows():
+    vectors = np.floor(np.random.default_rng(3).normal(0, 8, (2000, 64))).astype(np.float32)
+    own = np.arange(0, 2000, 20)[:, None] == np.arange(2000)[None, :]
+    left = possible(vectors[::20], vectors, own, 20)
+    assert left.mean() <= FEW and (left.sum(1) >= 20).all()
