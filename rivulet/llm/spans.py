@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 PIECE = 4_194_304  # bytes of text that are worked on at a time, unless one text is longer
 PADDING = 16  # zero bytes after the texts, so that words can be read eight bytes at a time
@@ -38,8 +39,8 @@ def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.Recor
 
 
 def runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of bytes ``b`` with ``inside[b]``; the last byte must not be one."""
-    edges = np.flatnonzero(np.diff(inside[data], prepend=False))
+    """Starts and ends of the runs of bytes ``b`` with ``inside[b]``, which a line feed must not be."""
+    edges = np.flatnonzero(np.diff(inside[data[:-PADDING]], prepend=False))
     return edges[::2], edges[1::2]
 
 
@@ -47,3 +48,22 @@ def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     """The up to eight bytes from each start on as one number each, in byte order, filled up with zeros."""
     windows = np.ndarray((len(data) - 7,), ">u8", data, strides=(1,))
     return windows[starts].astype(np.uint64) & _MASKS[np.clip(lengths, 0, 8)]
+
+
+def hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    found = lengths.astype(np.uint64)
+    left = np.arange(len(starts))
+    for at in range(0, 64, 8):
+        found[left] = _mixed(found[left] ^ eight_bytes(data, starts[left] + at, lengths[left] - at))
+        left = left[lengths[left] > at + 8]
+    for i in left:
+        found[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i] + lengths[i]])
+    return found
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread every bit over the whole number, one to one."""
+    x = (x + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
