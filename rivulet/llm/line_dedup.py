@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
@@ -12,7 +12,8 @@ from rivulet.sources.tables import table_path
 WORDS_PER_EDIT = 10  # of the longer line, for every edited word that two similar lines may differ in
 SHORTEST = WORDS_PER_EDIT - 1  # words of a line that can be similar to a different one
 RUN = 3  # successive words that are hashed as one
-SAMPLE, COMMON = 16, 10_000  # one line in SAMPLE is searched for the COMMON most frequent runs
+SAMPLE, COMMON = 16, 10_000  # one document in SAMPLE is searched for the COMMON most frequent runs
+FREQUENT = 100_000  # a line is frequent from this part of all lines on
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -26,11 +27,10 @@ def _normal(raw: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", " "))
 
 
-def _hashed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n`` (words) and ``words`` (their hashes) of every line with a word."""
-    lines = _lines(docs).select("doc_id", "pos", _normal("raw").alias("norm"))
-    split = lines.select("doc_id", "pos", F.xxhash64("norm").alias("line"), F.split("norm", " ").alias("split"))
-    return split.select("doc_id", "pos", "line", F.size("split").alias("n"), F.transform("split", lambda word: F.xxhash64(word)).alias("words"))
+def _split(lines: DataFrame) -> DataFrame:
+    """The lines, whose normal form is ``norm``, with ``n`` (words) and ``words`` (their hashes)."""
+    split = lines.withColumn("_split", F.split("norm", " "))
+    return split.select(*lines.columns, F.size("_split").alias("n"), F.transform("_split", lambda word: F.xxhash64(word)).alias("words"))
 
 
 def _runs() -> Column:
@@ -39,10 +39,11 @@ def _runs() -> Column:
     return F.transform(F.sequence(F.lit(0), F.col("n") - RUN), lambda i: F.shiftrightunsigned(F.xxhash64(*at(i)), 2))
 
 
-def _common_runs(hashed: DataFrame) -> list[int]:
-    """Runs that are frequent in a sample of the lines."""
-    sample = hashed.where((F.pmod("line", F.lit(SAMPLE)) == 0) & (F.col("n") >= SHORTEST)).select("line", "n", "words").dropDuplicates(["line"])
-    counts = sample.select(F.explode(_runs()).alias("run")).groupBy("run").count().where("count > 1")
+def _common_runs(docs: DataFrame) -> list[int]:
+    """Runs that are frequent in a sample of the documents."""
+    sample = _lines(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)).select(_normal("raw").alias("norm")).distinct()
+    runs = _split(sample).where(F.col("n") >= SHORTEST).select(F.explode(_runs()).alias("run"))
+    counts = runs.groupBy("run").count().where("count > 1")
     return [row.run for row in counts.orderBy(F.desc("count"), "run").limit(COMMON).collect()]
 
 
@@ -54,7 +55,7 @@ def _keys(common: list[int]) -> Column:
     can change.  Common runs are last in the order, which keeps groups small.
     """
     late = f"run in ({', '.join(map(str, common))})" if common else "false"
-    ordered = F.array_sort(F.expr(f"transform(runs, run -> if({late}, run + {1 << 62}, run))"))
+    ordered = F.sort_array(F.expr(f"transform(runs, run -> if({late}, run + {1 << 62}, run))"))
     return F.array_distinct(F.slice(ordered, 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
 
 
@@ -64,14 +65,15 @@ def _parities() -> list[Column]:
     return [F.expr(f"aggregate(words, 0L, (bits, word) -> if(word & 64 = {part}, bits ^ {bit}, bits))") for part in (0, 64)]
 
 
-def _sketched(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos``, ``line``, ``n``, ``even``, ``odd`` and ``keys`` of every line with a word; the last three are null for short lines."""
-    hashed = _hashed(docs)
-    common = _common_runs(hashed)
+def _sketched(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n``, ``even``, ``odd`` and ``keys`` of every line with a word; the last three are null for short lines."""
+    common = _common_runs(docs)
     long = F.col("n") >= SHORTEST
     even, odd = _parities()
-    runs = hashed.select("doc_id", "pos", "line", "n", F.when(long, even).alias("even"), F.when(long, odd).alias("odd"), F.when(long, _runs()).alias("runs"))
-    return runs.select("doc_id", "pos", "line", "n", "even", "odd", F.when(long, _keys(common)).alias("keys"))
+    split = _split(_lines(docs).select("doc_id", "pos", _normal("raw").alias("norm")))
+    columns = ["doc_id", "pos", "n"]
+    runs = split.select(*columns, F.xxhash64("norm").alias("line"), F.when(long, even).alias("even"), F.when(long, odd).alias("odd"), F.when(long, _runs()).alias("runs"))
+    return runs.select(*columns, "line", "even", "odd", F.when(long, _keys(common)).alias("keys"))
 
 
 def _word_signs(norm: str) -> Column:
@@ -101,23 +103,38 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``line`` and ``signs`` of the lines at ``places``; only these are normalised."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    found = lines.join(places.hint("merge"), ["doc_id", "pos"]).select("line", _normal("raw").alias("norm"))
+    found = lines.join(places, ["doc_id", "pos"]).select("line", _normal("raw").alias("norm"))
     # Rows that repeat a doc_id with another text have other lines there.
     signs = F.when(F.col("line") == F.xxhash64("norm"), _word_signs("norm"))
     return found.select("line", signs.alias("signs")).groupBy("line").agg(F.min("signs").alias("signs"))
 
 
-def _similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _shared_keys(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
+    """``key`` and ``line`` of the keys that different lines share.
+
+    A line that many documents repeat gives its keys only where it first
+    occurs.  At most FREQUENT lines are that frequent, so they can be sent to
+    every task; the copies of others are too few to weigh on a key.
+    """
+    total = lines.agg(F.sum("copies")).first()[0] or 0
+    frequent = lines.where((F.col("copies") > 1) & (F.col("copies") * FREQUENT >= total)).select("line", "first")
+    once = occurrences.where("keys is not null").join(F.broadcast(frequent), "line", "left")
+    once = once.where(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "pos")))
+    same = Window.partitionBy("key")
+    keyed = once.select("line", F.explode("keys").alias("key")).withColumns({"lo": F.min("line").over(same), "hi": F.max("line").over(same)})
+    return keyed.where("lo != hi").select("key", "line").distinct()
+
+
+def _similar_lines(spark: SparkSession, docs: DataFrame, occurrences: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect the different lines whose texts are alike.
 
-    Lines that share a key are first compared with the smallest line there.
-    Then every pair that isn't connected by that is compared, so many variants
-    of one line need few pairs, and no link is missed.
+    Lines that share a key are first compared with the one of them that has the
+    most copies, which is likely the original of the others.  Then every pair
+    that isn't connected by that is compared, so many variants of one line need
+    few pairs, and no link is missed.
     """
-    keyed = lines.select(F.explode("keys").alias("key"), "line")
-    shared = keyed.groupBy("key").agg(F.min("line").alias("lo"), F.max("line").alias("hi")).where("lo != hi").select("key")
-    sketches = lines.select("line", F.struct("line", "n", "even", "odd").alias("a"))
-    members = materialize(keyed.join(shared, "key", "left_semi").join(sketches, "line").select("key", "a"), spark, "shared-keys")
+    shared = materialize(_shared_keys(occurrences, lines), spark, "shared-keys")
+    members = shared.join(lines, "line").select("key", F.struct("copies", "line", "n", "even", "odd").alias("a"))
     others = members.toDF("k", "b")
     meets = (F.col("key") == F.col("k")) & (F.col("a.line") != F.col("b.line")) & _near("a", "b")
     meeting = materialize(members.join(others, meets, "left_semi"), spark, "meeting-lines")
@@ -126,8 +143,8 @@ def _similar_lines(spark: SparkSession, docs: DataFrame, lines: DataFrame) -> Da
     texts = materialize(_texts(docs, lines.join(wanted, "line").select("line", "first.*")), spark, "line-texts")
 
     ends = [F.col("a.line").alias("a"), F.col("b.line").alias("b")]
-    least = meeting.groupBy("key").agg(F.min("a").alias("b"))
-    stars = meeting.join(least, "key").where((F.col("a.line") != F.col("b.line")) & _near("a", "b")).select(*ends)
+    original = meeting.groupBy("key").agg(F.max("a").alias("b"))
+    stars = meeting.join(original, "key").where((F.col("a.line") != F.col("b.line")) & _near("a", "b")).select(*ends)
     linked = components(spark, _alike(stars.distinct(), texts))
 
     parts = meeting.withColumn("line", F.col("a.line")).join(linked.toDF("line", "part"), "line", "left").select("key", "a", F.coalesce("part", "line"))
@@ -146,10 +163,11 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     before any two are compared.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    occurrences = materialize(_sketched(spark, docs), spark, "lines")
-    same = [F.any_value(c).alias(c) for c in ("n", "even", "odd", "keys")]
-    lines = materialize(occurrences.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), *same), spark, "distinct-lines")
-    groups = components(spark, _similar_lines(spark, docs, lines)).withColumnRenamed("node", "line")
+    occurrences = materialize(_sketched(docs), spark, "lines")
+    same = [F.any_value(c).alias(c) for c in ("n", "even", "odd")]
+    first = F.min(F.struct("doc_id", "pos")).alias("first")
+    lines = materialize(occurrences.groupBy("line").agg(first, F.count("*").alias("copies"), *same), spark, "distinct-lines")
+    groups = components(spark, _similar_lines(spark, docs, occurrences, lines)).withColumnRenamed("node", "line")
     grouped = lines.select("line", "first").join(groups, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("keep"))
     keep = grouped.join(firsts, "component").select("line", "keep")
