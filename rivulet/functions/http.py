@@ -41,7 +41,7 @@ def query_param(url: Column, name: str) -> Column:
     pairs = F.split(url_query(url), "&", -1)
     named = F.filter(pairs, lambda p: form_decode(F.substring_index(p, "=", 1)) == F.lit(name))
     first = F.get(named, 0)
-    raw_value = F.when(first.contains("="), F.regexp_extract(first, "^[^=]*=(.*)$", 1)).otherwise(F.lit(""))
+    raw_value = F.when(first.contains("="), F.substring(first, F.locate("=", first) + 1, F.length(first))).otherwise(F.lit(""))
     return F.when(first.isNotNull(), form_decode(raw_value))
 
 
@@ -61,6 +61,12 @@ def header_values(headers: Column, name: str) -> Column:
     return F.transform(F.filter(headers, lambda h: F.lower(h["name"]) == wanted), lambda h: h["value"])
 
 
+def has_cookie(headers: Column, name: str) -> Column:
+    """Whether any ``Cookie`` header has a pair called ``name`` (case-sensitive), even with an empty value."""
+    pairs = F.flatten(F.transform(header_values(headers, "cookie"), lambda v: F.coalesce(F.split(v, ";", -1), F.array(F.lit("")))))
+    return F.coalesce(F.exists(pairs, lambda pair: F.trim(pair).startswith(f"{name}=")), F.lit(False))
+
+
 def basic_user(headers: Column) -> Column:
     """User name of the first Basic ``Authorization`` header; null if absent or undecodable.
 

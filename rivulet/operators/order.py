@@ -21,7 +21,7 @@ broadcast when its measured size allows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,6 +140,31 @@ def with_previous(
     return joined.select(*df.columns, F.coalesce("_inside", "_before").alias(name))
 
 
+def as_of(
+    df: DataFrame, versions: DataFrame, *, by: Sequence[str], time: str, since: str, bucket: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Add ``name``, the latest of ``versions`` that is no newer than the row; null where there is none.
+
+    ``versions`` has the columns ``by``, its time ``since``, unique within a
+    key, and what else the struct ``name`` shall hold.  Rows and versions are
+    put into one order.  A row's version is in its own bucket of time or is the
+    last one of the buckets before, so a key with many rows is spread over as
+    many tasks as it has buckets.  ``bucket`` turns a time column into its bucket.
+    """
+    by = _cols(by)
+    rest = [c for c in versions.columns if c not in by]
+    rows = df.select(*by, F.col(time).alias("_at"), F.lit(1).alias("_row"), F.struct(*df.columns).alias("_kept"))
+    changes = versions.select(*by, F.col(since).alias("_at"), F.lit(0).alias("_row"), F.struct(*rest).alias("_version"))
+    both = rows.unionByName(changes, allowMissingColumns=True).withColumn(_BUCKET, bucket("_at"))
+
+    last = both.groupBy(*by, _BUCKET).agg(F.max_by("_version", F.when(F.col("_row") == 0, F.col("_at"))).alias("_last"))
+    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = last.select(*by, _BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    inside = Window.partitionBy(*by, _BUCKET).orderBy("_at", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    local = both.withColumn("_inside", F.last("_version", ignorenulls=True).over(inside)).where("_row = 1")
+    return local.join(before, [*by, _BUCKET]).select("_kept.*", F.coalesce("_inside", "_before").alias(name))
+
+
 def sum_since_reset(
     df: DataFrame,
     value: Column,

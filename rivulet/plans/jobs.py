@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import combine, order, rate
+from rivulet.operators import combine, order, policy, rate
 from rivulet.operators.sinks import key_hash_shard
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records, read_table
@@ -150,3 +150,32 @@ def duplicate_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Every input row twice, copy 0 then copy 1."""
     raw = read_table(spark, folder, "job_queue").select("job_id", "payload")
     return combine.duplicate(raw, name="copy").select("job_id", "copy", "payload")
+
+
+# Errors that a job's rate can meet.
+RATE_ERRORS = ["arithmetic", "missing_value"]
+
+JOB_RATES_SQL = """
+SELECT job_id, weight, CAST(trunc(100.0 / (5 - weight)) AS INTEGER) AS rate
+FROM (SELECT DISTINCT job_id, weight FROM job_queue WHERE weight IS NOT NULL AND weight NOT IN (0, 5))
+WHERE trunc(100.0 / weight) < 50
+"""
+
+
+def rated(df: DataFrame) -> DataFrame:
+    """Jobs with ``100 / weight`` under 50, and their ``rate``, 100 / (5 - weight); errors in these two steps are rows."""
+    weight = F.col("weight")
+    return policy.run_steps(df, [
+        policy.Step("filter", [("missing_value", weight.isNull()), ("arithmetic", weight == 0)], keep=F.expr("100 div weight < 50")),
+        policy.Step("rate", [("arithmetic", weight == 5)], add={"rate": F.expr("cast(100 div (5 - weight) as int)")}),
+    ])
+
+
+def job_rates(spark: SparkSession, folder: str, skip=RATE_ERRORS, out_path: str | None = None) -> DataFrame:
+    """The rates of all jobs that have one.
+
+    Jobs with an error of a kind in ``skip`` are dropped and counted with their
+    step; any other error stops the run, which then leaves nothing at ``out_path``.
+    """
+    target = out_path or new_folder(spark, "job-rates")
+    return policy.publish(rated(jobs(spark, folder, "weight")), spark, target, {"filter": skip, "rate": skip})

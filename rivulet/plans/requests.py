@@ -12,12 +12,14 @@ import gzip
 import zlib
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions import http
-from rivulet.operators import fetch, rate
+from rivulet.functions.timegrid import utc_date
+from rivulet.operators import fetch, policy, rate
+from rivulet.operators.sinks import materialize
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records
 
@@ -363,17 +365,19 @@ def decode_request_bodies(spark: SparkSession, folder: str, quarantine_path: str
     return spark.read.parquet(target).select("request_id", "encoding", "body", "error")
 
 
-def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """POST ``/order`` requests with their parsed item list or an error.
+def order_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded POST ``/order`` requests; ``_no_body`` tells those without a body."""
+    r = requests(spark, folder, "headers", "body", where=lambda path: (F.col("method") == "POST") & (path == "/order"))
+    return decoded_bodies(r.withColumn("_no_body", F.col("body").isNull()), with_body_only=False)
+
 
-    A body is an order when it is UTF-8 JSON whose ``items`` array holds
-    objects with a string ``name`` and an integer ``id``.  A body that fails
-    to inflate or is not UTF-8 is ``bad_encoding``; a missing or unparsable
-    one is ``malformed_json``; a wrong shape is ``missing_field``.
+def order_of(text: Column) -> tuple[Column, Column]:
+    """Why ``text`` isn't an order, else null, and its items.
+
+    An order is JSON whose ``items`` array holds objects with a string ``name``
+    and an integer ``id``.  Text that is missing or can't be parsed is
+    ``malformed_json``; a wrong shape is ``missing_field``.
     """
-    r = requests(spark, folder, "headers", "body", where=lambda path: (F.col("method") == "POST") & (path == "/order"))
-    d = decoded_bodies(r.withColumn("_no_body", F.col("body").isNull()), with_body_only=False)
-    text = F.col("body").cast("string")
     v = F.try_parse_json(text)
     items = F.try_variant_get(v, "$.items", "array<variant>")
     typed = F.forall(
@@ -382,11 +386,8 @@ def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
         & F.schema_of_variant(F.try_variant_get(e, "$.id", "variant")).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
         & F.try_variant_get(e, "$.id", "bigint").isNotNull(),
     )
-    error = (
-        F.when(F.col("_no_body"), F.lit("malformed_json"))
-        .when(F.col("error").isNotNull() | ~F.is_valid_utf8(text), F.lit("bad_encoding"))
-        .when(v.isNull(), F.lit("malformed_json"))
-        .when(items.isNull() | ~F.coalesce(typed, F.lit(False)), F.lit("missing_field"))
+    error = F.when(v.isNull(), F.lit("malformed_json")).when(
+        items.isNull() | ~F.coalesce(typed, F.lit(False)), F.lit("missing_field")
     )
     parsed = F.transform(
         items,
@@ -394,7 +395,24 @@ def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
             F.variant_get(e, "$.name", "string").alias("name"), F.variant_get(e, "$.id", "bigint").alias("id")
         ),
     )
-    return d.select("request_id", error.alias("error"), F.when(error.isNull(), parsed).alias("items"))
+    return error, parsed
+
+
+def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """POST ``/order`` requests with their parsed item list or an error.
+
+    The errors are those of :func:`order_of`, and ``bad_encoding`` for a body
+    that fails to inflate or is not UTF-8.
+    """
+    text = F.col("body").cast("string")
+    wrong, items = order_of(text)
+    error = (
+        F.when(F.col("_no_body"), F.lit("malformed_json"))
+        .when(F.col("error").isNotNull() | ~F.is_valid_utf8(text), F.lit("bad_encoding"))
+        .otherwise(wrong)
+    )
+    d = order_bodies(spark, folder)
+    return d.select("request_id", error.alias("error"), F.when(error.isNull(), items).alias("items"))
 
 
 def order_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,3 +513,124 @@ def route_rejection_share(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("_rej") / F.sum("_n")).alias("share"),
         top.alias("top_rejected_client"),
     )
+
+
+# Errors of order bodies that can be skipped, by step.
+ORDER_ERRORS = {"decode": ["unsupported_encoding", "corrupt_gzip"], "parse": ["malformed_json", "missing_field"]}
+
+
+def item_demand(spark: SparkSession, folder: str, skip=ORDER_ERRORS, out_path: str | None = None) -> DataFrame:
+    """How many logged orders hold each item, and how many units they ask for.
+
+    ``skip`` lists, for the steps ``decode`` and ``parse``, the kinds of errors
+    that drop an order; any other stops the run.  The accepted orders are
+    written at ``out_path``, where :func:`rivulet.operators.policy.skipped`
+    counts the others by step and kind; a run that stops leaves nothing there.
+    """
+    text = F.col("body").cast("string")
+    wrong, items = order_of(F.when(F.is_valid_utf8(text), text))
+    bodies = order_bodies(spark, folder).withColumnRenamed("error", "undecodable").withColumns({"wrong": wrong})
+    undecodable = F.when(~F.col("_no_body"), F.col("undecodable"))
+    orders = policy.run_steps(bodies, [
+        policy.Step("decode", [(kind, undecodable == kind) for kind in ORDER_ERRORS["decode"]]),
+        policy.Step("parse", [(kind, F.col("wrong") == kind) for kind in ORDER_ERRORS["parse"]], add={"items": items}),
+    ]).select("request_id", "items", *policy.FAILED)
+    accepted = policy.publish(orders, spark, out_path or new_folder(spark, "accepted-orders"), skip)
+    held = accepted.select("request_id", F.inline("items")).groupBy("request_id", "id").agg(
+        F.count("*").alias("units"), F.min("name").alias("name")
+    )
+    return held.groupBy(F.col("id").alias("item_id")).agg(
+        F.min("name").alias("name"), F.count("*").alias("orders"), F.sum("units").alias("units")
+    )
+
+
+def guarded(df: DataFrame, cookie: str = "session") -> DataFrame:
+    """``request_id``, ``status`` and ``message`` of requests to routes that ask for a cookie and credentials.
+
+    The guards stand behind the routes: an unknown path or method is answered
+    first, then a missing cookie, missing credentials, and the route's own answer.
+    """
+    judged = with_status(df)
+    headers = F.col("headers")
+    known = http.header(headers, "apikey").isNotNull() | http.basic_user(headers).isNotNull()
+    status = (
+        F.when(F.col("route").isNull(), F.col("status"))
+        .when(~http.has_cookie(headers, cookie), F.lit(400))
+        .when(~known, F.lit(403))
+        .otherwise(F.col("status"))
+    )
+    invalid = color_record(F.col("url"), F.col("path"))["error"]
+    message = (
+        F.when(status == 400, F.lit("No cookies, no service!!!"))
+        .when(status == 403, F.lit("You're out of your depth!"))
+        .when(status == 404, F.lit("Not here!"))
+        .when(status == 405, F.concat(F.lit("Can't do that! Supported: "), F.replace("allowed", F.lit(", "), F.lit(" or ")), F.lit("!")))
+        .when(status == 500, F.concat(F.lit("That wasn't valid! "), invalid))
+    )
+    return judged.select("request_id", status.cast("int").alias("status"), message.alias("message"))
+
+
+def guarded_responses(spark: SparkSession, folder: str, cookie: str = "session") -> DataFrame:
+    """The status and message each logged request would get from the guarded routes."""
+    return guarded(requests(spark, folder, "method", "headers"), cookie)
+
+
+ROUTE_LATENCY_SQL = f"""
+WITH q AS (
+  SELECT CAST(r.ts AS DATE) AS day, coalesce(l.route, '(none)') AS route, a.request_id IS NOT NULL AS answered, a.bytes,
+         epoch_us(a.responded_at) - epoch_us(r.ts) AS us
+  FROM (SELECT DISTINCT request_id, ts FROM request_log) r JOIN ({ROUTE_LABELS_SQL}) l USING (request_id)
+  LEFT JOIN (SELECT DISTINCT * FROM response_log) a USING (request_id)
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY day, route, answered ORDER BY us) AS place,
+         count(*) OVER (PARTITION BY day, route, answered) AS n FROM q
+)
+SELECT day, route, count(*) AS requests, count(*) FILTER (NOT answered) AS unanswered,
+       min(us) FILTER (answered AND 100 * place >= 50 * n) AS p50_us, min(us) FILTER (answered AND 100 * place >= 95 * n) AS p95_us,
+       coalesce(sum(bytes), 0)::BIGINT AS total_bytes, max(bytes) AS max_bytes
+FROM k GROUP BY day, route
+"""
+
+# Width in microseconds of the latency classes in which percentiles are looked for.
+LATENCY_CLASS = 1000
+
+
+def percentiles(df: DataFrame, by: list[str], value: str, shares: dict[str, int], width: int) -> DataFrame:
+    """For each group the least whole ``value`` that at least so many percent of the values don't exceed.
+
+    Values are first counted in classes of ``width``.  Running sums over a
+    group's classes tell in which one each percentile lies, and only that
+    class's different values are put in order, so no task holds a whole group.
+    """
+    rows = df.where(F.col(value).isNotNull()).withColumn("_class", F.floor(F.col(value) / width))
+    in_order = Window.partitionBy(*by).orderBy("_class")
+    classes = rows.groupBy(*by, "_class").agg(F.count("*").alias("_n")).withColumns(
+        {"_upto": F.sum("_n").over(in_order), "_all": F.sum("_n").over(Window.partitionBy(*by))}
+    )
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.expr(f"(_all * {share} + 99) div 100").alias("at")) for name, share in shares.items()]))
+    places = classes.select(*by, "_class", (F.col("_upto") - F.col("_n")).alias("_before"), "_upto", wanted.alias("_p")).where(
+        "_p.at > _before and _p.at <= _upto"
+    )
+    counted = rows.join(places.select(*by, "_class").distinct(), [*by, "_class"], "left_semi").groupBy(*by, "_class", value).agg(F.count("*").alias("_n"))
+    inside = counted.withColumn("_in", F.sum("_n").over(Window.partitionBy(*by, "_class").orderBy(value)))
+    found = inside.join(places, [*by, "_class"]).where("_before + _in >= _p.at")
+    return found.groupBy(*by).agg(*[F.min(F.when(F.col("_p.name") == name, F.col(value))).alias(name) for name in shares])
+
+
+def route_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and route: requests, those without an answer, exact median and 95th percentile latency, and bytes sent."""
+    r = requests(spark, folder, "method", "ts")
+    route = F.coalesce(route_of(F.col("method"), F.col("path")), F.lit("(none)"))
+    asked = r.select("request_id", "ts", utc_date("ts").alias("day"), route.alias("route"))
+    answers = read_records(spark, folder, "response_log", columns=["responded_at", "bytes"])
+    both = asked.join(answers, "request_id", "left")
+    us = F.unix_micros("responded_at") - F.unix_micros("ts")
+    joined = materialize(both.select("day", "route", "bytes", us.alias("us")), spark, "request-latency")
+    totals = joined.groupBy("day", "route").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("us").isNull()).alias("unanswered"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"), F.max("bytes").alias("max_bytes"),
+    )
+    found = percentiles(joined, ["day", "route"], "us", {"p50_us": 50, "p95_us": 95}, LATENCY_CLASS)
+    return totals.join(found, ["day", "route"], "left").select(
+        "day", "route", "requests", "unanswered", "p50_us", "p95_us", "total_bytes", "max_bytes"
+    )

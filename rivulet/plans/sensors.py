@@ -151,7 +151,7 @@ def readings_run_metrics(spark: SparkSession, folder: str, out_path: str | None
     obs = Observation("reading_metrics")
     observed = folded.observe(
         obs,
-        F.sum(F.when(reading, F.col("_copies"))).alias("rows"),
+        F.coalesce(F.sum(F.when(reading, F.col("_copies"))), F.lit(0)).alias("rows"),
         F.count_if(reading).alias("readings"),
         F.count_if(reading & (F.col("status") == "error")).alias("errors"),
         F.count_if(reading & F.col("value").isNull()).alias("null_values"),

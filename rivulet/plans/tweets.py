@@ -143,7 +143,7 @@ SELECT author_id, handle, email, phone, updated_at FROM r WHERE rn = 1 AND op =
 """
 
 
-def latest_versions(directory: DataFrame) -> DataFrame:
+def latest_versions(directory: DataFrame, *also: str) -> DataFrame:
     """The winning version of every author, deletes included.
 
     The latest version wins: greatest ``updated_at``; on a tie a delete beats
@@ -159,7 +159,7 @@ def latest_versions(directory: DataFrame) -> DataFrame:
         F.col("handle"),
         F.col("op"),
     )
-    latest = directory.groupBy("author_id").agg(F.max(rank).alias("w"))
+    latest = directory.groupBy("author_id", *[F.col(c).alias(f"_{c}") for c in also]).agg(F.max(rank).alias("w"))
     return latest.select("author_id", "w.handle", "w.email", "w.phone", "w.op", "w.updated_at")
 
 
@@ -423,3 +423,54 @@ def author_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int
     return out.select(
         "author_id", "session_no", "posts", "first_at", "last_at", F.coalesce("tags_used", F.lit(0)).alias("tags_used")
     )
+
+
+POST_AUTHOR_ASOF_SQL = """
+WITH v AS (
+  SELECT * FROM author_directory
+  QUALIFY row_number() OVER (PARTITION BY author_id, updated_at ORDER BY op = 'delete' DESC, email DESC NULLS LAST,
+                             phone DESC NULLS LAST, handle DESC NULLS LAST) = 1
+), p AS (SELECT DISTINCT tweet_id, author_id, created_at FROM tweets)
+SELECT p.tweet_id, p.author_id, CASE WHEN v.op = 'upsert' THEN v.handle END AS handle,
+       CASE WHEN v.op = 'upsert' THEN v.email END AS email, CASE WHEN v.op = 'upsert' THEN v.updated_at END AS valid_from
+FROM p ASOF LEFT JOIN v ON p.author_id = v.author_id AND p.created_at >= v.updated_at
+"""
+
+
+def post_author_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post with its author's directory record as it stood when the post was written.
+
+    Later changes of the directory don't alter the result.  The record is null
+    before an author's first version, and after a delete.
+    """
+    versions = latest_versions(read_table(spark, folder, "author_directory"), "updated_at")
+    found = order.as_of(
+        posts(spark, folder, "author_id", "created_at"), versions.select("author_id", "handle", "email", "op", "updated_at"),
+        by=["author_id"], time="created_at", since="updated_at", bucket=lambda at: rate.window_start(at, "minute"), name="v",
+    )
+    record = F.when(F.col("v.op") == "upsert", F.col("v"))
+    return found.select("tweet_id", "author_id", record.handle.alias("handle"), record.email.alias("email"), record.updated_at.alias("valid_from"))
+
+
+HASHTAG_PAIRS_SQL = """
+WITH t AS (
+  SELECT DISTINCT tweet_id, unnest(string_split(body, ' ')) AS tag FROM tweets WHERE body IS NOT NULL
+), s AS (SELECT * FROM t WHERE starts_with(tag, '#')), n AS (SELECT tag, count(*) AS c FROM s GROUP BY tag)
+SELECT tag_a, tag_b, posts, posts / (a.c + b.c - posts) AS overlap
+FROM (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts FROM s a JOIN s b USING (tweet_id) WHERE a.tag < b.tag GROUP BY ALL)
+JOIN n a ON a.tag = tag_a JOIN n b ON b.tag = tag_b
+"""
+
+
+def hashtag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which hashtags are used together, in how many posts, and the share of these among all posts with either.
+
+    Pairs are made inside each post from its sorted tags, so posts aren't joined with themselves.
+    """
+    tagged = read_table(spark, folder, "tweets").select("tweet_id", hashtags("body").alias("tags")).where(F.size("tags") > 0).distinct()
+    first = tagged.select(F.posexplode("tags").alias("at", "tag_a"), "tags")
+    both = first.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    pairs = both.groupBy("tag_a", "tag_b").agg(F.count("*").alias("posts"))
+    used = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    counted = pairs.join(used.toDF("tag_a", "n_a"), "tag_a").join(used.toDF("tag_b", "n_b"), "tag_b")
+    return counted.select("tag_a", "tag_b", "posts", (F.col("posts") / (F.col("n_a") + F.col("n_b") - F.col("posts"))).alias("overlap"))

@@ -26,6 +26,8 @@ SCHEMAS = {
     "filename string, content_type string, content binary",
     "request_log": "request_id bigint, ts timestamp, client_ip string, method string, url string, "
     "headers array<struct<name:string,value:string>>, body binary",
+    "response_log": "request_id bigint, responded_at timestamp, bytes bigint",
+    "frame_progress": "stream_id bigint, through_seq bigint, decoded_at timestamp",
     "job_queue": "job_id bigint, submitted_at timestamp, lane string, source_no int, "
     "payload string, weight int",
 }
@@ -38,6 +40,7 @@ IDENTITY = {
     "chat_messages": ["session_id", "seq"],
     "upload_parts": ["upload_id", "part_no"],
     "request_log": ["request_id"],
+    "response_log": ["request_id"],
     "job_queue": ["job_id"],
 }
 

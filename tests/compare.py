@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "tweets", "author_directory", "sensor_readings", "frame_chunks", "chat_messages",
-    "upload_parts", "request_log", "job_queue",
+    "upload_parts", "request_log", "response_log", "frame_progress", "job_queue",
 ]
 
 

@@ -12,6 +12,7 @@ ORACLE_JOBS = [
     ("fan_out_lanes", jobs.FAN_OUT_LANES_SQL),
     ("branch_merge_jobs", jobs.BRANCH_MERGE_JOBS_SQL),
     ("duplicate_jobs", jobs.DUPLICATE_JOBS_SQL),
+    ("job_rates", jobs.JOB_RATES_SQL),
 ]
 
 

@@ -9,7 +9,9 @@ from urllib.parse import unquote_plus
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from rivulet.functions import http
 from rivulet.plans import requests as rq
 from tests.compare import assert_same, rows_of
 
@@ -17,6 +19,7 @@ ORACLE = [
     ("route_labels", rq.ROUTE_LABELS_SQL),
     ("path_fields", rq.PATH_FIELDS_SQL),
     ("client_request_quota", rq.CLIENT_REQUEST_QUOTA_SQL),
+    ("route_latency", rq.ROUTE_LATENCY_SQL),
 ]
 
 
@@ -359,3 +362,8 @@ def test_only_decimal_text_is_a_number_and_ids_are_longs(spark, tmp_path):
     numbers = {r.request_id: r.n_double for r in rq.coerce_flag_params(spark, str(tmp_path)).collect()}
     assert numbers == {1: 1.5, 2: None, 3: None, 4: -2000.0, 5: 99999999999.0}
     assert [(r["items"], r.error) for r in rq.order_summaries(spark, str(tmp_path)).collect()] == [(1, None)]
+
+
+def test_a_parameter_may_hold_line_separators(spark):
+    df = spark.createDataFrame([("/?text=a\u2028b\nc&x=1",), ("/?text",), ("/?text=a=b",)], "url string")
+    assert [r[0] for r in df.select(http.query_param(F.col("url"), "text")).collect()] == ["a\u2028b\nc", "", "a=b"]

@@ -1,6 +1,7 @@
 import pytest
 
 from rivulet.plans import sensors
+from rivulet.sources.tables import SCHEMAS
 from tests.compare import assert_same, rows_of
 
 ORACLE_JOBS = [
@@ -74,3 +75,8 @@ def test_status_runs_native_equals_keyed_logic(spark, request, which):
     assert sorted(rows_of(sensor_status_runs(spark, folder)), key=repr) == sorted(
         rows_of(status_runs(spark, folder)), key=repr
     )
+
+
+def test_metrics_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["sensor_readings"]).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    assert tuple(sensors.readings_run_metrics(spark, str(tmp_path)).first()) == (0, 0, 0, 0, 0, None)

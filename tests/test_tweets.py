@@ -16,6 +16,8 @@ ORACLE_JOBS = [
     ("author_post_counts", tweets.AUTHOR_POST_COUNTS_SQL),
     ("email_lookup_resume", tweets.EMAIL_LOOKUP_RESUME_SQL),
     ("author_activity_sessions", tweets.AUTHOR_ACTIVITY_SESSIONS_SQL),
+    ("post_author_asof", tweets.POST_AUTHOR_ASOF_SQL),
+    ("hashtag_pairs", tweets.HASHTAG_PAIRS_SQL),
 ]
 
 
