@@ -11,8 +11,7 @@ from rivulet.sources.tables import table_path
 
 WORDS_PER_EDIT = 10  # of the longer line, for every edited word that two similar lines may differ in
 SHORTEST = WORDS_PER_EDIT - 1  # words of a line that can be similar to a different one
-RUN = 3  # successive words that are hashed as one
-SAMPLE, COMMON = 16, 10_000  # one document in SAMPLE is searched for the COMMON most frequent runs
+RUN = 2  # successive words that are hashed as one
 FREQUENT = 100_000  # a line is frequent from this part of all lines on
 
 
@@ -28,35 +27,31 @@ def _normal(raw: str) -> Column:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    """The lines, whose normal form is ``norm``, with ``n`` (words) and ``words`` (their hashes)."""
+    """The lines, whose normal form is ``norm``, with ``n`` (words) and ``words``: each one's length, up to 40, above 56 bits of its hash."""
     split = lines.withColumn("_split", F.split("norm", " "))
-    return split.select(*lines.columns, F.size("_split").alias("n"), F.transform("_split", lambda word: F.xxhash64(word)).alias("words"))
+    number = lambda word: F.shiftleft(F.least(F.length(word), F.lit(40)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
+    return split.select(*lines.columns, F.size("_split").alias("n"), F.transform("_split", number).alias("words"))
 
 
 def _runs() -> Column:
-    """The hashes of all runs of successive words."""
-    at = lambda i: [F.get("words", i + k) for k in range(RUN)]
-    return F.transform(F.sequence(F.lit(0), F.col("n") - RUN), lambda i: F.shiftrightunsigned(F.xxhash64(*at(i)), 2))
+    """All runs of successive words as numbers: the longer a run is, the smaller, and in the order of a hash where lengths are equal."""
 
+    def number(i: Column) -> Column:
+        words = [F.get("words", i + k) for k in range(RUN)]
+        shortness = F.lit(RUN * 41) - F.shiftright(sum(words[1:], words[0]), 56)
+        return F.shiftleft(shortness, 56) + F.shiftrightunsigned(F.xxhash64(*words), 8)
 
-def _common_runs(docs: DataFrame) -> list[int]:
-    """Runs that are frequent in a sample of the documents."""
-    sample = _lines(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)).select(_normal("raw").alias("norm")).distinct()
-    runs = _split(sample).where(F.col("n") >= SHORTEST).select(F.explode(_runs()).alias("run"))
-    counts = runs.groupBy("run").count().where("count > 1")
-    return [row.run for row in counts.orderBy(F.desc("count"), "run").limit(COMMON).collect()]
+    return F.transform(F.sequence(F.lit(0), F.col("n") - RUN), number)
 
 
-def _keys(common: list[int]) -> Column:
+def _keys() -> Column:
     """Runs of a line, of which any two similar lines share one.
 
     An edit changes RUN runs at most, so in any order of all runs, the first
     one that two similar lines share comes after no more runs than the edits
-    can change.  Common runs are last in the order, which keeps groups small.
+    can change.  Long runs come first: few other lines have them, which keeps groups small.
     """
-    late = f"run in ({', '.join(map(str, common))})" if common else "false"
-    ordered = F.sort_array(F.expr(f"transform(runs, run -> if({late}, run + {1 << 62}, run))"))
-    return F.array_distinct(F.slice(ordered, 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
+    return F.array_distinct(F.slice(F.sort_array("runs"), 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
 
 
 def _parities() -> list[Column]:
@@ -67,13 +62,12 @@ def _parities() -> list[Column]:
 
 def _sketched(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n``, ``even``, ``odd`` and ``keys`` of every line with a word; the last three are null for short lines."""
-    common = _common_runs(docs)
     long = F.col("n") >= SHORTEST
     even, odd = _parities()
     split = _split(_lines(docs).select("doc_id", "pos", _normal("raw").alias("norm")))
     columns = ["doc_id", "pos", "n"]
     runs = split.select(*columns, F.xxhash64("norm").alias("line"), F.when(long, even).alias("even"), F.when(long, odd).alias("odd"), F.when(long, _runs()).alias("runs"))
-    return runs.select(*columns, "line", "even", "odd", F.when(long, _keys(common)).alias("keys"))
+    return runs.select(*columns, "line", "even", "odd", F.when(long, _keys()).alias("keys"))
 
 
 def _word_signs(norm: str) -> Column:
