@@ -21,7 +21,7 @@ LEVEL, SHORTEST_MATCH = 6, 4  # lower levels miss too many matches with the dict
 NARROW = 0.02  # share by which the runner-up must be longer for a prediction to be certain
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and a few number signs, such as a half
 _RESULT = T.StructType([
     T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("certain", T.BooleanType())
 ])
@@ -84,7 +84,7 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
 
 def _best(text: str | None, names: list[str], compressors: list) -> tuple[str, float, bool]:
-    if not names or text is None or not _LETTER.search(text):
+    if not names or text is None or not any(found[0].isalpha() for found in _LETTER.finditer(text)):
         return UNKNOWN, 0.0, False
     data = text.lower().encode()
     pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)]

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.sinks import materialize
@@ -46,17 +46,18 @@ _KEPT_WHOLE = {"html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "
 class Page:
     """One walk through a page: its text blocks, and the branches a site style tree is made of.
 
-    ``low`` holds the paths of branches to leave out.  Tags that were never
+    ``low`` holds the paths of branches to leave out; with ``by_name``, so do
+    the tags and names that are never main text.  Tags that were never
     closed, or cut off at the page's end, are forgiven as browsers do.
     """
 
-    def __init__(self, source: str, low: frozenset[int] = frozenset(), branches: bool = False):
-        self.low, self.keep_branches = low, branches
+    def __init__(self, source: str, low: frozenset[int] = frozenset(), branches: bool = False, by_name: bool = True):
+        self.low, self.keep_branches, self.by_name = low, branches, by_name
         self.blocks: list[str] = []
-        self.branches: list[tuple[int, int, int]] = []  # path, presentation, content
+        self.branches: list[tuple[int, int, bool, int, int]] = []  # path, parent's path, is the article, presentation, content
         self._text: list[str] = []
-        self._all: list[str] = []  # also what is left out
-        self._stack = [("", 0, False, False, [], 0)]  # tag, path, left out, inside the article, tags of children, start in _all
+        # tag, path, left out, inside the article, tags of children, text (also what is left out) and marks of children
+        self._stack = [("", 0, False, False, [], [])]
         at = 0
         while at < len(source):
             token = _TOKEN.match(source, at)
@@ -81,7 +82,7 @@ class Page:
         if not self._stack[-1][2]:
             self._text.append(text)
         if self.keep_branches:
-            self._all.append(text)
+            self._stack[-1][5].append(text)
 
     def _flush(self) -> None:
         if self._text:
@@ -111,9 +112,11 @@ class Page:
         parts = set(re.findall(r"[a-z]+", names))
         path = xxhash.xxh3_64_intdigest(f"{path}>{tag}.{names}") >> 1
         inside = inside or tag in _MAIN or "main" in names.split()
-        unwanted = tag in _NEVER_TEXT or tag == "header" and not inside
-        unwanted |= tag not in _KEPT_WHOLE and bool(parts & _NEVER_NAMES) and not parts & {"has", "no", "with", "without"}
-        self._stack.append((tag, path, out or unwanted or path in self.low, inside, [], len(self._all)))
+        unwanted = tag in _RAW or tag == "head"
+        if self.by_name:
+            unwanted |= tag in _NEVER_TEXT or tag == "header" and not inside
+            unwanted |= tag not in _KEPT_WHOLE and bool(parts & _NEVER_NAMES) and not parts & {"has", "no", "with", "without"}
+        self._stack.append((tag, path, out or unwanted or path in self.low, inside, [], []))
 
     def _close(self, tag: str) -> None:
         if tag not in _INLINE and any(frame[0] == tag for frame in self._stack):
@@ -122,11 +125,12 @@ class Page:
 
     def _pop(self) -> str:
         self._flush()
-        tag, path, _, _, children, start = self._stack.pop()
-        if self.keep_branches and tag not in _KEPT_WHOLE and tag not in _RAW:
-            content = " ".join("".join(self._all[start:]).split())
-            if content:
-                self.branches.append((path, _hash(" ".join(children)), _hash(content)))
+        tag, path, _, _, children, said = self._stack.pop()
+        if self.keep_branches and tag not in _RAW and (content := " ".join("".join(said).split())):
+            mark = _hash(content)
+            self._stack[-1][5].append(f" {mark:x} ")  # so the text of a branch is hashed once, however deep it lies
+            if tag in _MAIN or tag not in _KEPT_WHOLE:
+                self.branches.append((path, self._stack[-1][1], tag in _MAIN, _hash(" ".join(children)), mark))
         return tag
 
 
@@ -144,35 +148,40 @@ def low_branches(pages: DataFrame) -> DataFrame:
     All pages of a host are laid over each other by the path of tags, classes
     and ids.  Where a branch always looks the same (the tags below it) and says
     the same (its text), the entropy of what occurs there is low; it is divided
-    by that of as many different occurrences.  Copies of a page count once, so they
+    by that of as many different occurrences.  A branch whose text changes but whose
+    looks don't, such as a menu or an advert, is still of low importance if the
+    article beside it looks different from page to page.  Copies of a page count once, so they
     don't make the branches of other pages look repeated.  Counts are summed per
     distinct content before they meet, so a host with most of the pages is no burden.
     """
 
-    @F.pandas_udf("array<struct<path:long,presentation:long,content:long>>")
+    @F.pandas_udf("array<struct<path:long,parent:long,article:boolean,presentation:long,content:long>>")
     def branches(sources: pd.Series) -> pd.Series:
         return pd.Series([Page(source or "", branches=True).branches for source in sources])
 
     parsed = pages.select(host_of("url").alias("host"), F.xxhash64("html").alias("page"), branches("html").alias("branches"))
     found = parsed.dropDuplicates(["host", "page"]).select("host", F.explode("branches").alias("b"))
-    kinds = F.explode(F.array(
-        F.struct(F.lit(1 - CONTENT_WEIGHT).alias("weight"), F.col("b.presentation").alias("value")),
-        F.struct(F.lit(CONTENT_WEIGHT).alias("weight"), F.col("b.content").alias("value")),
-    ))
-    counted = found.select("host", F.col("b.path"), kinds.alias("k")).groupBy("host", "path", "k.weight", "k.value").agg(F.count("*").alias("c"))
+    kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"b.{kind}").alias("value")) for kind in ("presentation", "content")]))
+    branch = ["host", "path", "parent", "article"]
+    counted = found.select("host", "b.path", "b.parent", "b.article", kinds.alias("k")).groupBy(*branch, "k.kind", "k.value").agg(F.count("*").alias("c"))
     n = F.sum("c")
-    entropy = counted.groupBy("host", "path", "weight").agg(n.alias("n"), ((F.log(n) - F.sum(F.col("c") * F.log("c")) / n) / F.log(n)).alias("h"))
-    importance = entropy.where(f"n >= {MIN_PAGES}").groupBy("host", "path").agg(F.sum(F.col("weight") * F.col("h")).alias("importance"))
-    return importance.where(f"importance < {LOW}").groupBy("host").agg(F.collect_list("path").alias("low"))
+    entropy = counted.groupBy(*branch, "kind").agg(n.alias("n"), ((F.log(n) - F.sum(F.col("c") * F.log("c")) / n) / F.log(n)).alias("h"))
+    of = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("h")))
+    judged = entropy.where(f"n >= {MIN_PAGES}").groupBy(*branch).agg(of("presentation").alias("looks"), of("content").alias("says"))
+    beside = F.max(F.when(F.col("article"), F.col("looks"))).over(Window.partitionBy("host", "parent"))
+    importance = (1 - CONTENT_WEIGHT) * F.col("looks") + CONTENT_WEIGHT * F.col("says")
+    fixed = (F.col("beside") >= LOW) & (F.col("looks") < LOW * F.col("beside"))
+    low = judged.withColumn("beside", beside).where(~F.col("article") & ((importance < LOW) | F.coalesce(fixed, F.lit(False))))
+    return low.groupBy("host").agg(F.collect_list("path").alias("low"))
 
 
-def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
+def main_text(spark: SparkSession, pages: DataFrame, by_name: bool = True) -> DataFrame:
     """The main text of every row of ``page_id``, ``url`` and ``html``.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``.  Menus, page
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments go by their tag or class, and so does every branch that its
-    host's style tree finds unimportant, unless nothing would be left.
+    comments go by their tag or class (with ``by_name``), and so does every branch
+    that its host's style tree finds unimportant, unless nothing would be left.
     Paragraphs, headings and the article itself are never removed as branches.
     White space in a block becomes one space; blocks are joined by two line
     feeds.  Null or empty html gives an empty text, rows without a url share
@@ -187,8 +196,8 @@ def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
         for sources, lows in batches:
             texts = []
             for source, paths in zip(sources, lows):
-                blocks = Page(source or "", frozenset(() if paths is None else map(int, paths))).blocks
-                texts.append("\n\n".join(blocks or Page(source or "").blocks))
+                blocks = Page(source or "", frozenset(() if paths is None else map(int, paths)), by_name=by_name).blocks
+                texts.append("\n\n".join(blocks or Page(source or "", by_name=by_name).blocks))
             yield pd.Series(texts, dtype=object)
 
     return (

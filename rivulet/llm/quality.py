@@ -78,6 +78,8 @@ def host_rates(spark: SparkSession, judged: DataFrame, host: str, failed: Column
 
     The prior is a beta distribution fitted to the hosts' own shares by their
     mean and variance, so a host with few rows stays near the common rate.
+    What chance alone adds to the variance, most of all on small hosts, is taken
+    off first; if nothing is left, all hosts have the common rate.
     Null is a host like any other.
     """
     hosts = materialize(
@@ -87,11 +89,12 @@ def host_rates(spark: SparkSession, judged: DataFrame, host: str, failed: Column
         spark, "hosts",
     )
     share = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(F.avg(share).alias("mean"), F.coalesce(F.var_samp(share), F.lit(0.0)).alias("var")).first()
-    mean, var = prior["mean"] or 0.0, prior["var"] or 0.0
-    # Shares that hardly differ would give an endless weight; at most a thousand documents' worth is used.
-    weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1000.0) if var > 0 else 1000.0
-    rate = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
+    prior = hosts.agg(F.avg(share).alias("mean"), F.var_samp(share).alias("var"), F.avg(1 / F.col("n_docs")).alias("chance")).first()
+    mean = prior["mean"] or 0.0
+    spread = mean * (1 - mean)
+    var = (prior["var"] or 0.0) - spread * (prior["chance"] or 0.0)
+    weight = max(spread / var - 1, 0.0) if var > 0 else None
+    rate = F.lit(mean) if weight is None else (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
     return hosts.select("host", "n_docs", rate.alias("failure_rate"))
 
 

@@ -60,7 +60,7 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: str, k: int = 20) ->
     asking = ready.where(queries).select("vec_id", "data", F.lit(True).alias("asks"), spread(rows).alias("i"), every(columns).alias("j"))
     asked = ready.select("vec_id", "data", F.lit(False).alias("asks"), spread(columns).alias("j"), every(rows).alias("i"))
     turns = asking.unionByName(asked).withColumn("turn", F.col("i").cast("long") * columns + F.col("j"))
-    turns = turns.repartition(min(rows * columns, 20_000), "turn").sortWithinPartitions("turn")
+    turns = turns.repartition(min(max(rows * columns, 2), 20_000), "turn").sortWithinPartitions("turn")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _turns(batches):

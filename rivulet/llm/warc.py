@@ -21,7 +21,7 @@ from rivulet.sources.tables import table_path
 SMALLEST_SHARED = 100  # bytes from which equal payloads are stored once
 GAP = 65_536  # bytes between two records that are read along rather than skipped
 RANGE = 8_388_608  # bytes read at once, unless one record is longer
-SHARE = 134_217_728  # bytes of a file that one task reads
+SHARE = 134_217_728  # bytes that one task reads, at most about
 
 _INDEX = "page_id long, url string, path string, start long, length long, payload_digest string"
 _RECORD = "page_id long, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
@@ -69,23 +69,29 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str | None = N
     return materialize(records.mapInArrow(write, _INDEX), spark, "warc-index")
 
 
-def read_archives(index: DataFrame, folder: str) -> DataFrame:
+def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Read the records that ``index`` selects: what each says of itself, and its payload.
 
     Selected records are sorted by place, and neighbours are fetched with one
-    read.  A file is shared out to several tasks by ranges of bytes.  Returns
+    read.  They are dealt to tasks in that order, to all cores at least.  Returns
     ``page_id``, ``record_type``, ``payload_bytes``, ``payload_digest``,
-    ``refers_to`` and ``payload``, which is null for revisits.  A payload that
-    doesn't have its record's digest stops the job.
+    ``refers_to`` and ``payload``, which is null for revisits and without
+    ``payloads``.  A payload that doesn't have its record's digest stops the job.
     """
-    placed = index.select("page_id", "path", "start", "length").repartition("path", F.floor(F.col("start") / SHARE))
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // SHARE))
+    placed = index.select("page_id", "path", "start", "length").repartitionByRange(tasks, "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, _ = _files(folder)
         for path, lo, hi, records in _ranges(row for batch in batches for row in batch.to_pylist()):
             with files.open_input_file(path) as file:
                 data = file.read_at(hi - lo, lo)
-            rows = [(row["page_id"], *_parse(zlib.decompress(data[row["start"] - lo :][: row["length"]], 31))) for row in records]
+            rows = []
+            for row in records:
+                at = row["start"] - lo
+                *said, payload = _parse(zlib.decompress(data[at : at + row["length"]], 31))
+                rows.append((row["page_id"], *said, payload if payloads else None))
             yield _batch(rows, _RECORD)
 
     return placed.sortWithinPartitions("path", "start").mapInArrow(read, _RECORD)
@@ -162,4 +168,4 @@ def pages_archived(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and say what the archives hold of it."""
     archive = new_folder(spark, "warc")
     index = write_archives(spark, spark.read.parquet(table_path(folder, "pages")), archive)
-    return read_archives(index, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(index, archive, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -12,11 +12,11 @@ def test_held_out_accuracy(spark, medium):
 
 
 def test_odd_texts_and_nothing_learned(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !?", None), (4, "hello there", "en")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !?", None), (4, "hello there", "en"), (5, "½ ²", None)], "doc_id long, text string, lang string")
     learned = learn_dictionaries(docs)
     assert set(learned) == {"en"}
     found = {r.doc_id: r.p for r in docs.select("doc_id", identify(F.col("text"), learned).alias("p")).collect()}
-    assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["und", "und", "und", "en"]
+    assert [found[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["und", "und", "und", "en", "und"]
     assert docs.select(identify(F.col("text"), {}).alias("p")).where("p.lang_pred != 'und'").count() == 0
 
 

@@ -1,6 +1,12 @@
+import math
 import re
+import time
+from collections import Counter
 
-from rivulet.llm.main_text import Page, main_text, pages_main_text
+from pyspark.sql import functions as F
+
+from rivulet.llm.main_text import Page, host_of, main_text, pages_main_text
+from tests.conftest import data_root
 
 SCHEMA = "page_id long, url string, html string, host string, text string"
 
@@ -47,3 +53,34 @@ def test_articles_of_the_tables_are_whole(spark, small):
         article = re.search(r"<article>(.*?)(</article>|\Z)", sources[r.page_id] or "", re.DOTALL)
         pieces = re.split(r"</?(?:p|h1)>", article[1]) if article else []
         assert r.text == "\n\n".join(Page(x).blocks[0] for x in pieces if Page(x).blocks)
+
+
+def test_the_style_tree_alone_leaves_just_the_articles(spark):
+    """On hosts with enough pages, menus, adverts and footers go without regard to tags and names."""
+    pages = spark.read.parquet(str(data_root() / "sf0.1" / "pages.parquet")).withColumn("host", host_of("url"))
+    hosts = pages.groupBy("host").agg(F.countDistinct("html").alias("n")).where("n >= 40")
+    some = pages.join(hosts, "host", "left_semi")
+    named = {r.page_id: r.text for r in main_text(spark, some).collect()}
+    alone = {r.page_id: r.text for r in main_text(spark, some, by_name=False).collect()}
+    assert len(named) > 1000 and alone == named
+
+
+def test_branches_go_by_their_entropies(spark):
+    """A branch goes if its text repeats, or if its looks do while the article's change; both are worked out by hand here."""
+    page = "<body><div id=a>{0}</div><div id=b>{1}</div><div id=c>{2}{3}</div><article>{3}</article>"
+    filled = [(f"x{i % 2}", f"y{i}", f"z{i}", "<p>t</p>" * (i % 10 + 1)) for i in range(40)]
+    rows = [(i, "https://a.example/", page.format(*parts), "c", "c") for i, parts in enumerate(filled)]
+    entropy = lambda values: -sum(n / 40 * math.log(n / 40) for n in Counter(values).values()) / math.log(40)
+    looks = {"a": 0.0, "b": 0.0, "c": entropy(p[3] for p in filled)}
+    says = {"a": entropy(p[0] for p in filled), "b": 1.0, "c": 1.0}
+    gone = {k for k in "abc" if 0.2 * looks[k] + 0.8 * says[k] < 0.3 or looks[k] < 0.3 * looks["c"]}
+    assert gone == {"a", "b"}
+    text = main_text(spark, spark.createDataFrame(rows, SCHEMA)).where("page_id = 1").first().text
+    assert text == "\n\n".join(["z1", "t", "t", "t", "t"])
+
+
+def test_the_time_of_a_deep_page_is_in_proportion_to_its_length():
+    source = "<div>" * 1000 + "word " * 40_000
+    started = time.monotonic()
+    assert len(Page(source, branches=True).branches) == 1000
+    assert time.monotonic() - started < 1

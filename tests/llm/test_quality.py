@@ -1,10 +1,13 @@
+import random
 import re
+import statistics
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rivulet.llm.quality import documents_quality, host_rates, judge, keep_good, measure
+from rivulet.llm.quality import POOR_HOST, documents_quality, host_rates, judge, keep_good, measure
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, quality string, host string"
@@ -51,3 +54,22 @@ def test_empty_table(spark):
 def test_every_document_has_a_row(spark, small):
     got = documents_quality(spark, small)
     assert got.count() == spark.read.parquet(f"{small}/documents.parquet").count()
+
+
+def test_equal_hosts_are_all_near_the_common_rate(spark):
+    """Chance differences between small hosts aren't taken for poor hosts."""
+    rng = random.Random(1)
+    rows = [(f"h{i}", rng.random() < 0.18) for i in range(3000) for _ in range(rng.randint(1, 3))]
+    rates = host_rates(spark, spark.createDataFrame(rows, "h string, bad boolean"), "h", F.col("bad"))
+    assert rates.where(f"failure_rate >= {POOR_HOST}").count() == 0
+
+
+def test_rates_follow_the_fitted_prior(spark):
+    rows = [(f"h{i}", k < i % 10) for i in range(40) for k in range(10 + i)]
+    shares = {f"h{i}": (i % 10, 10 + i) for i in range(40)}
+    each = [bad / n for bad, n in shares.values()]
+    mean = statistics.mean(each)
+    between = statistics.variance(each) - mean * (1 - mean) * statistics.mean(1 / n for _, n in shares.values())
+    weight = mean * (1 - mean) / between - 1
+    got = {r.host: r.failure_rate for r in host_rates(spark, spark.createDataFrame(rows, "h string, bad boolean"), "h", F.col("bad")).collect()}
+    assert got == pytest.approx({h: (bad + mean * weight) / (n + weight) for h, (bad, n) in shares.items()})
