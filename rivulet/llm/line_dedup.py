@@ -134,7 +134,9 @@ def _similar_lines(spark: SparkSession, docs: DataFrame, occurrences: DataFrame,
     meeting = materialize(members.join(others, meets, "left_semi"), spark, "meeting-lines")
 
     wanted = meeting.select("a.line").distinct()
-    texts = materialize(_texts(docs, lines.join(wanted, "line").select("line", "first.*")), spark, "line-texts")
+    # Written first, so that Spark knows its size and sends it to the texts where it is small.
+    places = materialize(lines.join(wanted, "line").select("line", "first.*"), spark, "line-places")
+    texts = materialize(_texts(docs, places), spark, "line-texts")
 
     ends = [F.col("a.line").alias("a"), F.col("b.line").alias("b")]
     original = meeting.groupBy("key").agg(F.max("a").alias("b"))
