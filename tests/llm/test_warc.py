@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from rivulet.llm.warc import pages_archived, read_archives, write_archives
 from rivulet.session import new_folder
 
@@ -27,3 +29,11 @@ def test_round_trip_with_shared_and_odd_pages(spark):
 
 def test_every_page_has_a_record(spark, small):
     assert pages_archived(spark, small).count() == spark.read.parquet(f"{small}/pages.parquet").count()
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(200).selectExpr("id as page_id", "'u' as url", "repeat(string(id), 50) as html").coalesce(1)
+    folder = new_folder(spark, "test-warc")
+    read = read_archives(write_archives(spark, pages, folder), folder, payloads=False)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    assert read.where("payload is not null").count() == 0
