@@ -5,12 +5,11 @@ Wire format.  A frame is a 4-byte little-endian signed length ``L`` followed by
 little-endian signed int32; bytes after the fifth are ignored.
 
 Decoding is a fold over a stream's bytes in chunk order: where a frame starts
-depends on every frame before it, so streams are decoded in parallel with each
-other and each stream is read front to back.  The plan is one shuffle by
-stream, a sort by ``(stream, seq)`` inside each partition, and a Python pass
-over the sorted rows (``mapInPandas``).  The pass holds at most one partial
-frame head (nine bytes) and a count of payload bytes still to skip, so memory
-does not grow with the stream or with a frame's declared length.
+depends on every frame before it.  :class:`StreamDecoder` is that fold for chunks
+that arrive one by one; it holds at most one partial frame head (nine bytes) and
+a count of payload bytes still to skip, so memory does not grow with the stream
+or with a frame's declared length.  Whole tables are decoded by
+:func:`rivulet.operators.segmented.decode_frames`.
 
 Encoding is row-local and stays in built-in expressions.
 """
@@ -19,7 +18,6 @@ from __future__ import annotations
 
 import struct
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +43,7 @@ _HEAD = struct.Struct("<i")
 _PAYLOAD_HEAD = 5
 
 
-def _payload_row(payload: bytes) -> tuple[str | None, int | None, str | None]:
+def payload_row(payload: bytes) -> tuple[str | None, int | None, str | None]:
     """(kind, value, error) for a complete frame's payload head."""
     if len(payload) == 0:
         return None, None, "short_payload"
@@ -105,7 +103,7 @@ class StreamDecoder:
                 self.stopped = True
                 return out
             if end - p - 4 >= length:
-                out.append(self._row(*_payload_row(buf[p + 4 : p + 4 + min(length, _PAYLOAD_HEAD)])))
+                out.append(self._row(*payload_row(buf[p + 4 : p + 4 + min(length, _PAYLOAD_HEAD)])))
                 p += 4 + length
                 self.start += 4 + length
                 self.frame_no += 1
@@ -113,7 +111,7 @@ class StreamDecoder:
             head = min(length, _PAYLOAD_HEAD)
             if end - p - 4 >= head:
                 # The head is complete; the rest of the payload is only counted.
-                self.held = self._row(*_payload_row(buf[p + 4 : p + 4 + head]))
+                self.held = self._row(*payload_row(buf[p + 4 : p + 4 + head]))
                 self.frame_size = 4 + length
                 self.skip = length - (end - p - 4)
                 return out
@@ -129,44 +127,6 @@ class StreamDecoder:
         return []
 
 
-def _decode_sorted(batches, stream_col: str, chunk_col: str):
-    """Decode partitions whose rows are sorted by stream, then chunk order."""
-    decoder: StreamDecoder | None = None
-    for pdf in batches:
-        rows: list[tuple] = []
-        for sid, chunk in zip(pdf[stream_col].tolist(), pdf[chunk_col].tolist()):
-            if decoder is None or decoder.stream_id != sid:
-                if decoder is not None:
-                    rows.extend(decoder.finish())
-                decoder = StreamDecoder(sid)
-            if chunk is not None:
-                rows.extend(decoder.feed(bytes(chunk)))
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=DECODED_SCHEMA.names)
-    if decoder is not None:
-        tail = decoder.finish()
-        if tail:
-            yield pd.DataFrame.from_records(tail, columns=DECODED_SCHEMA.names)
-
-
-def decode_frames(chunks: DataFrame, *, stream: str = "stream_id", seq: str = "seq", chunk: str = "chunk") -> DataFrame:
-    """One row per frame or stopping error of each stream.
-
-    ``chunks`` holds one row per distinct ``(stream, seq)``.  Output columns:
-    ``stream_id, frame_no, offset, kind, value, error``.  A negative length
-    stops a stream with ``negative_length``; an incomplete last frame (or 1 to
-    3 stray bytes) gives ``truncated`` and is never decoded; a complete frame
-    whose payload is bad gives ``unknown_tag`` or ``short_payload`` and decoding
-    goes on.  Results do not depend on where chunks were cut.
-    """
-    ordered = (
-        chunks.select(F.col(stream).alias("stream_id"), F.col(seq).alias("seq"), F.col(chunk).alias("chunk"))
-        .repartition("stream_id")
-        .sortWithinPartitions("stream_id", "seq")
-    )
-    return ordered.mapInPandas(lambda it: _decode_sorted(it, "stream_id", "chunk"), DECODED_SCHEMA)
-
-
 def le32(value: Column) -> Column:
     """A 32-bit integer column as 4 little-endian bytes."""
     v = value.cast("long")
@@ -185,7 +145,7 @@ def add_length_header(payload: Column) -> Column:
 
 
 def join_bytes(
-    df: DataFrame, *, by: str, order_by: str, value: str, name: str = "bytes"
+    df: DataFrame, *, by: str | list[str], order_by: str, value: str, name: str = "bytes"
 ) -> DataFrame:
     """Concatenate each key's binary values in ``order_by`` order into one value.
 

@@ -1,30 +1,29 @@
-"""Frame decoding that splits long streams into byte segments decoded in parallel.
-
-Where a frame starts depends on every frame before it, but only through one
-number: the position where the next frame starts.  Each stream is cut into
-fixed byte segments ``[k*S, (k+1)*S)``; a segment also sees the next 16 bytes,
-enough for a frame head that crosses its end.
-
-1. Chunk offsets come from a running sum of chunk lengths (the two-pass plan
-   of :mod:`rivulet.operators.order`), so no stream is ever gathered.
-2. For every segment, in parallel, the walk of frames is run from each of
-   the first ``window`` possible entry offsets; walks that meet the walk from
-   offset 0 reuse it.  A segment's result is, per entry offset, where the
-   walk leaves the segment and how many frames it passed.
-3. Per stream, a pass over these small per-segment tables (one row per
-   segment, not per byte) chains the entries: the exit of one segment is the
-   entry of the next.  A frame long enough to jump past a later segment's
-   window asks for that one entry to be walked in another round.
-4. Every segment, in parallel, decodes its frames from its entry, numbering
-   them from the count of frames before it.
-
-Memory per task is one segment; a stream of any length is spread over
-``length / S`` tasks.  Results equal :func:`rivulet.operators.frames.decode_frames`.
+"""Batch decoding of length-prefixed frames, with every stream cut into segments.
+
+Where a frame starts depends on all frames before it, but only through one
+number: where the one before it ends.  So streams are cut into segments of
+bytes, and a fixed number of passes decodes them, however long streams and
+frames are:
+
+1. Chunks are placed by a running sum of their lengths and joined per segment.
+   A stream of at most one segment needs no more than the last pass.
+2. Each segment reports where frames that start in it could end in a later one,
+   whatever byte they start at.  These are all places where a later segment can be entered.
+3. Each segment is walked from all of its possible entries at once; kept are
+   the walks that leave it for another segment.
+4. One pass per stream over these walks, sorted by entry, follows those that start at the stream's first byte.
+5. Each segment decodes the frames from its entry on.
+
+A task of the first three and of the last pass holds one segment at a time.
+The fourth holds two numbers, and reads one small row per possible entry.
+Few bytes that don't start a frame look like a length that ends within the
+stream, unless the stream is longer than 16 MB.
 """
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,319 +32,165 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators import order
-from rivulet.operators.frames import DECODED_SCHEMA, _payload_row, decode_frames
+from rivulet.operators.frames import DECODED_SCHEMA, join_bytes, payload_row
 from rivulet.operators.sinks import materialize
 
-SEGMENT_BYTES = 4 << 20
-ENTRY_WINDOW = 64
-LOOKAHEAD = 16
-_HEAD = struct.Struct("<i")
-
-# Kinds of a walk's end.
-_PASSED = 0  # left the segment on a frame boundary
-_LONG = 1  # a frame reaching past the segment's view; complete if it ends within the stream
-_TRUNCATED = 2
-_NEGATIVE = 3
-
-EXITS_SCHEMA = T.StructType(
-    [
-        T.StructField("stream_id", T.LongType()),
-        T.StructField("seg", T.LongType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("exit", T.LongType()),
-        T.StructField("frames", T.LongType()),
-        T.StructField("kind", T.IntegerType()),
-    ]
-)
-
-ENTRIES_SCHEMA = T.StructType(
-    [
-        T.StructField("stream_id", T.LongType()),
-        T.StructField("seg", T.LongType()),
-        T.StructField("entry", T.LongType()),
-        T.StructField("base", T.LongType()),
-        T.StructField("total", T.LongType()),
-        T.StructField("pending", T.BooleanType()),
-    ]
-)
-
-
-class _Segment:
-    """The bytes a segment sees: ``[lo, lo + len(buf))`` of its stream."""
-
-    def __init__(self, stream_id: int, seg: int, size: int):
-        self.stream_id, self.seg = stream_id, seg
-        self.lo = seg * size
-        self.hi = self.lo + size
-        self.view_end = self.hi + LOOKAHEAD
-        self.parts: list[bytes] = []
-        self.reached = self.lo  # stream offset just after the last byte seen
-
-    def add(self, off: int, chunk: bytes) -> None:
-        start = max(off, self.lo)
-        stop = min(off + len(chunk), self.view_end)
-        if stop > start:
-            self.parts.append(chunk[start - off : stop - off])
-        self.reached = max(self.reached, off + len(chunk))
-
-    def finish(self) -> None:
-        self.buf = b"".join(self.parts)
-        self.buf_end = self.lo + len(self.buf)
-        # Chunks are contiguous, so a view that stops short ends the stream.
-        self.total = self.buf_end if self.reached < self.view_end else None
-
-
-def _frame_at(s: _Segment, p: int, total: int | None):
-    """The frame starting at ``p``: ``(kind, next position, row fields)``.
-
-    ``_PASSED`` here means a complete frame (or the known end of the stream,
-    with no row); ``_LONG`` a frame reaching past the segment's view whose end
-    lies within the stream as far as is known; the stop kinds carry the error.
-    """
-    known = s.total if s.total is not None else total
-    if s.total is not None and p >= s.total:
-        return _PASSED, p, None
-    if s.buf_end - p < 4:
-        return _TRUNCATED, p, (None, None, "truncated")
-    length = _HEAD.unpack_from(s.buf, p - s.lo)[0]
-    if length < 0:
-        return _NEGATIVE, p, (None, None, "negative_length")
-    end = p + 4 + length
-    if end > s.buf_end and known is not None and end > known:
-        return _TRUNCATED, p, (None, None, "truncated")
-    head = s.buf[p - s.lo + 4 : p - s.lo + 4 + min(length, 5)]
-    return (_PASSED if end <= s.buf_end else _LONG), end, _payload_row(head)
-
-
-def _walk(s: _Segment, p: int, total: int | None, frame_no: int, rows: list | None):
-    """Walk frames from ``p`` while they start inside the segment.
-
-    Returns ``(exit, frames, kind)``.  With ``rows``, decoded and stop rows
-    are appended, numbered from ``frame_no``.
-    """
-    frames = 0
-    while p < s.hi:
-        kind, nxt, fields = _frame_at(s, p, total)
-        if fields is None:
-            return p, frames, _PASSED
-        if rows is not None:
-            rows.append((s.stream_id, frame_no + frames, p, *fields))
-        if kind in (_TRUNCATED, _NEGATIVE):
-            return p, frames, kind
-        frames += 1
-        p = nxt
-        if kind == _LONG:
-            return p, frames, _LONG
-    return p, frames, _PASSED
-
-
-def _segments(batches, size: int, extra: list[str]):
-    """Group rows sorted by (stream, segment, seq) into assembled segments."""
-    current = None
-    for pdf in batches:
-        cols = [pdf[c].tolist() for c in ("stream_id", "seg", "off", "chunk", *extra)]
-        for sid, seg, off, chunk, *rest in zip(*cols):
-            if current is None or (current.stream_id, current.seg) != (sid, seg):
-                if current is not None:
-                    current.finish()
-                    yield current
-                current = _Segment(sid, seg, size)
-                current.extra = rest
-            current.add(off, bytes(chunk))
-    if current is not None:
-        current.finish()
-        yield current
-
-
-def _exits(size: int):
-    def run(batches):
-        for s in _segments(batches, size, ["deltas"]):
-            deltas = [int(d) for d in s.extra[0]]
-            out = []
-            base = None
-            for delta in deltas:
-                p = s.lo + delta
-                if p >= s.buf_end and s.total is not None:
-                    out.append((s.stream_id, s.seg, delta, p, 0, _PASSED))
-                    continue
-                if base is None and delta != 0:
-                    base = _base_walk(s)
-                out.append((s.stream_id, s.seg, delta, *_walk_joining(s, p, base)))
-            yield pd.DataFrame.from_records(out, columns=EXITS_SCHEMA.names)
-
-    return run
-
-
-def _base_walk(s: _Segment):
-    """Frame starts of the walk from the segment's first byte, with that walk's end."""
-    starts = []
-    p = s.lo
-    while True:
-        q, n, kind = _walk_one(s, p)
-        if n == 0:
-            return np.array(starts, dtype=np.int64), (q, kind)
-        starts.append(p)
-        p = q
-        if kind != _PASSED:
-            return np.array(starts, dtype=np.int64), (q, kind)
-
-
-def _walk_one(s: _Segment, p: int):
-    """One step: the next frame from ``p`` as (next position, 1, kind), or (p, 0, kind) at an end."""
-    if p >= s.hi:
-        return p, 0, _PASSED
-    kind, nxt, fields = _frame_at(s, p, None)
-    if fields is None or kind in (_TRUNCATED, _NEGATIVE):
-        return p, 0, kind
-    return nxt, 1, kind
-
-
-def _walk_joining(s: _Segment, p: int, base):
-    """Walk from ``p``; on meeting the base walk, finish with the base walk's count."""
-    if base is None:
-        return _walk(s, p, None, 0, None)
-    starts, (base_exit, base_kind) = base
-    frames = 0
-    while True:
-        i = int(np.searchsorted(starts, p))
-        if i < len(starts) and starts[i] == p:
-            return base_exit, frames + (len(starts) - i), base_kind
-        q, n, kind = _walk_one(s, p)
-        if n == 0 or kind != _PASSED:
-            return q, frames + n, kind
-        frames += 1
-        p = q
-
-
-def _resolve(size: int):
-    def run(batches):
-        state = None
-        for pdf in batches:
-            out = []
-            rows = zip(pdf["stream_id"].tolist(), pdf["seg"].tolist(), pdf["total"].tolist(), pdf["table"].tolist())
-            for sid, seg, total, table in rows:
-                if state is None or state["sid"] != sid:
-                    state = {"sid": sid, "pos": 0, "base": 0, "done": False}
-                lo, hi = seg * size, (seg + 1) * size
-                if state["done"] or state["pos"] >= hi:
-                    continue
-                delta = state["pos"] - lo
-                known = {int(t["delta"]): t for t in table}
-                if delta not in known:
-                    out.append((sid, seg, state["pos"], state["base"], total, True))
-                    state["done"] = True
-                    continue
-                t = known[delta]
-                out.append((sid, seg, state["pos"], state["base"], total, False))
-                kind = t["kind"]
-                if kind in (_TRUNCATED, _NEGATIVE):
-                    state["done"] = True
-                elif kind == _LONG and t["exit"] > total:
-                    state["done"] = True
-                else:
-                    state["pos"] = t["exit"]
-                    state["base"] += t["frames"]
-            if out:
-                yield pd.DataFrame.from_records(out, columns=ENTRIES_SCHEMA.names)
-
-    return run
+SEGMENT_BYTES = 1 << 20
+BEYOND = 8  # bytes after a segment that it also sees: length, tag and value of a frame that starts at its last byte
+
+FRAMES_SCHEMA = T.StructType([*DECODED_SCHEMA, T.StructField("size", T.LongType())])
+_LENGTH = struct.Struct("<i")
+
+
+def _segments(spark: SparkSession, chunks: DataFrame, size: int) -> DataFrame:
+    """``stream_id``, ``seg``, ``bytes`` and ``total``, the length of the stream, of every segment."""
+    placed = place_chunks(chunks)
+    first = F.greatest(F.lit(0), F.floor((F.col("start") - BEYOND) / size))
+    rows = placed.select("*", F.explode(F.sequence(first, F.floor((F.col("end") - 1) / size))).alias("seg"))
+    skipped = F.greatest(F.lit(0), F.col("seg") * size - F.col("start"))
+    upto = F.least("end", (F.col("seg") + 1) * size + BEYOND)
+    piece = F.substr("chunk", (skipped + 1).cast("int"), (upto - F.col("start") - skipped).cast("int"))
+    joined = join_bytes(rows.select("stream_id", "seg", "start", piece.alias("piece")), by=["stream_id", "seg"], order_by="start", value="piece")
+    ends = joined.select("stream_id", "seg", "bytes", (F.col("seg") * size + F.octet_length("bytes")).alias("upto"))
+    cut = materialize(ends, spark, "frame-segments")
+    totals = cut.groupBy("stream_id").agg(F.max("upto").alias("total"))
+    return cut.drop("upto").join(totals, "stream_id")
+
+
+def place_chunks(chunks: DataFrame) -> DataFrame:
+    """The chunks that hold bytes, with the stream's positions ``start`` and ``end`` (exclusive) of each."""
+    length = F.octet_length("chunk").cast("long")
+    bucket = F.floor(F.col("seq") / 4096)
+    placed = order.running(chunks.where(length > 0), {"end": ("sum", length)}, by=["stream_id"], order_by=["seq"], bucket=bucket)
+    return placed.withColumn("start", F.col("end") - length)
+
+
+class _Ends:
+    """The frames that could start at each byte of a segment."""
+
+    def __init__(self, data: bytes, seg: int, total: int, size: int):
+        self.low = seg * size
+        n = min(size, total - self.low)
+        padded = np.zeros(n + 3, np.uint32)
+        padded[: len(data)] = np.frombuffer(data, np.uint8)[: n + 3]
+        lengths = (padded[:n] | padded[1 : n + 1] << 8 | padded[2 : n + 2] << 16 | padded[3:] << 24).view(np.int32)
+        #: Where the frame that starts at a byte ends.
+        self.ends = self.low + np.arange(n) + 4 + lengths
+        whole = (lengths >= 0) & (self.ends <= total)
+        self.inside = whole & (self.ends < self.low + n)
+        #: Whether it ends in a later segment.
+        self.leaves = whole & (self.ends >= self.low + size) & (self.ends < total)
+
+    def last_frames(self) -> tuple[np.ndarray, np.ndarray]:
+        """For the walk from each byte, its last frame start in the segment and the number of frames before that.
+
+        Each turn doubles the frames that a step covers.
+        """
+        step = np.where(self.inside, self.ends - self.low, np.arange(len(self.ends)))
+        before = self.inside.astype(np.int64)
+        while not np.array_equal(further := step[step], step):
+            before += before[step]
+            step = further
+        return step, before
+
+
+def _entries(size: int):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                ends = _Ends(row.bytes, row.seg, row.total, size)
+                yield pd.DataFrame({"stream_id": row.stream_id, "entry": np.unique(ends.ends[ends.leaves])})
+
+    return find
+
+
+def _walks(size: int):
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                ends = _Ends(row.bytes, row.seg, row.total, size)
+                last, before = ends.last_frames()
+                entries = np.asarray(row.entries, np.int64)
+                at = last[entries - ends.low]
+                walks = pd.DataFrame(
+                    {"stream_id": row.stream_id, "entry": entries, "leaves_to": ends.ends[at], "frames": before[entries - ends.low] + 1}
+                )
+                yield walks[ends.leaves[at]]
+
+    return walk
+
+
+def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each stream's own walk enters its segments, from walks sorted by stream and entry."""
+    stream, position, frames = None, 0, 0
+    for batch in batches:
+        found = []
+        for row in batch.itertuples():
+            if row.stream_id != stream:
+                stream, position, frames = row.stream_id, 0, 0
+            if row.entry == position:
+                position, frames = row.leaves_to, frames + row.frames
+                found.append((stream, position, frames))
+        yield pd.DataFrame(found, columns=["stream_id", "entry", "frame_no"])
+
+
+def _frames(data: bytes, low: int, high: int, total: int, start: int) -> Iterator[tuple]:
+    """Offset, kind, value, error and size of the frames that start between ``start`` and ``high``."""
+    while start < min(high, total):
+        at = start - low
+        length = _LENGTH.unpack_from(data, at)[0] if total - start >= 4 else 0
+        if length < 0:
+            yield start, None, None, "negative_length", None
+            return
+        if total - start - 4 < length:
+            yield start, None, None, "truncated", None
+            return
+        yield start, *payload_row(data[at + 4 : at + 4 + min(length, 5)]), 4 + length
+        start += 4 + length
 
 
 def _decode(size: int):
-    def run(batches):
-        for s in _segments(batches, size, ["entry", "base", "total"]):
-            entry, base, total = (int(v) for v in s.extra)
-            rows: list[tuple] = []
-            _walk(s, entry, total, base, rows)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=DECODED_SCHEMA.names)
-
-    return run
-
-
-def _by_segment(df: DataFrame) -> DataFrame:
-    return df.repartition("stream_id", "seg").sortWithinPartitions("stream_id", "seg", "off")
-
-
-def decode_frames_segmented(
-    spark: SparkSession,
-    chunks: DataFrame,
-    *,
-    segment_bytes: int = SEGMENT_BYTES,
-    window: int = ENTRY_WINDOW,
-) -> DataFrame:
-    """One row per frame or stopping error of each stream, long streams decoded in parallel.
-
-    ``chunks`` holds one row per distinct ``(stream_id, seq)`` with ``chunk``.
-    Per-round tables are written to the work folder, which cuts their
-    lineage; a round is needed again only when a frame jumps past a later
-    segment's first ``window`` bytes.
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (row.stream_id, row.frame_no + i, *frame)
+                for row in batch.itertuples()
+                for i, frame in enumerate(_frames(row.bytes, row.seg * size, (row.seg + 1) * size, row.total, row.entry))
+            ]
+            table = pd.DataFrame(rows, columns=FRAMES_SCHEMA.names)
+            yield table.astype({"value": "Int32", "size": "Int64"})
+
+    return decode
+
+
+def decode_frames(spark: SparkSession, chunks: DataFrame, *, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """One row per frame or stopping error of each stream: ``stream_id, frame_no, offset, kind, value, error, size``.
+
+    ``chunks`` holds one row per distinct ``(stream_id, seq)`` with ``chunk``;
+    other columns are left aside.  A negative length stops a stream with
+    ``negative_length``; an incomplete last frame (or 1 to 3 stray bytes) gives
+    ``truncated`` and is never decoded; a complete frame whose payload is bad
+    gives ``unknown_tag`` or ``short_payload`` and decoding goes on.  ``size``
+    counts a frame's bytes with its length header; it is null where a stream
+    stops.  Null and empty chunks add nothing.  Results depend neither on where
+    chunks were cut nor on ``segment_bytes``.
     """
-    if segment_bytes < 4 * LOOKAHEAD:
-        raise ValueError("segments must be at least 64 bytes")
+    if segment_bytes < BEYOND:
+        raise ValueError(f"segments must have at least {BEYOND} bytes")
     size = int(segment_bytes)
-    c = chunks.select("stream_id", "seq", "chunk", F.octet_length("chunk").cast("long").alias("n")).where(
-        F.col("n") > 0
-    )
-    placed = order.running(
-        c, {"_end": ("sum", F.col("n"))}, by=["stream_id"], order_by=["seq"], bucket=F.floor(F.col("seq") / 65536)
-    ).withColumn("off", F.col("_end") - F.col("n"))
-    # A chunk serves every segment it overlaps, and the one before it when it
-    # falls in that segment's lookahead.
-    first = F.greatest(F.lit(0).cast("long"), F.floor((F.col("off") - LOOKAHEAD) / size).cast("long"))
-    last = F.floor((F.col("_end") - 1) / size).cast("long")
-    rows = placed.select("stream_id", "seq", "off", "chunk", F.explode(F.sequence(first, last)).alias("seg"))
-    rows = materialize(rows, spark, "frame-segments")
-
-    totals = rows.groupBy("stream_id").agg(F.max(F.col("off") + F.octet_length("chunk")).alias("total"))
-    segs = rows.select("stream_id", "seg").distinct()
-    deltas = F.when(F.col("seg") == 0, F.array(F.lit(0).cast("long"))).otherwise(
-        F.sequence(F.lit(0).cast("long"), F.lit(window - 1).cast("long"))
+    segments = _segments(spark, chunks.select("stream_id", "seq", "chunk"), size)
+
+    split = segments.where(F.col("total") > size)
+    found = split.mapInPandas(_entries(size), "stream_id long, entry long").distinct()
+    entries = found.union(split.where("seg = 0").select("stream_id", F.lit(0).cast("long")))
+    per_segment = entries.groupBy("stream_id", F.floor(F.col("entry") / size).alias("seg")).agg(F.collect_list("entry").alias("entries"))
+    walks = split.join(per_segment, ["stream_id", "seg"]).mapInPandas(
+        _walks(size), "stream_id long, entry long, leaves_to long, frames long"
     )
-    wanted = segs.select("stream_id", "seg", deltas.alias("deltas"))
-    exits = None
-    while True:
-        todo = rows.join(wanted, ["stream_id", "seg"])
-        found = _by_segment(todo).mapInPandas(_exits(size), EXITS_SCHEMA)
-        exits = found if exits is None else exits.unionByName(found)
-        exits = materialize(exits, spark, "frame-exits")
-        tables = exits.groupBy("stream_id", "seg").agg(
-            F.collect_list(F.struct("delta", "exit", "frames", "kind")).alias("table")
-        ).join(totals, "stream_id")
-        entries = (
-            tables.repartition("stream_id")
-            .sortWithinPartitions("stream_id", "seg")
-            .mapInPandas(_resolve(size), ENTRIES_SCHEMA)
-        )
-        entries = materialize(entries, spark, "frame-entries")
-        pending = entries.where("pending")
-        if pending.isEmpty():
-            break
-        wanted = pending.select("stream_id", "seg", F.array(F.col("entry") - F.col("seg") * size).alias("deltas"))
-    todo = rows.join(entries.drop("pending"), ["stream_id", "seg"])
-    return _by_segment(todo).mapInPandas(_decode(size), DECODED_SCHEMA)
-
-
-def decode_frames_adaptive(
-    spark: SparkSession,
-    chunks: DataFrame,
-    *,
-    segment_bytes: int = SEGMENT_BYTES,
-    window: int = ENTRY_WINDOW,
-) -> DataFrame:
-    """Decode each stream by the plan that suits its length.
-
-    Streams of at most ``segment_bytes`` are decoded whole, one task per
-    stream (:func:`rivulet.operators.frames.decode_frames`); longer ones are
-    cut into segments decoded in parallel.  The list of long streams has at
-    most ``total bytes / segment_bytes`` rows; it is written once and, when
-    empty, the segmented plan is skipped.
-    """
-    sizes = chunks.groupBy("stream_id").agg(F.sum(F.octet_length("chunk")).alias("_bytes"))
-    long_ids = materialize(sizes.where(F.col("_bytes") > segment_bytes).select("stream_id"), spark, "long-streams")
-    if long_ids.isEmpty():
-        return decode_frames(chunks)
-    short = chunks.join(long_ids, "stream_id", "left_anti")
-    long = chunks.join(long_ids, "stream_id", "left_semi")
-    segmented = decode_frames_segmented(spark, long, segment_bytes=segment_bytes, window=window)
-    return decode_frames(short).unionByName(segmented)
+    sorted_walks = walks.repartition("stream_id").sortWithinPartitions("stream_id", "entry")
+    entered = sorted_walks.mapInPandas(_follow, "stream_id long, entry long, frame_no long")
+
+    starts = segments.join(entered.withColumn("seg", F.floor(F.col("entry") / size)), ["stream_id", "seg"], "left")
+    first = F.when(F.col("seg") == 0, 0)
+    starts = starts.withColumns({c: F.coalesce(first, c) for c in ("entry", "frame_no")}).where("entry is not null")
+    return starts.mapInPandas(_decode(size), FRAMES_SCHEMA)

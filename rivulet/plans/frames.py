@@ -2,7 +2,7 @@
 
 Each stream is a run of length-prefixed frames cut into chunks at arbitrary
 points.  A chunk is one distinct ``(stream_id, seq)``; resent chunks are exact
-copies and count once.  Decoding is :func:`rivulet.operators.frames.decode_frames`.
+copies and count once.  Decoding is :func:`rivulet.operators.segmented.decode_frames`.
 """
 
 from __future__ import annotations
@@ -20,12 +20,9 @@ def chunks(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(spark, folder, "frame_chunks", columns=["chunk"])
 
 
-def decoded(spark: SparkSession, folder: str, segment_bytes: int = segmented.SEGMENT_BYTES) -> DataFrame:
-    """Frames and stopping errors of every stream.
-
-    Streams longer than ``segment_bytes`` are decoded in parallel segments.
-    """
-    return segmented.decode_frames_adaptive(spark, chunks(spark, folder), segment_bytes=segment_bytes)
+def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames and stopping errors of every stream."""
+    return segmented.decode_frames(spark, chunks(spark, folder)).select(*frames.DECODED_SCHEMA.names)
 
 
 def _le32_sql(h: str, i: str) -> str:

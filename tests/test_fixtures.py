@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions import http
-from rivulet.operators import custom, frames, order, rate
+from rivulet.operators import custom, frames, order, rate, segmented
 from rivulet.plans import requests as rq
 from rivulet.plans.sensors import window_stats
 from tests.compare import rows_of
@@ -82,7 +82,7 @@ def test_framed_ping_and_round_trip(spark):
     df = spark.createDataFrame([(1, i, "ping", i) for i in range(10)], "stream_id long, seq long, kind string, value int")
     framed = df.select("stream_id", "seq", frames.add_length_header(frames.encode_message(F.col("kind"), F.col("value"))).alias("chunk"))
     assert bytes(framed.where("seq = 1").collect()[0]["chunk"]).hex() == "05000000" + "01" + "01000000"
-    decoded = frames.decode_frames(framed)
+    decoded = segmented.decode_frames(spark, framed)
     assert [(r["kind"], r["value"]) for r in decoded.orderBy("frame_no").collect()] == [("ping", i) for i in range(10)]
 
 

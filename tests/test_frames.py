@@ -1,10 +1,12 @@
+import random
 import struct
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rivulet.operators.frames import StreamDecoder, decode_frames
+from rivulet.operators.frames import DECODED_SCHEMA, StreamDecoder
+from rivulet.operators.segmented import decode_frames
 from rivulet.plans import frames
 from tests.compare import assert_same, rows_of
 
@@ -79,7 +81,7 @@ def test_reencoded_streams_decode_to_the_same_messages(spark, small):
     messages = frames.decoded(spark, small).where("error IS NULL")
     encoded = frames.encode_message_frames(spark, small)
     chunked = encoded.selectExpr("stream_id", "0L AS seq", "bytes AS chunk")
-    again = decode_frames(chunked)
+    again = decode_frames(spark, chunked)
     assert again.where("error IS NOT NULL").count() == 0
     plain = messages.select("stream_id", "kind", "value").orderBy("stream_id", "frame_no")
     back = again.select("stream_id", "kind", "value").orderBy("stream_id", "frame_no")
@@ -97,8 +99,8 @@ def test_replies_are_nine_bytes():
 def test_shuffled_chunks_decode_the_same(spark, small):
     base = frames.chunks(spark, small)
     shuffled = base.repartition(7, "seq").sortWithinPartitions("chunk")
-    a = rows_of(decode_frames(base).orderBy("stream_id", "frame_no"))
-    b = rows_of(decode_frames(shuffled).orderBy("stream_id", "frame_no"))
+    a = rows_of(decode_frames(spark, base).orderBy("stream_id", "frame_no"))
+    b = rows_of(decode_frames(spark, shuffled).orderBy("stream_id", "frame_no"))
     assert a == b
 
 
@@ -123,26 +125,42 @@ def crafted_streams():
     }
 
 
-def test_segmented_decode_matches_whole_streams(spark):
-    from rivulet.operators.segmented import decode_frames_segmented
+def cut(spark, streams: dict[int, bytes], length: int):
+    rows = [(sid, i // length, data[i : i + length]) for sid, data in streams.items() for i in range(0, len(data), length)]
+    return spark.createDataFrame(rows, "stream_id long, seq long, chunk binary")
 
-    rows = []
-    for sid, data in crafted_streams().items():
-        cuts = list(range(0, len(data), 7)) + [len(data)]
-        rows += [(sid, i, data[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    chunks = spark.createDataFrame(rows, "stream_id long, seq long, chunk binary")
+
+@pytest.mark.parametrize("size", [8, 64, 100, 1 << 20])
+def test_segments_decode_like_whole_streams(spark, size):
     want = sorted((sid, *r) for sid, data in crafted_streams().items() for r in whole_decode(data))
-    for size, window in [(64, 8), (64, 64), (1 << 20, 64)]:
-        got = decode_frames_segmented(spark, chunks, segment_bytes=size, window=window)
-        assert sorted(rows_of(got)) == want, (size, window)
+    got = decode_frames(spark, cut(spark, crafted_streams(), 7), segment_bytes=size)
+    assert sorted(rows_of(got.select(DECODED_SCHEMA.names))) == want
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_adaptive_decode_with_small_segments(spark, request, which):
-    folder = request.getfixturevalue(which)
-    whole = rows_of(decode_frames(frames.chunks(spark, folder)))
-    mixed = rows_of(frames.decoded(spark, folder, segment_bytes=512))
-    assert sorted(mixed, key=repr) == sorted(whole, key=repr)
+def test_random_bytes_decode_like_whole_streams(spark):
+    # Made-up streams: small numbers as lengths, so that nearly every byte could start a frame.
+    rnd = random.Random(3)
+    streams = {sid: bytes(rnd.choice([0, 0, 0, 0, 1, 2, 9, 40]) for _ in range(rnd.randint(1, 900))) for sid in range(60)}
+    want = sorted((sid, *r) for sid, data in streams.items() for r in whole_decode(data))
+    got = decode_frames(spark, cut(spark, streams, 50), segment_bytes=16)
+    assert sorted(rows_of(got.select(DECODED_SCHEMA.names)), key=repr) == sorted(want, key=repr)
+
+
+def test_frame_lengths_do_not_change_the_number_of_jobs(spark):
+    def jobs(streams) -> int:
+        group = f"frames-{len(streams[1])}-{streams[1][0]}"
+        spark.sparkContext.setJobGroup(group, group)
+        decode_frames(spark, cut(spark, streams, 500), segment_bytes=64).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    short = b"".join(struct.pack("<iBi", 5, 1, i) for i in range(1000))
+    long = b"".join(struct.pack("<iBi", 196, 1, i) + bytes(191) for i in range(45))
+    assert jobs({1: short}) == jobs({1: long})
+
+
+def test_no_chunks_give_no_frames(spark):
+    empty = spark.createDataFrame([(1, 0, b""), (2, 0, None)], "stream_id long, seq long, chunk binary")
+    assert decode_frames(spark, empty).collect() == []
 
 
 def test_stream_gaps_by_hand(spark):
