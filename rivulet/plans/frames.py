@@ -7,10 +7,11 @@ copies and count once.  Decoding is :func:`rivulet.operators.segmented.decode_fr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import frames, order, segmented
+from rivulet.operators.sinks import materialize
 from rivulet.session import new_folder
 from rivulet.sources.tables import read_records, read_table
 
@@ -254,3 +255,72 @@ def stream_gaps(chunk_rows: DataFrame) -> DataFrame:
     return gaps.select(
         "stream_id", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")
     )
+
+
+FRAME_STREAM_LATENCY_SQL = f"""
+WITH c AS (
+  SELECT *, sum(octet_length(chunk)) OVER (PARTITION BY stream_id ORDER BY seq) AS upto
+  FROM (SELECT DISTINCT stream_id, seq, received_at, chunk FROM frame_chunks)
+), d AS (
+  SELECT *, lead("offset") OVER (PARTITION BY stream_id ORDER BY frame_no) AS upto FROM ({DECODE_FRAME_STREAMS_SQL})
+), f AS (
+  SELECT d.stream_id, d.frame_no, max(c.received_at) AS arrived, max(c.seq) AS last_seq
+  FROM d JOIN c ON c.stream_id = d.stream_id AND c.upto > d."offset" AND octet_length(c.chunk) > 0
+   AND (d.upto IS NULL OR c.upto - octet_length(c.chunk) < d.upto)
+  WHERE d.error IS NULL GROUP BY ALL
+), t AS (
+  SELECT f.stream_id, f.frame_no, epoch_us(min(p.decoded_at)) - epoch_us(f.arrived) AS delay
+  FROM f LEFT JOIN frame_progress p ON p.stream_id = f.stream_id AND p.through_seq >= f.last_seq
+  GROUP BY f.stream_id, f.frame_no, f.arrived
+)
+SELECT s.stream_id, count(t.frame_no) AS frames, count(t.frame_no) - count(delay) AS waiting,
+       avg(delay) / 1e6 AS mean_delay, max(delay) / 1e6 AS max_delay
+FROM (SELECT DISTINCT stream_id FROM frame_chunks) s LEFT JOIN t USING (stream_id) GROUP BY s.stream_id
+"""
+
+
+def frame_stream_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stream, how long frames waited between the arrival of their last chunk and their decoding."""
+    pieces = read_records(spark, folder, "frame_chunks", columns=["received_at", "chunk"])
+    return frame_delays(spark, pieces, read_table(spark, folder, "frame_progress"))
+
+
+def frame_delays(spark: SparkSession, pieces: DataFrame, progress: DataFrame) -> DataFrame:
+    """``frames``, those still ``waiting``, and ``mean_delay`` and ``max_delay`` in seconds, for every stream.
+
+    A frame has arrived with the latest of the chunks that hold its bytes, and
+    is decoded at the first time by which ``progress`` reached its last chunk.
+    Frames and chunks are looked up by their place in the stream: the chunk in which a frame
+    starts, and the frame in which each other chunk starts.  So a frame of many
+    chunks costs no more than they do, and a long stream is spread over tasks.
+    """
+    decoded_frames = segmented.decode_frames(spark, pieces).select("stream_id", "frame_no", "offset", F.col("error").isNull().alias("good"))
+    found = materialize(decoded_frames, spark, "frames")
+    placed = segmented.place_chunks(pieces).select("stream_id", "seq", "received_at", "start")
+
+    def place(at: str) -> Column:
+        return F.floor(F.col(at) / segmented.SEGMENT_BYTES)
+
+    opened = order.as_of(found, placed, by=["stream_id"], time="offset", since="start", bucket=place, name="chunk")
+    within = order.as_of(placed, found, by=["stream_id"], time="start", since="offset", bucket=place, name="frame")
+    parts = opened.where("good").select("stream_id", "frame_no", "chunk.seq", "chunk.received_at").union(
+        within.where("frame.good").select("stream_id", "frame.frame_no", "seq", "received_at")
+    )
+    arrived = parts.groupBy("stream_id", "frame_no").agg(F.max("seq").alias("seq"), F.max("received_at").alias("arrived"))
+
+    # Looked up from the end of a stream: the first report at or after a chunk, with the earliest time of all those from there on.
+    reports = progress.groupBy("stream_id", (-F.col("through_seq")).alias("from_end")).agg(F.min("decoded_at").alias("at"))
+    earliest = order.running(
+        reports, {"decoded_at": ("min", F.col("at"))}, by=["stream_id"], order_by=["from_end"], bucket=F.floor(F.col("from_end") / 4096)
+    )
+    timed = order.as_of(
+        arrived.withColumn("place", -F.col("seq")), earliest.drop("at"), by=["stream_id"], time="place", since="from_end",
+        bucket=lambda at: F.floor(F.col(at) / 4096), name="report",
+    )
+    delay = F.unix_micros("report.decoded_at") - F.unix_micros("arrived")
+    stats = timed.withColumn("delay", delay).groupBy("stream_id").agg(
+        F.count("*").alias("frames"), (F.count("*") - F.count("delay")).alias("waiting"),
+        (F.avg("delay") / 1e6).alias("mean_delay"), (F.max("delay") / 1e6).alias("max_delay"),
+    )
+    streams = pieces.select("stream_id").distinct().join(stats, "stream_id", "left")
+    return streams.fillna(0, ["frames", "waiting"])

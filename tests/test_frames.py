@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 import struct
 
@@ -17,6 +18,7 @@ ORACLE = [
     ("encode_message_frames", frames.ENCODE_MESSAGE_FRAMES_SQL),
     ("frame_stream_integrity", frames.FRAME_STREAM_INTEGRITY_SQL),
     ("frame_stream_gaps", frames.FRAME_STREAM_GAPS_SQL),
+    ("frame_stream_latency", frames.FRAME_STREAM_LATENCY_SQL),
 ]
 
 
@@ -180,3 +182,15 @@ def test_stream_gaps_by_hand(spark):
             if q is not None:
                 run.append(q)
     assert sorted(rows_of(frames.stream_gaps(df))) == sorted(want)
+
+
+def test_delays_by_hand(spark):
+    # Made-up chunks for the test: a frame over three chunks whose middle one came last, a late report, and an undecoded frame.
+    at = lambda second: dt.datetime(2025, 1, 1, 0, 0, second)
+    data = struct.pack("<iBi", 5, 1, 1) * 3
+    chunks = [(1, 0, at(1), data[:2]), (1, 1, at(9), data[2:5]), (1, 2, at(3), data[5:18]), (1, 3, at(4), data[18:]), (2, 0, at(1), b"")]
+    pieces = spark.createDataFrame(chunks, "stream_id long, seq long, received_at timestamp, chunk binary")
+    reports = [(1, 0, at(2)), (1, 1, at(10)), (1, 2, at(12)), (1, 2, at(11)), (1, 2, at(11))]
+    progress = spark.createDataFrame(reports, "stream_id long, through_seq long, decoded_at timestamp")
+    # The first frame waits from 9 to 11, the second from 3 to 11.
+    assert sorted(rows_of(frames.frame_delays(spark, pieces, progress))) == [(1, 3, 1, ("f", 5.0), ("f", 8.0)), (2, 0, 0, None, None)]
