@@ -22,18 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.functions.text import hashtags
 from rivulet.operators.errors import stop_on
 from rivulet.plans.chat import greeting
+from rivulet.session import use_disk_state
+from rivulet.streaming import ordered
 from rivulet.streaming.frames import decode_frame_stream
 from rivulet.sources.tables import IDENTITY, SCHEMAS, not_nan
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, so key sets larger than memory fit."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def read_landing(spark: SparkSession, table: str, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of a raw table's rows from Parquet files arriving in ``landing``.
 
@@ -116,6 +112,15 @@ def stream_sensor_stats(
     return _append_files(stats, table, checkpoint, trigger, "sensor_stats")
 
 
+def stream_running_sums(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, *, seed: float = 0.0, lateness: str = "7 days",
+    max_files_per_trigger: int = 1, trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Append each sensor's running sum, the seed first, once no reading within ``lateness`` can change it."""
+    readings = read_landing(spark, "sensor_readings", landing, max_files_per_trigger)
+    return _append_files(ordered.stream_running_sum(readings, seed, lateness), table, checkpoint, trigger, "running_sums")
+
+
 def stream_chat_greetings(
     spark: SparkSession, landing: str, table: str, checkpoint: str, *, max_files_per_trigger: int = 1,
     trigger: dict = AVAILABLE_NOW,

@@ -2,30 +2,86 @@
 
 The logic is the one :func:`rivulet.operators.custom.process_by_key` runs on
 tables (``start``, ``step``, ``finish``).  Rows of a key may arrive out of
-order and across batches, so each key's state holds the logic's own state and
-the rows not yet released.  When the watermark passes a row's event time,
-the rows up to it are stepped through in order; a row that arrives behind
-what was already released is dropped, as it can no longer be placed, and
-so is a repeat of a held row (``order_by`` is unique within a key).  A key
-idle for ``idle_ms`` of event time is flushed: its remaining rows are stepped
-through and ``finish`` runs.  The logic's own state stays, so a key that goes
-on after a pause goes on from where it was; one small state per key is kept.
+order and across batches.  They are appended to the key's list in the state
+store, and a timer is set for the first of them.  When the watermark passes it,
+the rows up to the watermark are stepped through in order.  Rows that arrive behind the
+watermark are dropped, as they can no longer be placed, and so are repeats
+(``order_by`` is unique within a key).  A key idle for ``idle_ms`` of event time
+is flushed with ``finish``.  The logic's own state stays, so a key that goes on
+after a pause goes on from where it was; one small state per key is kept.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rivulet.operators.custom import KeyedLogic
+from rivulet.session import use_disk_state
 
-_STATE = T.StructType([T.StructField("blob", T.BinaryType())])
+_PROGRESS = "logic binary, released binary, newest_ms long, finished boolean, timer_ms long"
+
+
+class _InOrder(StatefulProcessor):
+    """Holds the rows of a key until the watermark has passed them, then runs the logic on them."""
+
+    def __init__(self, logic: KeyedLogic, rows: T.StructType, output: T.StructType, order_by: list[str], idle_ms: int):
+        self.logic, self.rows, self.output, self.order_by, self.idle_ms = logic, rows, output, order_by, idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.held = handle.getListState("held", self.rows)
+        self.progress = handle.getValueState("progress", _PROGRESS)
+
+    def _set_timer(self, old: int | None, new: int | None) -> None:
+        if old is not None and old != new:
+            self.handle.deleteTimer(old)
+        if new is not None and old != new:
+            self.handle.registerTimer(new)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        arrived = [tuple(row) for row in rows]
+        self.held.appendList(arrived)
+        first = max(min(row[-1] for row in arrived), timerValues.getCurrentWatermarkInMs() + 1)
+        if self.progress.exists():
+            logic, released, newest, finished, timer = self.progress.get()
+        else:
+            logic, released, newest, finished, timer = pickle.dumps(self.logic.start(tuple(key))), None, None, True, None
+        due = first if timer is None else min(first, timer)
+        self._set_timer(timer, due)
+        self.progress.update((logic, released, newest, finished, due))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = timerValues.getCurrentWatermarkInMs()
+        logic, released, newest, finished, _ = self.progress.get()
+        state, last = pickle.loads(logic), released and pickle.loads(released)
+        place = itemgetter(*map(self.rows.names.index, self.order_by))
+        later, emitted = [], []
+        for row in sorted(self.held.get(), key=place):
+            if row[-1] > now:
+                later.append(tuple(row))
+            elif last is None or place(row) > last:
+                state, out = self.logic.step(state, dict(zip(self.rows.names, row)))
+                emitted += out
+                last, newest, finished = place(row), row[-1], False
+        if not finished and newest + self.idle_ms <= now:
+            emitted += self.logic.finish(state)
+            finished = True
+        if later:
+            self.held.put(later)
+        else:
+            self.held.clear()
+        due = min([row[-1] for row in later] + ([] if finished else [newest + self.idle_ms]), default=None)
+        self._set_timer(None, due)
+        self.progress.update((pickle.dumps(state), last and pickle.dumps(last), newest, finished, due))
+        return (Row(**dict(zip(self.output.names, row))) for row in emitted)
 
 
 def process_by_key_stream(
@@ -39,52 +95,12 @@ def process_by_key_stream(
     lateness: str = "10 minutes",
     idle_ms: int = 3_600_000,
 ) -> DataFrame:
-    """Run ``logic`` per key over a streaming DataFrame, in ``order_by`` order, appending its output."""
-    by, order_by = list(by), list(order_by)
-    timed = stream.withWatermark(event_time, lateness).withColumn("_event_ms", F.unix_millis(F.col(event_time)))
-    names = schema.names
-
-    def frame(rows):
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=names)
-
-    def step(key, batches, state):
-        if state.exists:
-            s = pickle.loads(state.get[0])
-        else:
-            s = {"logic": logic.start(tuple(key)), "held": [], "released": None, "last_ms": 0}
-        out: list[tuple] = []
-
-        def release(upto_ms):
-            s["held"].sort(key=lambda r: r[0])
-            keep = []
-            for order_key, ms, row in s["held"]:
-                if upto_ms is None or ms <= upto_ms:
-                    s["logic"], emitted = logic.step(s["logic"], row)
-                    out.extend(emitted)
-                    s["released"] = order_key
-                else:
-                    keep.append((order_key, ms, row))
-            s["held"] = keep
-
-        if state.hasTimedOut:
-            release(None)
-            out.extend(logic.finish(s["logic"]))
-            state.update((pickle.dumps(s),))
-            yield from frame(out)
-            return
-        held_keys = {k for k, _, _ in s["held"]}
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                order_key = tuple(row[c] for c in order_by)
-                if (s["released"] is not None and order_key <= s["released"]) or order_key in held_keys:
-                    continue
-                held_keys.add(order_key)
-                s["held"].append((order_key, int(row["_event_ms"]), row))
-                s["last_ms"] = max(s["last_ms"], int(row["_event_ms"]))
-        release(state.getCurrentWatermarkMs())
-        state.update((pickle.dumps(s),))
-        state.setTimeoutTimestamp(max(s["last_ms"] + idle_ms, state.getCurrentWatermarkMs() + 1))
-        yield from frame(out)
-
-    return timed.groupBy(*by).applyInPandasWithState(step, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    """Run ``logic`` per key over a streaming DataFrame, in ``order_by`` order, appending its output.
+
+    Rows without an event time are left out.  State is kept on disk, so the session's state store is set to RocksDB.
+    """
+    use_disk_state(stream.sparkSession)
+    placed = stream.where(F.col(event_time).isNotNull()).withWatermark(event_time, lateness)
+    timed = placed.withColumn("_event_ms", F.unix_millis(event_time))
+    processor = _InOrder(logic, timed.schema, schema, list(order_by), idle_ms)
+    return timed.groupBy(*by).transformWithState(processor, schema, "append", "eventTime")

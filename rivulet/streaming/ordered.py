@@ -91,7 +91,7 @@ class WindowQuota:
         return [(s["key"], s["window"], int(rows[r - 1]["seq"]), r, rows[r - 1]["value"]) for r in kept]
 
     def step(self, s: dict, row: dict) -> tuple[dict, list[tuple]]:
-        window = row["ts"].floor("min")
+        window = row["ts"].replace(second=0, microsecond=0)
         out = []
         if s["window"] is not None and window != s["window"]:
             out = self._close(s)
