@@ -7,7 +7,7 @@ body split on the single space character that start with '#', as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import hashtags, space_tokens
@@ -120,6 +120,36 @@ def hashtag_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+RISING_HASHTAGS_SQL = f"""
+WITH d AS ({HASHTAG_DAILY_TREND_SQL}),
+b AS (
+  SELECT day, tag, posts, coalesce(sum(posts) OVER (
+           PARTITION BY tag ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0)::BIGINT AS before
+  FROM d
+), g AS (
+  SELECT *, 7 * (posts + 1) / (before + 7) AS growth FROM b
+  WHERE day >= (SELECT min(CAST(created_at AT TIME ZONE 'UTC' AS DATE)) + 7 FROM tweets)
+)
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY growth DESC, encode(tag)))::INTEGER AS rank, tag, posts, before, growth
+FROM g QUALIFY rank <= 10
+"""
+
+
+def rising_hashtags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each day's ``k`` hashtags whose use grew most against the seven days before.
+
+    The first seven dates of the input have no rows, as the week before them is
+    incomplete.  Growth is worked out on one row per tag and day.
+    """
+    daily = post_tags(spark, folder).groupBy(rate.utc_date("created_at").alias("day"), "tag").agg(F.count("*").alias("posts"))
+    start = read_table(spark, folder, "tweets").agg(F.date_add(rate.utc_date(F.min("created_at")), 7)).first()[0]
+    week = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    grown = daily.withColumn("before", F.coalesce(F.sum("posts").over(week), F.lit(0))).where(F.col("day") >= F.lit(start))
+    grown = grown.withColumn("growth", 7 * (F.col("posts") + 1) / (F.col("before") + 7))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("growth"), "tag"))
+    return grown.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "tag", "posts", "before", "growth")
+
+
 def tag_reach_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct authors per hashtag, with exact post counts.
 

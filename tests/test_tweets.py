@@ -18,6 +18,7 @@ ORACLE_JOBS = [
     ("author_activity_sessions", tweets.AUTHOR_ACTIVITY_SESSIONS_SQL),
     ("post_author_asof", tweets.POST_AUTHOR_ASOF_SQL),
     ("hashtag_pairs", tweets.HASHTAG_PAIRS_SQL),
+    ("rising_hashtags", tweets.RISING_HASHTAGS_SQL),
 ]
 
 
