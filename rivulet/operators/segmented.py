@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ from rivulet.operators.sinks import materialize
 
 SEGMENT_BYTES = 1 << 20
 BEYOND = 8  # bytes after a segment that it also sees: length, tag and value of a frame that starts at its last byte
+# Decoded frames leave a task in tables of so many, however many its segments hold.
+TABLE_FRAMES = 20_000
 
 FRAMES_SCHEMA = T.StructType([*DECODED_SCHEMA, T.StructField("size", T.LongType())])
 _LENGTH = struct.Struct("<i")
@@ -152,13 +155,13 @@ def _frames(data: bytes, low: int, high: int, total: int, start: int) -> Iterato
 def _decode(size: int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
+            rows = (
                 (row.stream_id, row.frame_no + i, *frame)
                 for row in batch.itertuples()
                 for i, frame in enumerate(_frames(row.bytes, row.seg * size, (row.seg + 1) * size, row.total, row.entry))
-            ]
-            table = pd.DataFrame(rows, columns=FRAMES_SCHEMA.names)
-            yield table.astype({"value": "Int32", "size": "Int64"})
+            )
+            while some := list(islice(rows, TABLE_FRAMES)):
+                yield pd.DataFrame(some, columns=FRAMES_SCHEMA.names).astype({"value": "Int32", "size": "Int64"})
 
     return decode
 

@@ -2,10 +2,12 @@ import datetime as dt
 import random
 import struct
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rivulet.operators import segmented
 from rivulet.operators.frames import DECODED_SCHEMA, StreamDecoder
 from rivulet.operators.segmented import decode_frames
 from rivulet.plans import frames
@@ -194,3 +196,15 @@ def test_delays_by_hand(spark):
     progress = spark.createDataFrame(reports, "stream_id long, through_seq long, decoded_at timestamp")
     # The first frame waits from 9 to 11, the second from 3 to 11.
     assert sorted(rows_of(frames.frame_delays(spark, pieces, progress))) == [(1, 3, 1, ("f", 5.0), ("f", 8.0)), (2, 0, 0, None, None)]
+
+
+def test_decoded_frames_leave_in_small_tables():
+    message = bytes([5, 0, 0, 0, 1, 7, 0, 0, 0])
+    streams = pd.DataFrame(
+        {"stream_id": [1, 2], "seg": 0, "bytes": [message * 30_000] * 2, "total": len(message) * 30_000, "entry": 0, "frame_no": 0}
+    )
+    tables = list(segmented._decode(segmented.SEGMENT_BYTES)(iter([streams])))
+    assert max(map(len, tables)) <= segmented.TABLE_FRAMES
+    found = pd.concat(tables)
+    assert found.groupby("stream_id")["frame_no"].agg(list).tolist() == [list(range(30_000))] * 2
+    assert set(found["value"]) == {7} and set(found["kind"]) == {"ping"}
