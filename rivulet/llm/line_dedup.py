@@ -11,7 +11,8 @@ from rivulet.sources.tables import table_path
 
 WORDS_PER_EDIT = 10  # of the longer line, for every edited word that two similar lines may differ in
 SHORTEST = WORDS_PER_EDIT - 1  # words of a line that can be similar to a different one
-RUN = 2  # successive words that are hashed as one
+RUN = 2  # successive words that make one key
+ORDER = 0xAAAAAAAAAAAAAA  # tells the second word of a pair from the first, as it flips half of its hash's bits
 FREQUENT = 100_000  # a line is frequent from this part of all lines on
 
 
@@ -34,14 +35,8 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def _runs() -> Column:
-    """All runs of successive words as numbers: the longer a run is, the smaller, and in the order of a hash where lengths are equal."""
-
-    def number(i: Column) -> Column:
-        words = [F.get("words", i + k) for k in range(RUN)]
-        shortness = F.lit(RUN * 41) - F.shiftright(sum(words[1:], words[0]), 56)
-        return F.shiftleft(shortness, 56) + F.shiftrightunsigned(F.xxhash64(*words), 8)
-
-    return F.transform(F.sequence(F.lit(0), F.col("n") - RUN), number)
+    """All pairs of successive words as numbers, of which the longest pairs have the largest; a null ends them."""
+    return F.zip_with("words", F.slice("words", 2, F.col("n")), lambda word, after: word + after.bitwiseXOR(F.lit(ORDER)))
 
 
 def _keys() -> Column:
@@ -51,7 +46,7 @@ def _keys() -> Column:
     one that two similar lines share comes after no more runs than the edits
     can change.  Long runs come first: few other lines have them, which keeps groups small.
     """
-    return F.array_distinct(F.slice(F.sort_array("runs"), 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
+    return F.array_distinct(F.slice(F.sort_array("runs", asc=False), 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
 
 
 def _parities() -> list[Column]:
@@ -76,6 +71,11 @@ def _word_signs(norm: str) -> Column:
     return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
 
 
+def _short_signs(signs: str) -> Column:
+    """The signs as one of 64 ASCII characters each: a third of the bytes, and never more edits apart than the signs are."""
+    return F.array_join(F.transform(F.split(signs, ""), lambda sign: F.char(F.pmod(F.ascii(sign), F.lit(64)) + 48)), "")
+
+
 def _edits(n: Column, m: Column) -> Column:
     """The edited words that similar lines of ``n`` and ``m`` words may differ in."""
     return F.floor(F.greatest(n, m) / WORDS_PER_EDIT).cast("int")
@@ -88,10 +88,14 @@ def _near(a: str, b: str) -> Column:
     return (F.abs(n - m) <= _edits(n, m)) & (changed <= 2 * _edits(n, m))
 
 
+def _similar(s: str, t: str) -> Column:
+    """Whether few enough edited words lead from ``s`` to ``t``, which have one character for each word."""
+    return F.call_function("levenshtein", F.col(s), F.col(t), _edits(F.length(s), F.length(t))) >= 0
+
+
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of lines whose texts are alike."""
-    both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
-    return both.withColumn("edits", _edits(F.length("s"), F.length("t"))).where("levenshtein(s, t, edits) >= 0").select("a", "b")
+    return pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b").where(_similar("s", "t")).select("a", "b")
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -119,6 +123,23 @@ def _shared_keys(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
     return keyed.where("lo != hi").select("key", "line").distinct()
 
 
+def _pairs_apart(spark: SparkSession, meeting: DataFrame, linked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines that share a key, aren't connected by ``linked`` and are alike in their short signs.
+
+    Each pair is compared once, at the first key that it shares, and within the
+    join, so hardly more rows than the missing links come out of a large group.
+    """
+    lines = meeting.select("key", "a.line", "a.n", "a.even", "a.odd")
+    parts = lines.join(linked.toDF("line", "part"), "line", "left").withColumn("part", F.coalesce("part", "line"))
+    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") != F.col("b.line")) & (F.col("a.part") != F.col("b.part")) & _near("a", "b")
+    apart = materialize(parts.alias("a").join(parts.alias("b"), differ, "left_semi"), spark, "lines-apart")
+    keys = apart.groupBy("line").agg(F.collect_set("key").alias("keys"))
+    signed = apart.join(keys.join(texts.select("line", _short_signs("signs").alias("signs")), "line"), "line")
+    once = (F.col("a.line") < F.col("b.line")) & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key"))
+    pairs = signed.alias("a").join(signed.alias("b"), differ & once & _similar("a.signs", "b.signs"))
+    return pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+
+
 def _similar_lines(spark: SparkSession, docs: DataFrame, occurrences: DataFrame, lines: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect the different lines whose texts are alike.
 
@@ -129,9 +150,10 @@ def _similar_lines(spark: SparkSession, docs: DataFrame, occurrences: DataFrame,
     """
     shared = materialize(_shared_keys(occurrences, lines), spark, "shared-keys")
     members = shared.join(lines, "line").select("key", F.struct("copies", "line", "n", "even", "odd").alias("a"))
-    others = members.toDF("k", "b")
-    meets = (F.col("key") == F.col("k")) & (F.col("a.line") != F.col("b.line")) & _near("a", "b")
-    meeting = materialize(members.join(others, meets, "left_semi"), spark, "meeting-lines")
+    # Both sides are the same columns, so Spark shuffles them once.
+    left, right = members.alias("left"), members.alias("right")
+    meets = (F.col("left.key") == F.col("right.key")) & (F.col("left.a.line") != F.col("right.a.line")) & _near("left.a", "right.a")
+    meeting = materialize(left.join(right, meets, "left_semi"), spark, "meeting-lines")
 
     wanted = meeting.select("a.line").distinct()
     # Written first, so that Spark knows its size and sends it to the texts where it is small.
@@ -142,11 +164,7 @@ def _similar_lines(spark: SparkSession, docs: DataFrame, occurrences: DataFrame,
     original = meeting.groupBy("key").agg(F.max("a").alias("b"))
     stars = meeting.join(original, "key").where((F.col("a.line") != F.col("b.line")) & _near("a", "b")).select(*ends)
     linked = components(spark, _alike(stars.distinct(), texts))
-
-    parts = meeting.withColumn("line", F.col("a.line")).join(linked.toDF("line", "part"), "line", "left").select("key", "a", F.coalesce("part", "line"))
-    left, right = parts.toDF("key", "a", "p"), parts.toDF("key", "b", "q")
-    apart = left.join(right, "key").where((F.col("a.line") < F.col("b.line")) & (F.col("p") != F.col("q")) & _near("a", "b"))
-    return linked.toDF("a", "b").union(_alike(apart.select(*ends).distinct(), texts))
+    return linked.toDF("a", "b").union(_alike(_pairs_apart(spark, meeting, linked, texts), texts))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+from rivulet.llm import line_dedup
 from rivulet.llm.line_dedup import documents_repeated_lines, drop_repeated_lines, repeated_lines
 
 SCHEMA = "doc_id long, text string, n_chars long, line string, removed string"
@@ -127,3 +128,19 @@ def test_a_repeated_row_is_compared_as_one(spark):
     near = line[:150] + ["other"] + line[151:]
     rows = [(1, " ".join(line)), (2, " ".join(near)), (2, " ".join(near))]
     assert sorted((r.doc_id, r.kept) for r in repeated_lines(spark, frame(spark, rows)).collect()) == [(1, True), (2, False)]
+
+
+def test_lines_with_the_same_words_in_another_order_make_no_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    blocks = [[f"w{k}x{rng.randrange(10**6)}" for _ in range(5)] for k in range(12)]
+    texts = [[word for block in rng.sample(blocks, 12) for word in block] for _ in range(60)]
+    texts += [texts[0][:30] + ["other"] + texts[0][31:]]
+    compared, alike = [], line_dedup._alike
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return alike(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_alike", counted)
+    assert kept(spark, texts) == first_of_each_group(texts) == set(range(60))
+    assert len(compared) == 2 and compared[1] <= 1
