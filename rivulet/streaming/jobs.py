@@ -116,9 +116,10 @@ def stream_running_sums(
     spark: SparkSession, landing: str, table: str, checkpoint: str, *, seed: float = 0.0, lateness: str = "7 days",
     max_files_per_trigger: int = 1, trigger: dict = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append each sensor's running sum, the seed first, once no reading within ``lateness`` can change it."""
+    """Append each sensor's running sum, the seed first, an hour at a time, once no reading within ``lateness`` can change it."""
     readings = read_landing(spark, "sensor_readings", landing, max_files_per_trigger)
-    return _append_files(ordered.stream_running_sum(readings, seed, lateness), table, checkpoint, trigger, "running_sums")
+    sums = ordered.stream_running_sum(readings, seed, lateness, window="1 hour")
+    return _append_files(sums, table, checkpoint, trigger, "running_sums")
 
 
 def stream_chat_greetings(

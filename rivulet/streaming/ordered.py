@@ -8,6 +8,7 @@ the same readings: ``sensor_running_sum`` and the four ``quota_*`` policies.
 from __future__ import annotations
 
 import math
+from itertools import accumulate, count, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,14 @@ class RunningSum:
         out.append((s["key"], s["step"], int(row["seq"]), s["sum"]))
         return s, out
 
+    def steps(self, s: dict, columns: dict) -> tuple[dict, list[tuple]]:
+        """``step`` for many readings at once."""
+        out = [(s["key"], 0, None, self.seed)] if s["step"] == 0 else []
+        sums = list(accumulate(map(_number, columns["value"]), initial=s["sum"]))
+        out += zip(repeat(s["key"]), count(s["step"] + 1), columns["seq"], sums[1:])
+        s.update(sum=sums[-1], step=s["step"] + len(sums) - 1)
+        return s, out
+
     def finish(self, s: dict) -> list[tuple]:
         return []
 
@@ -106,11 +115,11 @@ class WindowQuota:
         return out
 
 
-def stream_running_sum(readings: DataFrame, seed: float = 0.0, lateness: str = "10 minutes") -> DataFrame:
-    """Running sums per sensor in (ts, seq) order over a reading stream."""
+def stream_running_sum(readings: DataFrame, seed: float = 0.0, lateness: str = "10 minutes", window: str = "1 minute") -> DataFrame:
+    """Running sums per sensor in (ts, seq) order over a reading stream, released a ``window`` at a time."""
     return process_by_key_stream(
         readings.select("sensor_key", "seq", "ts", "value"), RunningSum(seed), RUNNING_SUM_SCHEMA,
-        by=["sensor_key"], order_by=["ts", "seq"], event_time="ts", lateness=lateness,
+        by=["sensor_key"], order_by=["ts", "seq"], event_time="ts", lateness=lateness, window=window,
     )
 
 

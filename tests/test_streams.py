@@ -147,3 +147,47 @@ def test_frames_go_on_after_a_long_pause(spark):
     schema = "stream_id long, seq long, received_at timestamp, chunk binary"
     got = _run_stream(spark, decode_frame_stream(_pausing_stream(spark, schema, batches)))
     assert sorted((r[0], r[1], r[2], r[5]) for r in got) == [(1, 0, 0, None), (1, 1, 9, None), (2, 0, 0, None), (2, 1, 9, "truncated")]
+
+
+class _CountTogether:
+    """Emits how many rows each call gets."""
+
+    def start(self, key):
+        return key[0]
+
+    def steps(self, key, columns):
+        return key, [(key, len(columns["seq"]))]
+
+    def finish(self, key):
+        return []
+
+
+def test_rows_of_a_window_reach_the_logic_together(spark):
+    from pyspark.sql import types as T
+
+    # Made-up readings for the test: three in one hour over two files, one of them repeated, and two in the next.
+    t0 = dt.datetime(2025, 3, 1)
+    rows = [("a/x", i, t0 + dt.timedelta(minutes=m), "ok") for i, m in enumerate((5, 20, 59, 60, 90))]
+    landing = tempfile.mkdtemp(prefix="window-landing-")
+    for i, part in enumerate((rows[1:4], [rows[0], rows[2], rows[4]], [("zz", 0, dt.datetime(2100, 1, 1), "ok")])):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing + "/*")
+    output = T.StructType([T.StructField("sensor_key", T.StringType()), T.StructField("n", T.LongType())])
+    counted = process_by_key_stream(
+        stream, _CountTogether(), output, by=["sensor_key"], order_by=["ts", "seq"], event_time="ts", lateness="1 day", window="1 hour"
+    )
+    assert sorted(_run_stream(spark, counted)) == [("a/x", 2), ("a/x", 3)]
+
+
+def test_running_sum_steps_equal_single_steps():
+    from rivulet.streaming.ordered import RunningSum
+
+    values = [1.5, None, float("nan"), -4.0, 2.25]
+    logic = RunningSum(10.0)
+    one, want = logic.start(("a/x",)), []
+    for seq, value in enumerate(values):
+        one, out = logic.step(one, {"seq": seq, "value": value})
+        want += out
+    many, first = logic.steps(logic.start(("a/x",)), {"seq": (0, 1), "value": values[:2]})
+    many, rest = logic.steps(many, {"seq": (2, 3, 4), "value": values[2:]})
+    assert (many, first + rest) == (one, want)
