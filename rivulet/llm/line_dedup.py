@@ -22,21 +22,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
 
 
-def _normal(raw: str) -> Column:
-    """A line's letters and digits, lowered, with single spaces between."""
-    return F.trim(F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", " "))
+def _words(raw: str) -> Column:
+    """A line's words, lowered: its runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(raw), r"[^\p{L}\p{N}]+"), "")
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    """The lines, whose normal form is ``norm``, with ``n`` (words) and ``words``: each one's length, up to 40, above 56 bits of its hash."""
-    split = lines.withColumn("_split", F.split("norm", " "))
-    number = lambda word: F.shiftleft(F.least(F.length(word), F.lit(40)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 8)
-    return split.select(*lines.columns, F.size("_split").alias("n"), F.transform("_split", number).alias("words"))
+def _number(word: Column) -> Column:
+    """56 bits of the word's hash, less its length (up to 40) above them: the longest words have the smallest numbers."""
+    return F.shiftrightunsigned(F.xxhash64(word), 8) - F.shiftleft(F.least(F.length(word), F.lit(40)).cast("long"), 56)
 
 
 def _runs() -> Column:
-    """All pairs of successive words as numbers, of which the longest pairs have the largest; a null ends them."""
-    return F.zip_with("words", F.slice("words", 2, F.col("n")), lambda word, after: word + after.bitwiseXOR(F.lit(ORDER)))
+    """All pairs of successive words as numbers below 0, of which the longest pairs have the smallest; a 0 ends them.
+
+    Without a null among them they are sorted as plain numbers, which is much faster.
+    """
+    pair = lambda word, after: F.coalesce(word + after.bitwiseXOR(F.lit(ORDER)), F.lit(0).cast("long"))
+    return F.zip_with("words", F.slice("words", 2, F.col("n")), pair)
 
 
 def _keys() -> Column:
@@ -46,28 +48,34 @@ def _keys() -> Column:
     one that two similar lines share comes after no more runs than the edits
     can change.  Long runs come first: few other lines have them, which keeps groups small.
     """
-    return F.array_distinct(F.slice(F.sort_array("runs", asc=False), 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
+    return F.array_distinct(F.slice(F.sort_array("runs"), 1, RUN * F.floor(F.col("n") / SHORTEST).cast("int") + 1))
 
 
-def _parities() -> list[Column]:
-    """128 bits, each telling whether the number of words with one remainder is odd: an edited word changes two at most."""
-    bit = "shiftleft(1L, cast(word & 63 as int))"
-    return [F.expr(f"aggregate(words, 0L, (bits, word) -> if(word & 64 = {part}, bits ^ {bit}, bits))") for part in (0, 64)]
+def _parities() -> tuple[Column, Column]:
+    """64 bits, each telling whether the number of words with one remainder is odd, and the same for half of the words only.
+
+    With the other half, which follows from both, these are 128 bits of which an edited word changes two at most.
+    """
+    flipped = "bits ^ shiftleft(1L, cast(word & 63 as int))"
+    every = F.expr(f"aggregate(words, 0L, (bits, word) -> {flipped})")
+    return every, F.expr(f"aggregate(words, 0L, (bits, word) -> if(word & 64 = 0, bits, {flipped}))")
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos``, ``line`` (the hash of its normal form), ``n``, ``even``, ``odd`` and ``keys`` of every line with a word; the last three are null for short lines."""
+    """``doc_id``, ``pos``, ``line`` (the hash of its words), ``n``, ``even``, ``odd`` and ``keys`` of every line with a word; the last three are null for short lines."""
     long = F.col("n") >= SHORTEST
-    even, odd = _parities()
-    split = _split(_lines(docs).select("doc_id", "pos", _normal("raw").alias("norm")))
-    columns = ["doc_id", "pos", "n"]
-    runs = split.select(*columns, F.xxhash64("norm").alias("line"), F.when(long, even).alias("even"), F.when(long, odd).alias("odd"), F.when(long, _runs()).alias("runs"))
-    return runs.select(*columns, "line", "even", "odd", F.when(long, _keys()).alias("keys"))
+    columns = ["doc_id", "pos", "n", "line"]
+    split = _lines(docs).select("doc_id", "pos", _words("raw").alias("split"))
+    numbers = F.when(F.size("split") >= SHORTEST, F.transform("split", _number))
+    numbered = split.select("doc_id", "pos", F.size("split").alias("n"), F.xxhash64("split").alias("line"), numbers.alias("words"))
+    every, odd = _parities()
+    runs = numbered.select(*columns, every.alias("every"), odd.alias("odd"), _runs().alias("runs"))
+    return runs.select(*columns, F.col("every").bitwiseXOR(F.col("odd")).alias("even"), "odd", F.when(long, _keys()).alias("keys"))
 
 
-def _word_signs(norm: str) -> Column:
+def _word_signs(words: str) -> Column:
     """The line with one character for each word, so that edits are counted in words."""
-    signs = F.transform(F.split(norm, " "), lambda word: F.hex(F.pmod(F.hash(word), F.lit(20_000)) + 0x4E00))
+    signs = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), F.lit(20_000)) + 0x4E00))
     return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
 
 
@@ -99,11 +107,12 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``line`` and ``signs`` of the lines at ``places``; only these are normalised."""
+    """``line`` and ``signs`` of the lines at ``places``; only these are cut into words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    found = lines.join(places, ["doc_id", "pos"]).select("line", _normal("raw").alias("norm"))
+    # The few places are looked up as a hash table, so the texts needn't be sorted.
+    found = lines.join(places.hint("shuffle_hash"), ["doc_id", "pos"]).select("line", _words("raw").alias("words"))
     # Rows that repeat a doc_id with another text have other lines there.
-    signs = F.when(F.col("line") == F.xxhash64("norm"), _word_signs("norm"))
+    signs = F.when(F.col("line") == F.xxhash64("words"), _word_signs("words"))
     return found.select("line", signs.alias("signs")).groupBy("line").agg(F.min("signs").alias("signs"))
 
 
@@ -185,8 +194,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     grouped = lines.select("line", "first").join(groups, "line", "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("keep"))
     keep = grouped.join(firsts, "component").select("line", "keep")
-    places = occurrences.select("doc_id", "pos", "line").distinct()
-    return places.join(keep, "line").select("doc_id", "pos", (F.struct("doc_id", "pos") == F.col("keep")).alias("kept"))
+    # Repeated rows are dropped after the join, where the copies of a line are together already.
+    places = occurrences.select("doc_id", "pos", "line").join(keep, "line").distinct()
+    return places.select("doc_id", "pos", (F.struct("doc_id", "pos") == F.col("keep")).alias("kept"))
 
 
 def removed_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:

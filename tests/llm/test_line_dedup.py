@@ -144,3 +144,11 @@ def test_lines_with_the_same_words_in_another_order_make_no_pairs(spark, monkeyp
     monkeypatch.setattr(line_dedup, "_alike", counted)
     assert kept(spark, texts) == first_of_each_group(texts) == set(range(60))
     assert len(compared) == 2 and compared[1] <= 1
+
+
+def test_the_word_pairs_of_a_line_are_sorted_as_plain_numbers(spark):
+    docs = frame(spark, [(1, "one two three four five six seven eight nine tenth")])
+    sketched = line_dedup._sketched(docs)
+    assert not sketched.schema["keys"].dataType.containsNull
+    row = sketched.first()
+    assert row.n == 10 and len(row.keys) == 3 and max(row.keys) < 0
