quota_drop_tail: take window sizes from the bucket totals

Symptom: Capping each sensor-minute read and deduplicated all readings twice and shuffled the ranked rows once more to join the size of their minute.
Evidence: On 2.02 million stored readings the query read 4.04 million rows and had 9 shuffles and 2 sort-merge joins. The size of a minute came from an aggregate of its own, whose filter differed, so its scan and shuffle could not be shared.
Fix: The ranks already need a row count per bucket. The size of a minute is now the sum of these counts, worked out in the same window and joined together with the ranks.
Effect: at 1 GB of input CPU 714 -> 498 s, shuffle 3.69 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.25 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2808 -> 2005 s, shuffle 23.46 -> 16.01 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.46 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 686 -> 547 s, shuffle 3.69 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.25 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -73,6 +73,7 @@ def running(
     by: Sequence[str] = (),
     order_by: Sequence,
     bucket: Column,
+    finals: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add inclusive running aggregates, in ``order_by`` order within ``by``.
 
@@ -81,7 +82,12 @@ def running(
     key; its granularity bounds the rows one task holds.  A ``sum`` of no
     non-null values is 0; ``max`` and ``min`` of none are null.  Rows whose
     key or bucket is null are left out.
+
+    ``finals`` maps an output name to one of ``aggs``, whose value at the key's
+    last row is added to each row.  It comes from the bucket totals, so the rows
+    aren't read or shuffled again for it.
     """
+    finals = finals or {}
     by = _cols(by)
     order = _order_cols(order_by)
     rows = _placed(df, by, bucket)
@@ -91,7 +97,9 @@ def running(
     totals = rows.groupBy(*by, _BUCKET).agg(
         *[_KINDS[kind](f"_in_{name}").alias(f"_tot_{name}") for name, (kind, _) in aggs.items()]
     )
-    before_w = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*by).orderBy(_BUCKET)
+    before_w = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    whole_w = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefix = totals.select(
         *by,
         _BUCKET,
@@ -99,6 +107,7 @@ def running(
             _KINDS[kind](f"_tot_{name}").over(before_w).alias(f"_pre_{name}")
             for name, (kind, _) in aggs.items()
         ],
+        *[_KINDS[aggs[name][0]](f"_tot_{name}").over(whole_w).alias(f"_all_{final}") for final, name in finals.items()],
     )
 
     inside_w = (
@@ -118,6 +127,7 @@ def running(
             _combine(kind, F.col(f"_pre_{name}"), F.col(f"_loc_{name}")).alias(name)
             for name, (kind, _) in aggs.items()
         ],
+        *[F.col(f"_all_{final}").alias(final) for final in finals],
     )
     return out
 
@@ -217,10 +227,11 @@ def sum_since_reset(
 
 
 def with_index(
-    df: DataFrame, *, by: Sequence[str] = (), order_by: Sequence, bucket: Column, name: str = "idx"
+    df: DataFrame, *, by: Sequence[str] = (), order_by: Sequence, bucket: Column, name: str = "idx", size: str | None = None
 ) -> DataFrame:
-    """Pair each row with its 0-based position within its key."""
-    out = running(df, {name: ("sum", F.lit(1).cast("long"))}, by=by, order_by=order_by, bucket=bucket)
+    """Pair each row with its 0-based position within its key and, with ``size``, the key's number of rows."""
+    finals = {size: name} if size else None
+    out = running(df, {name: ("sum", F.lit(1).cast("long"))}, by=by, order_by=order_by, bucket=bucket, finals=finals)
     return out.withColumn(name, F.col(name) - 1)
 
 

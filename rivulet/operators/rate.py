@@ -25,9 +25,9 @@ def rank_in_window(
     """Add ``r`` (1-based rank by ``order_by``) and ``n`` (row count) per key and window.
 
     With ``bucket`` (monotone along ``order_by``, finer than the window) the
-    rank comes from the two-pass ordered plan and ``n`` from an aggregate with
-    a partial step joined back, so a key-window holding a large share of all
-    rows is spread over its buckets.  Without it, one window per key-window.
+    rank and ``n`` come from the two-pass ordered plan, so a key-window holding
+    a large share of all rows is spread over its buckets.  Without it, one
+    window per key-window.
     """
     part = [*by, window_col]
     if bucket is None:
@@ -35,11 +35,8 @@ def rank_in_window(
         return df.withColumn("r", F.row_number().over(w)).withColumn(
             "n", F.count(F.lit(1)).over(Window.partitionBy(*part))
         )
-    ranked = order.with_index(df, by=part, order_by=order_by, bucket=bucket, name="r").withColumn(
-        "r", F.col("r") + 1
-    )
-    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
-    return ranked.join(sizes, part)
+    ranked = order.with_index(df, by=part, order_by=order_by, bucket=bucket, name="r", size="n")
+    return ranked.withColumn("r", F.col("r") + 1)
 
 
 def quota_keep(policy: str, c: int) -> Column:

@@ -54,3 +54,16 @@ def test_bodies_of_spaces_have_no_token(spark):
 
     df = spark.createDataFrame([("",), ("   ",), (" a  b ",), (None,)], "body string")
     assert [r[0] for r in df.select(space_tokens("body")).collect()] == [[""], [], ["", "a", "", "b"], None]
+
+
+def test_window_sizes_come_with_the_ranks(spark):
+    # Made-up readings: a window over three seconds, one of a single row, and rows without a key or a time.
+    rows = [("a", 5, 1), ("a", 5, 2), ("a", 6, 3), ("a", 59, 4), ("a", 60, 5), ("b", 7, 6), (None, 5, 7), ("b", None, 8)]
+    df = spark.createDataFrame(rows, "k string, s long, seq long").selectExpr("k", "timestamp_seconds(s) AS ts", "seq")
+    df = df.withColumn("minute", rate.window_start("ts"))
+    ranked = rate.rank_in_window(df, ["k"], "minute", ["ts", "seq"], bucket=rate.window_start("ts", "second"))
+    got = sorted(tuple(r) for r in ranked.select("seq", "r", "n").collect())
+    assert got == [(1, 1, 4), (2, 2, 4), (3, 3, 4), (4, 4, 4), (5, 1, 1), (6, 1, 1)]
+    # The rows are used for their ranks and the bucket totals, and not a third time for the sizes.
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
